@@ -44,9 +44,8 @@ def parse_time_text(c: Column | str, keep_fraction: bool = False) -> Column:
         micros = F.when(
             n > 6, F.rpad(F.substring(parts.getItem(6), 1, 6), 6, "0").cast("int")
         ).otherwise(F.lit(0))
-        secs = (seconds.cast("decimal(8,6)") + micros.cast("decimal(8,6)") / F.lit(1000000)).cast(
-            "decimal(8,6)"
-        )
+        total_micros = (seconds.cast("long") * F.lit(1000000) + micros).cast("decimal(14,0)")
+        secs = (total_micros / F.lit(1000000)).cast("decimal(8,6)")
     else:
         secs = seconds.cast("decimal(8,6)")
     ts = F.try_make_timestamp(
