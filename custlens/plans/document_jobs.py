@@ -126,10 +126,18 @@ WITH d AS (
 MATCH_DOCUMENTS_SQL = _READ + "\nSELECT doc_id, test FROM t WHERE test > 5"
 
 COLLECTION_SUMMARY_SQL = _READ + """
+SELECT count(*) AS total, count(*) FILTER (WHERE test > 5) AS matched,
+  arg_min(doc_id, (test, doc_id)) FILTER (WHERE test > 5) AS first_doc_id,
+  arg_min(body, (test, doc_id)) FILTER (WHERE test > 5) AS first_json
+FROM t"""
+
+COLLECTION_SUMMARY_REFRESH_SQL = _READ + """
 SELECT count(*) AS total, count(*) FILTER (WHERE test > 5) AS matched,
   arg_min(doc_id, (test, doc_id)) FILTER (WHERE test > 5) AS first_doc_id
 FROM t"""
 
+COPY_MATCHING_DOCUMENTS_SQL = _READ + "\nSELECT doc_id, body FROM t WHERE test > 5"
+
 LOAD_COLLECTION_WITH_STAGES_SQL = _READ + "\nSELECT doc_id, test, CAST(floor(test / 10) AS BIGINT) AS bucket FROM t WHERE test > 5"
 
 COUNT_DOCUMENTS_SQL = f"""
@@ -148,3 +156,11 @@ SELECT doc_id,
        WHEN json_type(j, '$.age') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.age'), '-?[0-9]+')
          THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age
 FROM r"""
+
+COLLECTION_JSON_EXPORT_SQL = f"""
+WITH u AS ({TYPED_CUSTOMER_LOAD_SQL})
+SELECT doc_id, '{{' || concat_ws(',',
+    CASE WHEN id IS NOT NULL THEN '"id":' || id END,
+    CASE WHEN name IS NOT NULL THEN '"name":' || to_json(name) END,
+    CASE WHEN age IS NOT NULL THEN '"age":' || age END) || '}}' AS json
+FROM u"""

@@ -481,3 +481,69 @@ FROM depth CROSS JOIN st GROUP BY ALL"""
 
 
 ORDERED_FUNNEL_WINDOW_SWEEP_SQL = window_sweep_sql()
+
+
+def chain_dp_sql(steps, window: str | None) -> str:
+    """Reference depth per user for any step list, by joins: the latest chain start per step event.
+
+    ``s{k}`` holds, for every event of step k, the latest start of a chain of
+    length k ending at it (found by joining the previous step's events that
+    come strictly earlier).  Written with joins, independent of window frames.
+    """
+    names = ", ".join(f"'{s}'" for s in steps)
+    lim = f" AND b.t - a.st <= INTERVAL {window}" if window else ""
+    ctes = [
+        f"""st AS (SELECT * FROM clean WHERE name IN ({names}))""",
+        f"""s1 AS (SELECT user_id, event_id, t, t AS st FROM st WHERE name = '{steps[0]}')""",
+    ]
+    for k in range(2, len(steps) + 1):
+        ctes.append(
+            f"""s{k} AS (
+  SELECT b.user_id, b.event_id, b.t, max(a.st) AS st
+  FROM st b JOIN s{k - 1} a ON a.user_id = b.user_id AND {_after('a', 'b')}{lim}
+  WHERE b.name = '{steps[k - 1]}' GROUP BY b.user_id, b.event_id, b.t
+)"""
+        )
+    depth_cases = " ".join(
+        f"WHEN u.user_id IN (SELECT user_id FROM s{k}) THEN {k}" for k in range(len(steps), 1, -1)
+    )
+    ctes.append(
+        f"""dp_depth AS (
+  SELECT u.user_id, CAST(CASE {depth_cases} ELSE 1 END AS INTEGER) AS depth
+  FROM (SELECT DISTINCT user_id FROM s1) u
+)"""
+    )
+    return _CLEAN_SQL + ",\n" + ",\n".join(ctes)
+
+
+def _dp_rates_sql(steps, window) -> str:
+    values = ", ".join(f"({i}, '{s}')" for i, s in enumerate(steps, start=1))
+    return chain_dp_sql(steps, window) + f""",
+stepl AS (SELECT * FROM (VALUES {values}) s(step_index, name)),
+counts AS (SELECT s.step_index, s.name, count(d.user_id) AS users FROM stepl s LEFT JOIN dp_depth d ON d.depth >= s.step_index GROUP BY ALL)
+""" + _RATES_TAIL.format(g="", p="")
+
+
+CHECKOUT_FUNNEL_SIX_STEPS_SQL = _dp_rates_sql(CHECKOUT_STEPS, "1 DAY")
+
+SEGMENT_FUNNEL_CONVERSION_SQL = ordered_depth_sql("1 DAY") + """,
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY ingest_time DESC) AS rn FROM trades) WHERE rn = 1),
+tp AS (SELECT user_id, """ + duckdb_time_sql("pay_time") + """ AS pay_ts, amount FROM latest WHERE user_id IS NOT NULL),
+m AS (
+  SELECT user_id, date_diff('day', CAST(max(pay_ts) AS DATE), DATE '2024-04-01') AS r, count(*) AS f,
+         sum(CAST(amount AS DECIMAL(38,10))) AS mo FROM tp GROUP BY user_id),
+g AS (SELECT user_id, CASE
+  WHEN r <= 10 AND f >= 2 AND mo >= 1000 THEN 'TypeA' WHEN r > 10 AND f >= 2 AND mo >= 1000 THEN 'TypeB'
+  WHEN r <= 10 AND f < 2 AND mo >= 1000 THEN 'TypeC' WHEN r > 10 AND f < 2 AND mo >= 1000 THEN 'TypeD'
+  WHEN r <= 10 AND f >= 2 AND mo < 1000 THEN 'TypeG' WHEN r > 10 AND f >= 2 AND mo < 1000 THEN 'TypeE'
+  WHEN r <= 10 AND f < 2 AND mo < 1000 THEN 'TypeF' WHEN r > 10 AND f < 2 AND mo < 1000 THEN 'TypeH' END AS group_id FROM m),
+b AS (SELECT d.depth, CASE WHEN g.user_id IS NULL THEN 'none' ELSE g.group_id END AS group_id FROM depth d LEFT JOIN g USING (user_id)),
+st AS (SELECT * FROM (VALUES (1), (2), (3)) s(step_index))
+SELECT group_id, step_index, count(*) FILTER (WHERE depth >= step_index) AS users FROM b CROSS JOIN st GROUP BY ALL"""
+
+TIME_TO_CONVERT_EXACT_SQL = _FULL_CHAINS_SQL + """
+SELECT count(*) AS converted_users,
+  quantile_disc(epoch(p_t) - epoch(r_t), 0.5)::DOUBLE AS p50_seconds,
+  quantile_disc(epoch(p_t) - epoch(r_t), 0.9)::DOUBLE AS p90_seconds,
+  quantile_disc(epoch(p_t) - epoch(r_t), 0.99)::DOUBLE AS p99_seconds
+FROM best"""

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from custlens.operators import events as ev
 from custlens.operators import rfm
 from custlens.operators.reports import UserFold, apply_per_user, query_views
-from custlens.plans.rfm_jobs import AS_OF
+from custlens.functions.times import duckdb_time_sql
+from custlens.plans.rfm_jobs import AS_OF, RFM_VALUE_GROUPS_SQL
 from custlens.session import ensure_utc
 from custlens.sources.tables import read_table
 
@@ -69,6 +70,9 @@ class Sessions(UserFold):
         sid = self.index + np.cumsum(breaks)
         parts = pd.DataFrame({"sid": sid, "t": t}).groupby("sid", sort=True)["t"].agg(["min", "max", "count"])
         out = []
+        if self.count and breaks[0]:
+            # The chunk opens a new session: the one carried over is complete.
+            out.append((self.index, self.first, self.last, self.count))
         for k, lo, hi, n in zip(parts.index, parts["min"], parts["max"], parts["count"]):
             if k == self.index and self.count:
                 lo, n = self.first, n + self.count
@@ -92,3 +96,30 @@ def per_user_custom_logic(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     events = ev.clean_events(read_table(spark, root, "user_events")).select("user_id", "event_id", "event_time")
     return apply_per_user(events, Sessions, SESSION_SCHEMA)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+PER_USER_SESSIONS_SQL = f"""
+WITH c AS (
+  SELECT user_id, event_id, {duckdb_time_sql('event_time')} AS t FROM user_events
+), k AS (SELECT * FROM c WHERE user_id IS NOT NULL AND t IS NOT NULL),
+b AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t, event_id) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM k
+), s AS (
+  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY t, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM b
+)
+SELECT user_id, CAST(sid AS INTEGER) AS session_index, min(t) AS session_start, max(t) AS session_end, count(*) AS events
+FROM s GROUP BY user_id, sid"""
+
+SQL_OVER_VIEWS_SQL = f"""
+WITH g AS ({RFM_VALUE_GROUPS_SQL}),
+e AS (
+  SELECT event_id, name, user_id, {duckdb_time_sql('event_time')} AS t FROM user_events
+), ce AS (SELECT * FROM e WHERE user_id IS NOT NULL AND t IS NOT NULL)
+SELECT g.group_id, count(DISTINCT g.user_id) AS users, count(ce.event_id) AS events,
+  count(CASE WHEN ce.name = 'pay' THEN 1 END) AS pay_events,
+  CASE WHEN count(ce.event_id) = 0 THEN NULL ELSE count(CASE WHEN ce.name = 'pay' THEN 1 END) / count(ce.event_id) END AS pay_share
+FROM g LEFT JOIN ce ON ce.user_id = g.user_id WHERE g.user_id IS NOT NULL GROUP BY g.group_id"""

@@ -13,7 +13,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from custlens.operators import events as ev
-from custlens.plans.rfm_jobs import AS_OF
+from custlens.functions.times import duckdb_time_sql
+from custlens.plans.rfm_jobs import AS_OF, RFM_VALUE_GROUPS_SQL
 from custlens.session import ensure_utc, job_dir
 from custlens.sources.tables import read_table
 from custlens.streaming import refresh as rf
@@ -76,3 +77,18 @@ def ordered_funnel_refresh_stream(spark: SparkSession, root: str, base: str | No
     handler = rf.ordered_depth_handler(spark, events, depth, ev.DEFAULT_STEPS, ONE_DAY)
     rf.run(_input(spark, root, "user_events"), handler, ck, trigger)
     return rf.read_depth(spark, depth)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final state of the refresh jobs.
+
+STEP_DAY_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT event_id, name, user_id, CAST({duckdb_time_sql('event_time')} AS DATE) AS day, ingest_time FROM user_events
+), k AS (SELECT * FROM p WHERE day IS NOT NULL AND name IS NOT NULL),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn FROM k) WHERE rn = 1)
+SELECT name, day, count(*) AS events, count(DISTINCT user_id) AS users FROM f GROUP BY ALL"""
+
+RFM_REFRESH_SQL = f"""
+WITH g AS ({RFM_VALUE_GROUPS_SQL})
+SELECT user_id, recency, frequency, monetary, first_order_time, last_order_time, group_id FROM g"""
