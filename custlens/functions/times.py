@@ -6,9 +6,9 @@ unpadded ``2024-3-5 14:7:33``, with a fraction ``...:33.123456``, ISO style
 else (``N/A``, ``yesterday``, ``2024-13-45``, ``03/05/2024 10:15``, a zone
 suffix, empty text) is not a time.  All times are UTC wall-clock.
 
-The parser is one ``rlike`` plus one ``split`` and ``try_make_timestamp``: it
-stays inside whole-stage codegen, never raises under ANSI mode, and rejects
-impossible dates such as February 30 or second 60.
+The parser is one ``rlike`` and one ``try_to_timestamp`` with a constant
+pattern: it stays inside whole-stage codegen, never raises under ANSI mode, and
+rejects impossible dates such as February 30 or second 60.
 """
 
 from __future__ import annotations
@@ -28,30 +28,23 @@ def _col(c: Column | str) -> Column:
 def parse_time_text(c: Column | str, keep_fraction: bool = False) -> Column:
     """Parse raw time text as a UTC ``TIMESTAMP``; NULL when it is not a time.
 
-    By default the fraction of a second is dropped, as the analysis jobs do.
-    With ``keep_fraction=True`` it is kept to the microsecond (longer fractions
-    are truncated).
+    The text is first checked against :data:`TIME_TEXT_PATTERN`, then parsed
+    with one constant unpadded pattern (``y-M-d H:m:s``), which rejects
+    impossible dates and times.  By default the fraction of a second is
+    dropped, as the analysis jobs do; with ``keep_fraction=True`` it is kept to
+    the microsecond (longer fractions are truncated).
     """
     text = _col(c)
-    parts = F.split(text, r"[-: T.]")
-    n = F.size(parts)
-
-    def field(i: int) -> Column:
-        return F.when(n > i, parts.getItem(i).cast("int")).otherwise(F.lit(0))
-
-    seconds = field(5)
-    if keep_fraction:
-        micros = F.when(
-            n > 6, F.rpad(F.substring(parts.getItem(6), 1, 6), 6, "0").cast("int")
-        ).otherwise(F.lit(0))
-        total_micros = (seconds.cast("long") * F.lit(1000000) + micros).cast("decimal(14,0)")
-        secs = (total_micros / F.lit(1000000)).cast("decimal(8,6)")
-    else:
-        secs = seconds.cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        field(0), field(1), field(2), field(3), field(4), secs, F.lit("UTC")
+    seconds_text = F.regexp_replace(F.substring_index(text, ".", 1), "T", " ")
+    full = F.when(F.length(seconds_text) <= 10, F.concat(seconds_text, F.lit(" 0:0:0"))).otherwise(
+        seconds_text
     )
-    return F.when(text.rlike(TIME_TEXT_PATTERN) & (seconds < 60), ts).cast("timestamp")
+    ts = F.try_to_timestamp(full, F.lit("y-M-d H:m:s"))
+    if keep_fraction:
+        frac = F.regexp_extract(text, r"\.(\d+)$", 1)
+        micros = F.when(frac != "", F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long")).otherwise(F.lit(0))
+        ts = F.timestamp_micros(F.unix_micros(ts) + micros)
+    return F.when(text.rlike(TIME_TEXT_PATTERN), ts)
 
 
 def utc_date(c: Column | str) -> Column:
