@@ -168,11 +168,13 @@ def ordered_chains(step_events: DataFrame, steps: Sequence[str], window: timedel
     t_us = F.unix_micros("event_time")
     out = staged.withColumn("chain_1", F.when(F.col("name") == steps[0], F.array(_event_struct())))
     for k in range(2, len(steps) + 1):
-        prev = F.last(f"chain_{k - 1}", ignorenulls=True).over(before)
+        # The last chain of length k-1 strictly before this event: the latest-starting one.
+        out = out.withColumn("_prev", F.last(f"chain_{k - 1}", ignorenulls=True).over(before))
+        prev = F.col("_prev")
         ok = (F.col("name") == steps[k - 1]) & prev.isNotNull()
         if micros is not None:
             ok = ok & (t_us - F.unix_micros(prev.getItem(0).getField("event_time")) <= F.lit(micros))
-        out = out.withColumn(f"chain_{k}", F.when(ok, F.array_append(prev, _event_struct())))
+        out = out.withColumn(f"chain_{k}", F.when(ok, F.array_append(prev, _event_struct()))).drop("_prev")
     own = out.where("_own").drop("_own")
     return own.drop("_bucket") if "_bucket" in own.columns else own
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.session import ship_package
+
 
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
     """Register each frame as a temporary view under its keyword name and run ``sql`` over them."""
@@ -68,38 +71,52 @@ def apply_per_user(
     user_col: str = "user_id",
     order: Sequence[str] = ("event_time", "event_id"),
     partitions: int | None = None,
+    output_batch_rows: int = 10_000,
 ) -> DataFrame:
-    """Run ``make_fold()`` logic over each user's full, time-ordered history; any number of rows per user."""
+    """Run ``make_fold()`` logic over each user's full, time-ordered history; any number of rows per user.
+
+    ``user_col`` must not be NULL.  Emitted rows are gathered into output
+    batches of about ``output_batch_rows`` rows before going back to Spark.
+    """
+    ship_package(events.sparkSession)
     staged = (
         events.repartition(partitions, user_col) if partitions else events.repartition(user_col)
     ).sortWithinPartitions(user_col, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fold = make_fold()
+        pending: list[pd.DataFrame] = []
+        pending_rows = 0
         current = None
         started = False
+
+        def emit(out):
+            nonlocal pending_rows
+            if out is not None and len(out):
+                pending.append(out)
+                pending_rows += len(out)
+
         for batch in batches:
             if batch.empty:
                 continue
-            users = batch[user_col]
-            # Cut the batch where the user changes; each piece belongs to one user.
-            cuts = [0] + [i for i in range(1, len(batch)) if users.iat[i] != users.iat[i - 1]] + [len(batch)]
+            users = batch[user_col].to_numpy()
+            # Positions where the user changes; each piece between them is one user's.
+            cuts = np.concatenate(([0], np.flatnonzero(users[1:] != users[:-1]) + 1, [len(batch)]))
             for a, b in zip(cuts[:-1], cuts[1:]):
-                piece = batch.iloc[a:b]
-                uid = piece[user_col].iat[0]
+                uid = users[a]
                 if not started or uid != current:
                     if started:
-                        out = fold.finish()
-                        if out is not None and len(out):
-                            yield out
+                        emit(fold.finish())
                     fold.start(uid)
                     current, started = uid, True
-                out = fold.add(piece)
-                if out is not None and len(out):
-                    yield out
+                emit(fold.add(batch.iloc[a:b]))
+            if pending_rows >= output_batch_rows:
+                yield pd.concat(pending, ignore_index=True)
+                pending.clear()
+                pending_rows = 0
         if started:
-            out = fold.finish()
-            if out is not None and len(out):
-                yield out
+            emit(fold.finish())
+        if pending:
+            yield pd.concat(pending, ignore_index=True)
 
     return staged.mapInPandas(run, schema)

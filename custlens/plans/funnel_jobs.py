@@ -111,7 +111,7 @@ def step_users_by_day_approx(spark: SparkSession, root: str, exact_below: int =
         F.col("user_id").isNotNull() & F.col("name").isNotNull() & F.col("event_time").isNotNull()
     )
     rows = parsed.select("name", F.to_date("event_time").alias("day"), "user_id")
-    approx = rows.groupBy("name", "day").agg(F.approx_count_distinct("user_id", 0.01).alias("approx"))
+    approx = rows.groupBy("name", "day").agg(F.approx_count_distinct("user_id", 0.02).alias("approx"))
     small = approx.where(F.col("approx") < exact_below).select("name", "day")
     exact = (
         rows.join(small, ["name", "day"], "left_semi")

@@ -66,29 +66,41 @@ class Sessions(UserFold):
         prev = np.empty_like(t)
         prev[1:] = t[:-1]
         prev[0] = t[0] if self.last is None else self.last
-        breaks = (t - prev) > self.gap
-        sid = self.index + np.cumsum(breaks)
-        parts = pd.DataFrame({"sid": sid, "t": t}).groupby("sid", sort=True)["t"].agg(["min", "max", "count"])
-        out = []
-        if self.count and breaks[0]:
-            # The chunk opens a new session: the one carried over is complete.
-            out.append((self.index, self.first, self.last, self.count))
-        for k, lo, hi, n in zip(parts.index, parts["min"], parts["max"], parts["count"]):
-            if k == self.index and self.count:
-                lo, n = self.first, n + self.count
-            out.append((k, lo, hi, n))
-        *closed, (k, lo, hi, n) = out
-        self.index, self.first, self.last, self.count = int(k), lo, hi, int(n)
+        starts = np.flatnonzero((t - prev) > self.gap)
+        closed = []
+        if len(starts):
+            # Sessions that end inside this chunk: the carried one, then any complete ones.
+            ends = np.concatenate((starts, [len(t)]))
+            closed.append((self.index, self.first if self.count else t[0], t[starts[0] - 1] if starts[0] > 0 else self.last,
+                           self.count + int(starts[0])))
+            for i in range(len(starts) - 1):
+                closed.append((self.index + 1 + i, t[starts[i]], t[ends[i + 1] - 1], int(ends[i + 1] - starts[i])))
+            self.index += len(starts)
+            self.first, self.count = t[starts[-1]], int(len(t) - starts[-1])
+        else:
+            if not self.count:
+                self.first = t[0]
+            self.count += len(t)
+        self.last = t[-1]
         if not closed:
             return None
         return pd.DataFrame(
-            [(self.user, int(a), b, c, int(d)) for a, b, c, d in closed], columns=_SESSION_COLUMNS
+            {
+                "user_id": self.user,
+                "session_index": [c[0] for c in closed],
+                "session_start": [c[1] for c in closed],
+                "session_end": [c[2] for c in closed],
+                "events": [c[3] for c in closed],
+            }
         )
 
     def finish(self):
         if self.count == 0:
             return None
-        return pd.DataFrame([(self.user, self.index, self.first, self.last, self.count)], columns=_SESSION_COLUMNS)
+        return pd.DataFrame(
+            [(self.user, self.index, pd.Timestamp(self.first), pd.Timestamp(self.last), self.count)],
+            columns=_SESSION_COLUMNS,
+        )
 
 
 def per_user_custom_logic(spark: SparkSession, root: str) -> DataFrame:

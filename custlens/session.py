@@ -57,3 +57,27 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     return os.path.join(checkpoint_root(spark), "jobs", name, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Operators that run Python inside tasks (``mapInPandas``) pickle references
+    to package code; the workers import it from a zip sent with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="custlens-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "custlens"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
