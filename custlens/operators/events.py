@@ -57,6 +57,25 @@ def filter_period(events: DataFrame, start: str, end: str, time_col: str = "even
     return events.where((t >= F.lit(start).cast("timestamp")) & (t < F.lit(end).cast("timestamp")))
 
 
+def filter_event_attributes(events: DataFrame, predicate, props: str = "props", strict: bool = True) -> DataFrame:
+    """Keep events whose JSON attributes satisfy ``predicate``.
+
+    ``predicate`` receives the attributes as ``map<string, variant>`` (NULL when
+    the text is not a JSON object) and returns a boolean Column; NULL drops.
+    """
+    from custlens.functions.json import json_object
+
+    return events.where(F.coalesce(predicate(json_object(props, strict=strict)), F.lit(False)))
+
+
+def filter_user_attributes(events: DataFrame, users: DataFrame, predicate, key: str = "user_id") -> DataFrame:
+    """Keep events of users with any profile row matching ``predicate``.
+
+    A semi join: several or repeated profile rows never multiply events.
+    """
+    return events.join(users.where(predicate).select(key), key, "left_semi")
+
+
 def first_by_time(events: DataFrame) -> DataFrame:
     """Each user's earliest event of each name, ties broken by the smaller ``event_id``."""
     first = events.groupBy("user_id", "name").agg(

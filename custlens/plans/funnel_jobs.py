@@ -138,24 +138,17 @@ def funnel_in_period(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_by_event_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Unordered funnel per event channel, read from the events' JSON attributes."""
-    steps = step_events_of(spark, root).withColumn(
-        "channel", json_text(json_object("props", strict=True)["channel"])
-    ).where(F.col("channel").isNotNull())
+    channel = json_text(json_object("props", strict=True)["channel"])
+    steps = ev.filter_event_attributes(
+        step_events_of(spark, root), lambda attrs: json_text(attrs["channel"]).isNotNull()
+    ).withColumn("channel", channel)
     return fn.unordered_funnel(steps, STEPS, ["channel"])
 
 
-def filter_user_attributes(events: DataFrame, users: DataFrame, predicate) -> DataFrame:
-    """Keep events of users with any profile row matching ``predicate``.
-
-    A semi join: several or repeated profile rows never multiply events.
-    """
-    return events.join(users.where(predicate).select("user_id"), "user_id", "left_semi")
-
-
 def funnel_by_user_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Unordered funnel for users whose profile says they are 30 or older."""
     profiles = read_table(spark, root, "user_profiles")
-    kept = filter_user_attributes(step_events_of(spark, root), profiles, F.col("age") >= 30)
+    kept = ev.filter_user_attributes(step_events_of(spark, root), profiles, F.col("age") >= 30)
     return fn.unordered_funnel(kept, STEPS)
 
 

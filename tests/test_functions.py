@@ -100,3 +100,23 @@ def test_band_score_edges(spark):
     assert got == [5, 5, 4, 3, 2, 1, 1, None]
     got = [r.s for r in df.select(band_score(F.col("v"), (2, 3, 4, 5)).alias("s")).collect()]
     assert got == [1, 4, 5, 5, 5, 5, 5, None]
+
+
+def test_conform_parses_and_rejects_missing(spark):
+    from custlens.schemas import EVENT, conform
+
+    df = spark.createDataFrame([("7", "view", 3, "2024-1-2 3:4:5")], "event_id string, name string, user_id int, event_time string")
+    row = conform(df, EVENT).first()
+    assert (row.event_id, row.user_id, row.event_time) == (7, 3, D(2024, 1, 2, 3, 4, 5))
+    with pytest.raises(ValueError):
+        conform(df.drop("name"), EVENT)
+
+
+def test_filter_event_attributes(spark):
+    from custlens.functions.json import json_double
+    from custlens.operators.events import filter_event_attributes
+
+    # Made-up attribute texts, one unreadable.
+    df = spark.createDataFrame([('{"k": 57}',), ('{"k": 3}',), ("{k: 99",)], "props string")
+    kept = filter_event_attributes(df, lambda a: json_double(a["k"]) > 50).collect()
+    assert [r.props for r in kept] == ['{"k": 57}']
