@@ -73,3 +73,31 @@ def json_long(v: Column) -> Column:
 def json_text(v: Column) -> Column:
     """A JSON string's text; NULL for any other JSON type."""
     return F.when(json_is_string(v), F.try_variant_get(v, "$", "string"))
+
+
+_CORRUPT = "_corrupt"
+
+
+def json_fields(c: Column | str, names, strict: bool = True) -> Column:
+    """Read only the named top-level fields of a JSON object, as variants.
+
+    Cheaper than :func:`json_object` when a few fields are needed: the text is
+    still validated in full, but only these fields are materialised.  Use
+    :func:`json_readable` on the result to tell an object from broken text.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    schema = T.StructType(
+        [T.StructField(n, T.VariantType()) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
+    )
+    options = {**_options(strict), "columnNameOfCorruptRecord": _CORRUPT}
+    return F.from_json(text, schema, options)
+
+
+def json_readable(fields: Column) -> Column:
+    """True when the text read by :func:`json_fields` was one JSON object."""
+    return F.coalesce(fields.isNotNull() & fields.getField(_CORRUPT).isNull(), F.lit(False))
+
+
+def json_field_text(fields: Column, name: str) -> Column:
+    """A field read by :func:`json_fields` as text when it is a JSON string of a readable object."""
+    return F.when(json_readable(fields), json_text(fields.getField(name)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from custlens.functions.json import json_fields, json_readable
 from custlens.sources import collections as col
 from custlens.session import ensure_utc, job_dir
 from custlens.sources.tables import read_table
@@ -52,10 +53,10 @@ def collection_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def count_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents per collection, and how many bodies are not readable JSON objects."""
     store = store_of(spark, root)
-    doc = col.json_object("body", strict=False)
+    readable = json_readable(json_fields("body", [], strict=False))
     return store.groupBy("collection").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.count(F.when(doc.isNull(), 1)).alias("bodies_unreadable"),
+        F.count(F.when(~readable, 1)).alias("bodies_unreadable"),
     )
 
 

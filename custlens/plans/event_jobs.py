@@ -26,10 +26,14 @@ def conformed_events(raw: DataFrame, keep_fraction: bool = False) -> DataFrame:
 
 
 def write_event_table(events: DataFrame, path: str) -> None:
-    """Write the typed event table partitioned by UTC event day."""
-    events.withColumn("event_day", F.to_date("event_time")).write.mode("overwrite").partitionBy(
-        "event_day"
-    ).parquet(path)
+    """Write the typed event table partitioned by UTC event day.
+
+    Rows are range-partitioned on (event_day, event_id) first, so each task
+    writes a narrow run of days (few files) and a heavy day is split over
+    several tasks, instead of every task writing a file for every day.
+    """
+    dated = events.withColumn("event_day", F.to_date("event_time"))
+    dated.repartitionByRange("event_day", "event_id").write.mode("overwrite").partitionBy("event_day").parquet(path)
 
 
 def conform_user_events(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from custlens.functions.times import duckdb_time_sql
 from custlens.session import ensure_utc, job_dir
@@ -18,19 +19,27 @@ def lines_of(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_event_lines(lines: DataFrame, table: str, quarantine_path: str) -> DataFrame:
     """Validate event lines, write rejects to quarantine and the typed table by event day."""
-    checked = landing.checked_event_lines(lines)
-    landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
-    typed = landing.typed_events(checked)
-    typed.withColumn("event_day", F.to_date("event_time")).write.mode("overwrite").partitionBy("event_day").parquet(table)
+    # Both outputs come from one validation pass; keep it for the second write.
+    checked = landing.checked_event_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
+        typed = landing.typed_events(checked)
+        dated = typed.withColumn("event_day", F.to_date("event_time"))
+        dated.repartitionByRange("event_day", "event_id").write.mode("overwrite").partitionBy("event_day").parquet(table)
+    finally:
+        checked.unpersist()
     return typed
 
 
 def ingest_trade_lines(lines: DataFrame, table: str, quarantine_path: str) -> DataFrame:
     """Validate trade lines, write rejects to quarantine and the typed trade table."""
-    checked = landing.checked_trade_lines(lines)
-    landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
-    typed = landing.typed_trades(checked)
-    typed.write.mode("overwrite").parquet(table)
+    checked = landing.checked_trade_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
+        typed = landing.typed_trades(checked)
+        typed.write.mode("overwrite").parquet(table)
+    finally:
+        checked.unpersist()
     return typed
 
 
