@@ -132,53 +132,84 @@ def _event_struct() -> Column:
     )
 
 
-def ordered_chains(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
-    """Per event, the latest-starting chain of each length ending at it.
-
-    Returns the columns ``user_id, event_id, event_time, name`` plus
-    ``chain_1 .. chain_n`` (arrays of ``struct(event_time, event_id, name)``,
-    NULL when no chain of that length ends at the event).  Each input event
-    appears exactly once in the result.
-    """
-    steps = _check_steps(steps)
-    micros = _window_micros(window)
-    ev = step_events.select("user_id", "event_id", "event_time", "name").where(
-        F.col("name").isin(steps)
+def _staged(step_events: DataFrame, steps: Sequence[str], bucket_micros: int | None):
+    ev = step_events.select("user_id", "event_id", "event_time", "name").where(F.col("name").isin(list(steps)))
+    if bucket_micros is None:
+        return ev.withColumn("_own", F.lit(True)), ["user_id"]
+    width = max(bucket_micros, 1)
+    bucket = F.floor(F.unix_micros("event_time") / F.lit(width)).cast("long")
+    # Each event in its own bucket and, as context only, in the next one.
+    staged = (
+        ev.withColumn("_b", bucket)
+        .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("_bucket", F.col("_b") + F.col("_copy"))
+        .withColumn("_own", F.col("_copy") == 0)
+        .drop("_b", "_copy")
     )
-    if micros is None:
-        parts = ["user_id"]
-        staged = ev.withColumn("_own", F.lit(True))
-    else:
-        width = max(micros, 1)
-        bucket = F.floor(F.unix_micros("event_time") / F.lit(width)).cast("long")
-        # Each event in its own bucket and, as context only, in the next one.
-        staged = ev.withColumn("_b", bucket).withColumn(
-            "_copy", F.explode(F.array(F.lit(0), F.lit(1)))
-        )
-        staged = staged.withColumn("_bucket", F.col("_b") + F.col("_copy")).withColumn(
-            "_own", F.col("_copy") == 0
-        ).drop("_b", "_copy")
-        parts = ["user_id", "_bucket"]
+    return staged, ["user_id", "_bucket"]
+
 
+def _add_chains(df: DataFrame, steps: Sequence[str], micros: int | None, parts, suffix: str = "") -> DataFrame:
     before = (
         Window.partitionBy(*parts)
         .orderBy("event_time", "event_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     t_us = F.unix_micros("event_time")
-    out = staged.withColumn("chain_1", F.when(F.col("name") == steps[0], F.array(_event_struct())))
+    out = df.withColumn(f"chain{suffix}_1", F.when(F.col("name") == steps[0], F.array(_event_struct())))
     for k in range(2, len(steps) + 1):
         # The last chain of length k-1 strictly before this event: the latest-starting one.
-        out = out.withColumn("_prev", F.last(f"chain_{k - 1}", ignorenulls=True).over(before))
+        out = out.withColumn("_prev", F.last(f"chain{suffix}_{k - 1}", ignorenulls=True).over(before))
         prev = F.col("_prev")
         ok = (F.col("name") == steps[k - 1]) & prev.isNotNull()
         if micros is not None:
             ok = ok & (t_us - F.unix_micros(prev.getItem(0).getField("event_time")) <= F.lit(micros))
-        out = out.withColumn(f"chain_{k}", F.when(ok, F.array_append(prev, _event_struct()))).drop("_prev")
-    own = out.where("_own").drop("_own")
+        out = out.withColumn(f"chain{suffix}_{k}", F.when(ok, F.array_append(prev, _event_struct()))).drop("_prev")
+    return out
+
+
+def ordered_chains(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
+    """Per event, the latest-starting chain of each length ending at it.
+
+    Returns the columns ``user_id, event_id, event_time, name`` plus
+    ``chain_1 .. chain_n`` (arrays of ``struct(event_time, event_id, name)``,
+    NULL when no chain of that length ends at the event).  Each input event
+    appears exactly once in the result.
+    """
+    steps = _check_steps(steps)
+    micros = _window_micros(window)
+    staged, parts = _staged(step_events, steps, micros)
+    own = _add_chains(staged, steps, micros, parts).where("_own").drop("_own")
     return own.drop("_bucket") if "_bucket" in own.columns else own
 
 
+def funnel_depths_for_windows(
+    step_events: DataFrame, steps: Sequence[str], windows: Sequence[timedelta]
+) -> DataFrame:
+    """Per user with a step-1 event, the depth for each finite window: columns ``user_id, depth_0 .. depth_m``.
+
+    All windows share one shuffle and one sort: events are bucketed by the
+    widest window, which still holds every chain of a narrower one within two
+    buckets.
+    """
+    steps = _check_steps(steps)
+    micros = [_window_micros(w) for w in windows]
+    if any(m is None for m in micros):
+        raise ValueError("windows must be finite; use funnel_depth_unlimited for no limit")
+    staged, parts = _staged(step_events, steps, max(micros))
+    for i, m in enumerate(micros):
+        staged = _add_chains(staged, steps, m, parts, suffix=f"{i}")
+    own = staged.where("_own")
+    n = len(steps)
+    aggs = []
+    for i in range(len(micros)):
+        depth = F.greatest(
+            *[F.when(F.col(f"chain{i}_{k}").isNotNull(), F.lit(k)).otherwise(F.lit(0)) for k in range(1, n + 1)]
+        ) if n > 1 else F.when(F.col(f"chain{i}_1").isNotNull(), F.lit(1)).otherwise(F.lit(0))
+        aggs.append(F.max(depth).cast("int").alias(f"depth_{i}"))
+    return own.groupBy("user_id").agg(*aggs).where(F.col("depth_0") > 0)
+
+
 def _row_depth(n: int) -> Column:
     return F.greatest(
         *[F.when(F.col(f"chain_{k}").isNotNull(), F.lit(k)).otherwise(F.lit(0)) for k in range(1, n + 1)]

@@ -183,13 +183,31 @@ def checkout_funnel_six_steps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ordered_funnel_window_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Ordered funnel user counts for several window lengths side by side."""
+    """Ordered funnel user counts for several window lengths side by side.
+
+    The finite windows are evaluated together in one shuffle and sort; the
+    unlimited window uses greedy earliest matching.
+    """
     step_events = step_events_of(spark, root)
-    parts = []
-    for hours in SWEEP_WINDOW_HOURS:
-        window = None if hours is None else timedelta(hours=hours)
-        counts = fn.depth_counts(fn.funnel_depth(step_events, STEPS, window), STEPS)
-        parts.append(counts.select(F.lit(hours).cast("int").alias("window_hours"), "step_index", "users"))
+    finite = [h for h in SWEEP_WINDOW_HOURS if h is not None]
+    depths = fn.funnel_depths_for_windows(step_events, STEPS, [timedelta(hours=h) for h in finite])
+    # One aggregate counts every (window, step) cell; then one row per cell.
+    cells = [(i, hours, k) for i, hours in enumerate(finite) for k in range(1, len(STEPS) + 1)]
+    wide = depths.agg(*[F.count(F.when(F.col(f"depth_{i}") >= k, 1)).alias(f"_c{i}_{k}") for i, _, k in cells])
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(hours).cast("int").alias("window_hours"),
+                F.lit(k).cast("int").alias("step_index"),
+                F.col(f"_c{i}_{k}").alias("users"),
+            )
+            for i, hours, k in cells
+        ]
+    )
+    parts = [wide.select(F.inline(rows))]
+    if None in SWEEP_WINDOW_HOURS:
+        counts = fn.depth_counts(fn.funnel_depth_unlimited(step_events, STEPS), STEPS)
+        parts.append(counts.select(F.lit(None).cast("int").alias("window_hours"), "step_index", "users"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
