@@ -40,6 +40,22 @@ def load_collection(store: DataFrame, name: str) -> DataFrame:
     )
 
 
+def read_collection(
+    spark: SparkSession, path: str, fmt: str = "json", schema: T.StructType | str | None = None, **options: str
+) -> DataFrame:
+    """Read a collection stored as a folder of files (JSON Lines by default).
+
+    Without ``schema`` the schema is inferred from the documents; per-call
+    ``options`` are passed to the reader.  JSON documents may use unquoted keys.
+    """
+    reader = spark.read.format(fmt)
+    if fmt == "json":
+        reader = reader.option("allowUnquotedFieldNames", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.options(**options).load(path)
+
+
 def load_with_stages(docs: DataFrame, stages: Iterable[Stage] | None = None) -> DataFrame:
     """Apply an ordered list of stages at load; a missing or empty list changes nothing."""
     for stage in stages or ():
