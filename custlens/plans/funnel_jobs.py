@@ -556,3 +556,32 @@ SELECT count(*) AS converted_users,
   quantile_disc(epoch(p_t) - epoch(r_t), 0.9)::DOUBLE AS p90_seconds,
   quantile_disc(epoch(p_t) - epoch(r_t), 0.99)::DOUBLE AS p99_seconds
 FROM best"""
+
+
+def funnel_step_latency(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+    """Time between consecutive ordered-funnel steps, to see where users stall.
+
+    Uses each user's chosen chain within one day (the tightest full chain for
+    converted users, the best partial chain otherwise).  One row per step
+    transition: users making it, mean, approximate median and 90th percentile
+    of the seconds it took.
+    """
+    users = funnel_users_of(spark, root)
+    chain = F.when(F.col("converted"), F.col("full_chain")).otherwise(F.col("partial_chain"))
+    gaps = users.select(F.posexplode(F.arrays_zip(F.slice(chain, 1, F.size(chain) - 1), F.slice(chain, 2, F.size(chain)))).alias("pos", "pair"))
+    seconds = F.unix_seconds(F.col("pair").getField("1").getField("event_time")) - F.unix_seconds(
+        F.col("pair").getField("0").getField("event_time")
+    )
+    per_step = gaps.select(
+        (F.col("pos") + 1).cast("int").alias("from_index"),
+        F.col("pair").getField("0").getField("name").alias("from_step"),
+        F.col("pair").getField("1").getField("name").alias("to_step"),
+        seconds.alias("seconds"),
+    )
+    q = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
+    return per_step.groupBy("from_index", "from_step", "to_step").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("seconds").alias("avg_seconds"),
+        q.getItem(0).cast("double").alias("p50_seconds"),
+        q.getItem(1).cast("double").alias("p90_seconds"),
+    )

@@ -157,3 +157,23 @@ def test_rfm_edge_rows(spark):
     assert got[11].monetary == 999.99 and got[11].frequency == 1
     assert got[12].recency == -2
     assert got[13].recency is None and got[13].monetary is None and got[13].group_id is None
+
+
+def test_step_latency_from_chains(spark, data_dir):
+    from custlens.plans import funnel_jobs
+
+    root = f"{data_dir}/sf0.01"
+    got = {r.from_index: r for r in funnel_jobs.funnel_step_latency(spark, root).collect()}
+    users = funnel_jobs.funnel_users_of(spark, root).collect()
+    for k in (1, 2):
+        secs = sorted(
+            (c[k].event_time - c[k - 1].event_time).total_seconds()
+            for u in users
+            for c in [u.full_chain if u.converted else u.partial_chain]
+            if len(c) > k
+        )
+        r = got[k]
+        assert r.users == len(secs)
+        assert r.avg_seconds == pytest.approx(sum(secs) / len(secs))
+        rank = secs.index(r.p50_seconds) if r.p50_seconds in secs else -1
+        assert rank >= 0 and abs(rank + 1 - len(secs) * 0.5) <= 0.01 * len(secs) + 1
