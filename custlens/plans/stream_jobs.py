@@ -31,17 +31,17 @@ def _input(spark: SparkSession, root: str, name: str, max_files: int | None = No
 def collection_summary_refresh(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
     """The document job kept fresh: collection count and first matching document."""
     base = base or job_dir(spark, "collection_summary_refresh")
-    state, ck = rf.state_dirs(base, "state", "checkpoint")
-    rf.run(_input(spark, root, "doc_store"), rf.collection_summary_handler(spark, state), ck, trigger)
-    return rf.read_collection_summary(spark, state)
+    log, ck = rf.state_dirs(base, "changes", "checkpoint")
+    rf.run(_input(spark, root, "doc_store"), rf.collection_summary_handler(spark, log), ck, trigger)
+    return rf.read_collection_summary(spark, log)
 
 
 def rfm_refresh_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
     """RFM value groups kept current as trades (including corrections and late records) arrive."""
     base = base or job_dir(spark, "rfm_refresh")
-    trades, segments, ck = rf.state_dirs(base, "trades", "segments", "checkpoint")
-    rf.run(_input(spark, root, "trades"), rf.rfm_handler(spark, trades, segments, AS_OF), ck, trigger)
-    return rf.read_rfm_segments(spark, segments)
+    log, ck = rf.state_dirs(base, "trade_versions", "checkpoint")
+    rf.run(_input(spark, root, "trades"), rf.rfm_handler(spark, log), ck, trigger)
+    return rf.read_rfm_segments(spark, log, AS_OF)
 
 
 def cohort_funnel_refresh_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
@@ -55,11 +55,9 @@ def cohort_funnel_refresh_stream(spark: SparkSession, root: str, base: str | Non
 def event_file_ingest_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
     """Landed event lines ingested continuously, with quarantine; returns the typed event table."""
     base = base or job_dir(spark, "event_ingest_stream")
-    table, quarantine, ck = rf.state_dirs(base, "events", "quarantine", "checkpoint")
-    rf.run(_input(spark, root, "landing_lines"), rf.event_ingest_handler(spark, table, quarantine), ck, trigger)
-    from custlens.sources.snapshots import read_current
-
-    return read_current(spark, table)
+    log, quarantine, ck = rf.state_dirs(base, "events", "quarantine", "checkpoint")
+    rf.run(_input(spark, root, "landing_lines"), rf.event_ingest_handler(spark, log, quarantine), ck, trigger)
+    return rf.read_ingested_events(spark, log)
 
 
 def step_day_counts_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
@@ -76,7 +74,7 @@ def ordered_funnel_refresh_stream(spark: SparkSession, root: str, base: str | No
     events, depth, ck = rf.state_dirs(base, "step_events", "depth", "checkpoint")
     handler = rf.ordered_depth_handler(spark, events, depth, ev.DEFAULT_STEPS, ONE_DAY)
     rf.run(_input(spark, root, "user_events"), handler, ck, trigger)
-    return rf.read_depth(spark, depth)
+    return rf.read_depth(spark, depth, ev.DEFAULT_STEPS)
 
 
 # ---------------------------------------------------------------------------

@@ -1,15 +1,20 @@
 """Incremental refresh of the batch jobs with Structured Streaming.
 
-Every refresh reads its input with ``readStream`` and handles each micro-batch
-in ``foreachBatch`` by merging into tables kept as snapshots
-(:mod:`custlens.sources.snapshots`).  The merges are idempotent - a key keeps
-its latest (or earliest) version - so a micro-batch replayed after a failure
-changes nothing, and the stream checkpoint records which input was consumed:
-together they give exactly-once results across stops and restarts.
-
-No watermark is set: late rows are never dropped, they are merged like any
-other.  Derived reports (cohorts, cubes, segments) are recomputed only for the
-keys a batch touched, or derived when the state is read.
+Every refresh reads its input with ``readStream`` and handles each
+micro-batch in ``foreachBatch``: it reduces the batch with the same mergeable
+rule the batch job uses (earliest event per user and step, latest version per
+trade, first arrival per event id, ...) and writes only that reduction to a
+change log, one folder per batch id (``<log>/batch_id=N``).  Readers reduce
+the whole log with the same rule, which is associative and commutative, so
+the result does not depend on how input was split into batches or in which
+order it arrived.
+
+* **Exactly once**: the stream checkpoint records consumed input; a batch
+  replayed after a failure overwrites its own folder.
+* **Late data**: no watermark is set, nothing is dropped for lateness.
+* **Cost**: each batch writes in proportion to its own size; reads are one
+  grouped reduction over the log.  :func:`compact` folds a log into one
+  reduced batch to keep the number of files small.
 
 ``trigger="available_now"`` processes everything available and stops (as a
 scheduled job would); ``trigger="1 minute"`` keeps the query running on that
@@ -25,13 +30,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from custlens.operators import dedupe, rfm
 from custlens.operators import events as ev
 from custlens.operators import funnel as fn
 from custlens.sources import collections as col
 from custlens.sources import landing
-from custlens.sources.snapshots import commit_snapshot, read_current
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -63,25 +68,34 @@ def run(stream: DataFrame, handler: BatchHandler, checkpoint: str, trigger: str
         query.awaitTermination()
 
 
-def _merge_replace(spark: SparkSession, table: str, changed: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> None:
-    """Replace the rows of ``changed`` keys (and drop ``deleted`` keys) in a snapshot table."""
-    keys = list(key)
-    current = read_current(spark, table)
-    if current is None:
-        merged = changed
-    else:
-        kept = current.join(changed.select(*keys), keys, "left_anti")
-        if deleted is not None:
-            kept = kept.join(deleted.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(changed.select(*current.columns))
-    commit_snapshot(merged, table)
+# --- change logs ----------------------------------------------------------------
+
+
+def write_change(df: DataFrame, log: str, batch_id: int) -> None:
+    """Write one batch's reduced changes; a replayed batch overwrites its own folder."""
+    df.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+
+def read_log(spark: SparkSession, log: str) -> DataFrame | None:
+    """All changes written so far (with their ``batch_id``), or None before the first batch."""
+    try:
+        return spark.read.parquet(log)
+    except AnalysisException:
+        return None
+
+
+def compact(spark: SparkSession, log: str, reduce: Callable[[DataFrame], DataFrame], into: str) -> None:
+    """Fold a change log into one reduced batch written at ``into`` (a new log holding batch 0)."""
+    changes = read_log(spark, log)
+    if changes is not None:
+        write_change(reduce(changes.drop("batch_id")), into, 0)
 
 
-# --- the document job: count and first match -------------------------------------
+# --- the document job: count and first match ------------------------------------
 
 
-def collection_summary_handler(spark: SparkSession, state: str, collection: str = "spark", threshold: float = 5) -> BatchHandler:
-    """Per batch, fold the batch's partial summary into the stored one-row summary."""
+def collection_summary_handler(spark: SparkSession, log: str, collection: str = "spark", threshold: float = 5) -> BatchHandler:
+    """Per batch: the batch's document count, match count and first match."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = batch.where(F.col("collection") == collection).select(
@@ -93,76 +107,43 @@ def collection_summary_handler(spark: SparkSession, state: str, collection: str
             F.count(F.lit(1)).alias("total"),
             F.count(F.when(matched, 1)).alias("matched"),
             F.min(F.when(matched, F.struct(test.alias("test"), F.col("doc_id")))).alias("first"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        current = read_current(spark, state)
-        if current is not None:
-            # A replayed batch was already folded in; keep the stored row.
-            if current.where(F.col("batch_id") >= batch_id).limit(1).count():
-                return
-            part = current.unionByName(part).agg(
-                F.sum("total").alias("total"),
-                F.sum("matched").alias("matched"),
-                F.min("first").alias("first"),
-                F.max("batch_id").alias("batch_id"),
-            )
-        commit_snapshot(part.coalesce(1), state)
+        write_change(part.coalesce(1), log, batch_id)
 
     return handle
 
 
-def read_collection_summary(spark: SparkSession, state: str) -> DataFrame:
+def read_collection_summary(spark: SparkSession, log: str) -> DataFrame:
     """The current summary: total, matched, first_doc_id."""
-    current = read_current(spark, state)
-    if current is None:
+    changes = read_log(spark, log)
+    if changes is None:
         return spark.createDataFrame([(0, 0, None)], "total BIGINT, matched BIGINT, first_doc_id STRING")
-    return current.select(
-        F.col("total").cast("long"), F.col("matched").cast("long"), F.col("first.doc_id").alias("first_doc_id")
+    return changes.agg(
+        F.coalesce(F.sum("total"), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.sum("matched"), F.lit(0)).cast("long").alias("matched"),
+        F.min("first").getField("doc_id").alias("first_doc_id"),
     )
 
 
-# --- RFM: current trades by id, value groups per affected user ---------------------
+# --- RFM: latest version per trade ------------------------------------------------
 
+_TRADE_COLUMNS = ("trade_id", "user_id", "pay_time", "amount", "ingest_time")
 
-def rfm_handler(spark: SparkSession, trades_table: str, segments_table: str, as_of: str) -> BatchHandler:
-    """Merge the batch's trade versions (latest arrival wins), then recompute the touched users' groups."""
+
+def rfm_handler(spark: SparkSession, log: str) -> BatchHandler:
+    """Per batch: the latest arrival of each trade id in the batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = dedupe.latest_per_key(
-            batch.select("trade_id", "user_id", "pay_time", "amount", "ingest_time"), "trade_id", "ingest_time"
-        )
-        stored = read_current(spark, trades_table)
-        if stored is None:
-            merged = incoming
-            touched = incoming.select("user_id")
-        else:
-            both = stored.unionByName(incoming)
-            merged = dedupe.latest_per_key(both, "trade_id", "ingest_time")
-            # Users whose trades may have changed: new versions' users and the users of the versions they replace.
-            replaced = stored.join(incoming.select("trade_id"), "trade_id", "left_semi").select("user_id")
-            touched = incoming.select("user_id").unionByName(replaced)
-        snap = commit_snapshot(merged, trades_table)
-        trades = spark.read.parquet(snap)
-        touched = touched.distinct()
-        affected = trades.join(touched, trades["user_id"].eqNullSafe(touched["user_id"]), "left_semi")
-        metrics = rfm.rfm_segments(rfm.rfm_metrics(rfm.current_trades(affected), as_of))
-        _merge_replace_nullsafe(spark, segments_table, metrics, touched)
+        write_change(dedupe.latest_per_key(batch.select(*_TRADE_COLUMNS), "trade_id", "ingest_time"), log, batch_id)
 
     return handle
 
 
-def _merge_replace_nullsafe(spark: SparkSession, table: str, changed: DataFrame, touched: DataFrame) -> None:
-    current = read_current(spark, table)
-    if current is None:
-        commit_snapshot(changed, table)
-        return
-    kept = current.join(touched, current["user_id"].eqNullSafe(touched["user_id"]), "left_anti")
-    commit_snapshot(kept.unionByName(changed.select(*current.columns)), table)
-
-
-def read_rfm_segments(spark: SparkSession, table: str) -> DataFrame:
-    current = read_current(spark, table)
-    return current.select(
+def read_rfm_segments(spark: SparkSession, log: str, as_of: str) -> DataFrame:
+    """Current value groups: latest version per trade over the log, then the RFM job."""
+    trades = read_log(spark, log).select(*_TRADE_COLUMNS)
+    metrics = rfm.rfm_segments(rfm.rfm_metrics(rfm.current_trades(trades), as_of))
+    return metrics.select(
         "user_id", "recency", "frequency", "monetary", "first_order_time", "last_order_time", "group_id"
     )
 
@@ -170,61 +151,58 @@ def read_rfm_segments(spark: SparkSession, table: str) -> DataFrame:
 # --- cohort funnel: first event per user and step ----------------------------------
 
 
-def cohort_funnel_handler(spark: SparkSession, table: str, steps: Sequence[str] = ev.DEFAULT_STEPS) -> BatchHandler:
-    """Merge each (user, step)'s earliest event; an earlier (late-arriving) event replaces a later one."""
+def cohort_funnel_handler(spark: SparkSession, log: str, steps: Sequence[str] = ev.DEFAULT_STEPS) -> BatchHandler:
+    """Per batch: each (user, step)'s earliest event in the batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        firsts = ev.first_by_time(ev.filter_steps(ev.clean_events(batch), steps))
-        stored = read_current(spark, table)
-        merged = firsts if stored is None else ev.first_by_time(stored.unionByName(firsts))
-        commit_snapshot(merged, table)
+        write_change(ev.first_by_time(ev.filter_steps(ev.clean_events(batch), steps)), log, batch_id)
 
     return handle
 
 
-def read_cohort_funnel(spark: SparkSession, table: str) -> DataFrame:
-    """The cohort funnel report derived from the stored first events."""
-    first = ev.with_cohort_time(read_current(spark, table))
+def read_cohort_funnel(spark: SparkSession, log: str) -> DataFrame:
+    """The cohort funnel report from the earliest event per (user, step) over the log."""
+    first = ev.with_cohort_time(ev.first_by_time(read_log(spark, log).drop("batch_id")))
     return ev.order_report(ev.step_day_cube(first, F.col("cohort_time")), "name", "day")
 
 
 # --- landed event files -----------------------------------------------------------
 
 
-def event_ingest_handler(spark: SparkSession, table: str, quarantine: str) -> BatchHandler:
-    """Validate a batch of landed lines; quarantine rejects once per batch; merge valid events by id."""
+def event_ingest_handler(spark: SparkSession, log: str, quarantine: str) -> BatchHandler:
+    """Per batch: quarantine rejects; the batch's valid events, one per id (smallest file, line)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = landing.checked_event_lines(batch)
-        landing.quarantine(checked).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        typed = landing.typed_events(checked)
-        stored = read_current(spark, table)
-        if stored is not None:
-            typed = dedupe.earliest_per_key(stored.unionByName(typed), "event_id", ["file_name", "line_no"])
-        commit_snapshot(typed, table)
+        write_change(landing.quarantine(checked), quarantine, batch_id)
+        write_change(landing.typed_events(checked), log, batch_id)
 
     return handle
 
 
+def read_ingested_events(spark: SparkSession, log: str) -> DataFrame:
+    """The typed event table: per event id, the valid line with the smallest (file_name, line_no)."""
+    return dedupe.earliest_per_key(read_log(spark, log).drop("batch_id"), "event_id", ["file_name", "line_no"])
+
+
 # --- live step/day counts -----------------------------------------------------------
 
 
-def step_day_handler(spark: SparkSession, table: str) -> BatchHandler:
-    """Keep the first arrival of each event id (name, day, user); later redeliveries are ignored."""
+def step_day_handler(spark: SparkSession, log: str) -> BatchHandler:
+    """Per batch: the first arrival of each event id in the batch (name, day, user)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = ev.parsed_events(batch).where(F.col("event_time").isNotNull() & F.col("name").isNotNull())
         rows = parsed.select("event_id", "name", F.to_date("event_time").alias("day"), "user_id", "ingest_time")
-        firsts = dedupe.first_arrival(rows)
-        stored = read_current(spark, table)
-        merged = firsts if stored is None else dedupe.first_arrival(stored.unionByName(firsts))
-        commit_snapshot(merged, table)
+        write_change(dedupe.first_arrival(rows), log, batch_id)
 
     return handle
 
 
-def read_step_day_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_current(spark, table).groupBy("name", "day").agg(
+def read_step_day_counts(spark: SparkSession, log: str) -> DataFrame:
+    """Events (first arrival per id) and distinct users per name and day."""
+    firsts = dedupe.first_arrival(read_log(spark, log).drop("batch_id"))
+    return firsts.groupBy("name", "day").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users")
     )
 
@@ -233,30 +211,31 @@ def read_step_day_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ordered_depth_handler(
-    spark: SparkSession, events_table: str, depth_table: str, steps: Sequence[str], window: timedelta | None
+    spark: SparkSession, events_log: str, depth_log: str, steps: Sequence[str], window: timedelta | None
 ) -> BatchHandler:
-    """Append the batch's step events, then recompute depth for the users it touched."""
+    """Per batch: log the step events, then recompute depth for the users the batch touched.
+
+    Depth only grows as events arrive, so readers take each user's largest
+    logged depth.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        steps_batch = ev.filter_steps(ev.clean_events(batch), steps).select(
-            "user_id", "event_id", "event_time", "name"
-        ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stored = read_current(spark, events_table)
-        if stored is not None:
-            stored = stored.where(F.col("batch_id") != batch_id)
-            steps_batch = stored.unionByName(steps_batch)
-        snap = commit_snapshot(steps_batch, events_table)
-        all_steps = spark.read.parquet(snap)
-        touched = all_steps.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        affected = all_steps.join(touched, "user_id", "left_semi")
-        depth = fn.funnel_depth(affected, steps, window)
-        _merge_replace(spark, depth_table, depth, ["user_id"])
+        step_rows = ev.filter_steps(ev.clean_events(batch), steps).select("user_id", "event_id", "event_time", "name")
+        write_change(step_rows, events_log, batch_id)
+        history = read_log(spark, events_log).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        touched = history.join(
+            read_log(spark, events_log).where(F.col("batch_id") == batch_id).select("user_id").distinct(),
+            "user_id",
+            "left_semi",
+        )
+        write_change(fn.funnel_depth(touched, steps, window).select("user_id", "depth"), depth_log, batch_id)
 
     return handle
 
 
-def read_depth(spark: SparkSession, table: str) -> DataFrame:
-    return read_current(spark, table).select("user_id", "depth", "converted")
+def read_depth(spark: SparkSession, depth_log: str, steps: Sequence[str] = ev.DEFAULT_STEPS) -> DataFrame:
+    depth = read_log(spark, depth_log).groupBy("user_id").agg(F.max("depth").cast("int").alias("depth"))
+    return depth.withColumn("converted", F.col("depth") == F.lit(len(steps)))
 
 
 def state_dirs(base: str, *names: str) -> list[str]:
