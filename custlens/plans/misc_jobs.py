@@ -117,14 +117,16 @@ PER_USER_SESSIONS_SQL = f"""
 WITH c AS (
   SELECT user_id, event_id, {duckdb_time_sql('event_time')} AS t FROM user_events
 ), k AS (SELECT * FROM c WHERE user_id IS NOT NULL AND t IS NOT NULL),
+d AS (SELECT DISTINCT user_id, t FROM k),
 b AS (
-  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t, event_id) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
-  FROM k
+  SELECT user_id, t, CASE WHEN t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS brk
+  FROM d
 ), s AS (
-  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY t, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM b
+  SELECT user_id, t, sum(brk) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM b
 )
-SELECT user_id, CAST(sid AS INTEGER) AS session_index, min(t) AS session_start, max(t) AS session_end, count(*) AS events
-FROM s GROUP BY user_id, sid"""
+SELECT k.user_id, CAST(s.sid AS INTEGER) AS session_index, min(k.t) AS session_start, max(k.t) AS session_end,
+  count(*) AS events
+FROM k JOIN s ON k.user_id = s.user_id AND k.t = s.t GROUP BY k.user_id, s.sid"""
 
 SQL_OVER_VIEWS_SQL = f"""
 WITH g AS ({RFM_VALUE_GROUPS_SQL}),
