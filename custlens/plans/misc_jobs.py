@@ -42,39 +42,38 @@ SESSION_GAP = timedelta(minutes=30)
 SESSION_SCHEMA = "user_id BIGINT, session_index INT, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT"
 
 
-_SESSION_COLUMNS = ["user_id", "session_index", "session_start", "session_end", "events"]
-
-
 class Sessions(UserFold):
     """Split a user's history into sessions: a gap over ``gap`` starts a new one; one row per session.
 
-    Works chunk by chunk with vectorised pandas; only the open session is
-    carried between chunks.
+    Works chunk by chunk with NumPy; only the open session is carried between
+    chunks.
     """
 
     def __init__(self, gap: timedelta = SESSION_GAP):
         self.gap = np.timedelta64(int(gap.total_seconds() * 1_000_000), "us")
 
     def start(self, user_id) -> None:
-        self.user = user_id
+        self.user = int(user_id)
         self.index = 0
         self.first = self.last = None
         self.count = 0
 
-    def add(self, chunk: pd.DataFrame):
-        t = chunk["event_time"].to_numpy(dtype="datetime64[us]")
+    def add(self, chunk):
+        t = chunk["event_time"].astype("datetime64[us]")
         prev = np.empty_like(t)
         prev[1:] = t[:-1]
         prev[0] = t[0] if self.last is None else self.last
         starts = np.flatnonzero((t - prev) > self.gap)
         closed = []
         if len(starts):
-            # Sessions that end inside this chunk: the carried one, then any complete ones.
-            ends = np.concatenate((starts, [len(t)]))
-            closed.append((self.index, self.first if self.count else t[0], t[starts[0] - 1] if starts[0] > 0 else self.last,
-                           self.count + int(starts[0])))
+            # The carried session ends just before the first break, then whole sessions follow.
+            end0 = t[starts[0] - 1] if starts[0] > 0 else self.last
+            first0 = self.first if self.count else t[0]
+            closed.append((self.user, self.index, first0, end0, self.count + int(starts[0])))
+            bounds = np.concatenate((starts, [len(t)]))
             for i in range(len(starts) - 1):
-                closed.append((self.index + 1 + i, t[starts[i]], t[ends[i + 1] - 1], int(ends[i + 1] - starts[i])))
+                a, b = bounds[i], bounds[i + 1]
+                closed.append((self.user, self.index + 1 + i, t[a], t[b - 1], int(b - a)))
             self.index += len(starts)
             self.first, self.count = t[starts[-1]], int(len(t) - starts[-1])
         else:
@@ -82,25 +81,16 @@ class Sessions(UserFold):
                 self.first = t[0]
             self.count += len(t)
         self.last = t[-1]
-        if not closed:
-            return None
-        return pd.DataFrame(
-            {
-                "user_id": self.user,
-                "session_index": [c[0] for c in closed],
-                "session_start": [c[1] for c in closed],
-                "session_end": [c[2] for c in closed],
-                "events": [c[3] for c in closed],
-            }
-        )
+        return [(u, k, _ts(a), _ts(b), n) for u, k, a, b, n in closed]
 
     def finish(self):
         if self.count == 0:
             return None
-        return pd.DataFrame(
-            [(self.user, self.index, pd.Timestamp(self.first), pd.Timestamp(self.last), self.count)],
-            columns=_SESSION_COLUMNS,
-        )
+        return [(self.user, self.index, _ts(self.first), _ts(self.last), self.count)]
+
+
+def _ts(v):
+    return pd.Timestamp(v)
 
 
 def per_user_custom_logic(spark: SparkSession, root: str) -> DataFrame:
