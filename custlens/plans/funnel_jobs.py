@@ -550,12 +550,13 @@ b AS (SELECT d.depth, CASE WHEN g.user_id IS NULL THEN 'none' ELSE g.group_id EN
 st AS (SELECT * FROM (VALUES (1), (2), (3)) s(step_index))
 SELECT group_id, step_index, count(*) FILTER (WHERE depth >= step_index) AS users FROM b CROSS JOIN st GROUP BY ALL"""
 
-TIME_TO_CONVERT_EXACT_SQL = _FULL_CHAINS_SQL + """
+TIME_TO_CONVERT_EXACT_SQL = _FULL_CHAINS_SQL + """,
+dur AS (SELECT epoch(p_t) - epoch(r_t) AS d FROM best)
 SELECT count(*) AS converted_users,
-  quantile_disc(epoch(p_t) - epoch(r_t), 0.5)::DOUBLE AS p50_seconds,
-  quantile_disc(epoch(p_t) - epoch(r_t), 0.9)::DOUBLE AS p90_seconds,
-  quantile_disc(epoch(p_t) - epoch(r_t), 0.99)::DOUBLE AS p99_seconds
-FROM best"""
+  CAST(list_sort(list(d))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS DOUBLE) AS p50_seconds,
+  CAST(list_sort(list(d))[CAST(ceil(0.9 * count(*)) AS BIGINT)] AS DOUBLE) AS p90_seconds,
+  CAST(list_sort(list(d))[CAST(ceil(0.99 * count(*)) AS BIGINT)] AS DOUBLE) AS p99_seconds
+FROM dur"""
 
 
 def funnel_step_latency(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
