@@ -62,8 +62,10 @@ def test_collection_summary_refresh(spark, sf001, order):
     assert got.collect() == want.collect()
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("order", ORDERS)
-def test_rfm_refresh_stream(spark, sf001, order):
+def test_rfm_refresh_stream(spark, data_dir, folder_name, order):
+    sf001 = f"{data_dir}/{folder_name}"
     folder, schema = _split(spark, sf001, "trades", "ingest_time")
     base = tempfile.mkdtemp()
     log = os.path.join(base, "t")
@@ -72,8 +74,10 @@ def test_rfm_refresh_stream(spark, sf001, order):
     assert_same_rows(rf.read_rfm_segments(spark, log, rfm_jobs.AS_OF), want.toPandas())
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("order", ORDERS)
-def test_cohort_funnel_refresh(spark, sf001, order):
+def test_cohort_funnel_refresh(spark, data_dir, folder_name, order):
+    sf001 = f"{data_dir}/{folder_name}"
     folder, schema = _split(spark, sf001, "user_events", "ingest_time")
     base = tempfile.mkdtemp()
     log = os.path.join(base, "firsts")
