@@ -132,16 +132,24 @@ def _event_struct() -> Column:
     )
 
 
-def _staged(step_events: DataFrame, steps: Sequence[str], bucket_micros: int | None):
+def _staged(step_events: DataFrame, steps: Sequence[str], window_micros: int | None, bucket_micros: int | None = None):
+    """Step events keyed for the chain windows: by user, or by (user, time bucket) when the window is finite.
+
+    Buckets are ``bucket_micros`` wide (default: the window).  Each event goes
+    to its own bucket and, as context only, to the ``ceil(window / bucket)``
+    buckets after it, so every chain ending in a bucket is complete there.
+    """
     ev = step_events.select("user_id", "event_id", "event_time", "name").where(F.col("name").isin(list(steps)))
-    if bucket_micros is None:
+    if window_micros is None:
         return ev.withColumn("_own", F.lit(True)), ["user_id"]
-    width = max(bucket_micros, 1)
+    width = max(bucket_micros or window_micros, 1)
+    if width > max(window_micros, 1):
+        raise ValueError("the bucket width cannot exceed the window")
+    copies = -(-max(window_micros, 1) // width) + 1
     bucket = F.floor(F.unix_micros("event_time") / F.lit(width)).cast("long")
-    # Each event in its own bucket and, as context only, in the next one.
     staged = (
         ev.withColumn("_b", bucket)
-        .withColumn("_copy", F.explode(F.array(F.lit(0), F.lit(1))))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
         .withColumn("_bucket", F.col("_b") + F.col("_copy"))
         .withColumn("_own", F.col("_copy") == 0)
         .drop("_b", "_copy")
@@ -168,17 +176,20 @@ def _add_chains(df: DataFrame, steps: Sequence[str], micros: int | None, parts,
     return out
 
 
-def ordered_chains(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
+def ordered_chains(
+    step_events: DataFrame, steps: Sequence[str], window: timedelta | None, bucket: timedelta | None = None
+) -> DataFrame:
     """Per event, the latest-starting chain of each length ending at it.
 
     Returns the columns ``user_id, event_id, event_time, name`` plus
     ``chain_1 .. chain_n`` (arrays of ``struct(event_time, event_id, name)``,
     NULL when no chain of that length ends at the event).  Each input event
-    appears exactly once in the result.
+    appears exactly once in the result.  ``bucket`` (at most the window) cuts
+    time lines finer, to spread a very active user over more tasks.
     """
     steps = _check_steps(steps)
     micros = _window_micros(window)
-    staged, parts = _staged(step_events, steps, micros)
+    staged, parts = _staged(step_events, steps, micros, _window_micros(bucket))
     own = _add_chains(staged, steps, micros, parts).where("_own").drop("_own")
     return own.drop("_bucket") if "_bucket" in own.columns else own
 
@@ -220,7 +231,9 @@ def _deepest_chain(n: int) -> Column:
     return F.coalesce(*[F.col(f"chain_{k}") for k in range(n, 0, -1)]) if n > 1 else F.col("chain_1")
 
 
-def funnel_users(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
+def funnel_users(
+    step_events: DataFrame, steps: Sequence[str], window: timedelta | None, bucket: timedelta | None = None
+) -> DataFrame:
     """Per user with a step-1 event: ``depth``, ``converted``, the full and the best partial chain.
 
     * ``full_chain``: for converted users, the chain with the smallest duration,
@@ -231,7 +244,7 @@ def funnel_users(step_events: DataFrame, steps: Sequence[str], window: timedelta
     """
     steps = _check_steps(steps)
     n = len(steps)
-    chains = ordered_chains(step_events, steps, window)
+    chains = ordered_chains(step_events, steps, window, bucket)
     full = F.col(f"chain_{n}")
     duration = F.unix_micros(full.getItem(n - 1).getField("event_time")) - F.unix_micros(
         full.getItem(0).getField("event_time")

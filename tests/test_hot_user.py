@@ -43,8 +43,11 @@ def scan(events, window):
     return out
 
 
-@pytest.mark.parametrize("window", [timedelta(hours=6), timedelta(days=1)])
-def test_hot_account_matches_sequential_scan(spark, window):
+@pytest.mark.parametrize(
+    "window,bucket",
+    [(timedelta(hours=6), None), (timedelta(days=1), None), (timedelta(days=1), timedelta(hours=5))],
+)
+def test_hot_account_matches_sequential_scan(spark, window, bucket):
     rng = random.Random(7)
     base = dt.datetime(2024, 1, 1)
     rows, eid = [], 1
@@ -55,7 +58,7 @@ def test_hot_account_matches_sequential_scan(spark, window):
             rows.append((eid, rng.choice(["A", "B", "C", "X"]), user, t))
             eid += 1
     df = spark.createDataFrame(rows, "event_id BIGINT, name STRING, user_id BIGINT, event_time TIMESTAMP")
-    got = {r.user_id: r for r in fn.funnel_users(df, STEPS, window).collect()}
+    got = {r.user_id: r for r in fn.funnel_users(df, STEPS, window, bucket).collect()}
     want = scan(rows, window)
     assert got.keys() == want.keys()
     for user, (depth, full, part) in want.items():
@@ -71,9 +74,21 @@ def test_hot_account_spreads_over_buckets(spark):
     base = dt.datetime(2024, 1, 1)
     rows = [(i, "A", 1, base + timedelta(minutes=17 * i)) for i in range(5000)]
     df = spark.createDataFrame(rows, "event_id BIGINT, name STRING, user_id BIGINT, event_time TIMESTAMP")
-    staged, parts = fn._staged(df, STEPS, int(timedelta(days=1).total_seconds() * 1_000_000))
+    day = int(timedelta(days=1).total_seconds() * 1_000_000)
+    staged, parts = fn._staged(df, STEPS, day)
     assert parts == ["user_id", "_bucket"]
     per_bucket = staged.groupBy("_bucket").count().agg(F.count("*").alias("n"), F.max("count").alias("m")).first()
     # About 60 days of activity: one user becomes ~60 partitions of at most two days each.
     assert per_bucket.n >= 55
     assert per_bucket.m <= 2 * 24 * 60 // 17 + 2
+
+
+def test_narrower_buckets_split_further(spark):
+    base = dt.datetime(2024, 1, 1)
+    rows = [(i, "A", 1, base + timedelta(minutes=17 * i)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "event_id BIGINT, name STRING, user_id BIGINT, event_time TIMESTAMP")
+    day = int(timedelta(days=1).total_seconds() * 1_000_000)
+    staged, _ = fn._staged(df, STEPS, day, day // 4)
+    stats = staged.groupBy("_bucket").count().agg(F.count("*").alias("n"), F.max("count").alias("m")).first()
+    assert stats.n >= 4 * 55
+    assert stats.m <= 5 * (6 * 60 // 17 + 1)
