@@ -19,12 +19,16 @@ is a sequence of window functions (``last(ignorenulls)`` over the rows before
 the current one) sharing one partitioning and one sort.
 
 A chain never spans more than the window, so with a finite window each user's
-time line is cut into buckets one window long and each event is also copied
-into the next bucket.  Every chain ending in bucket ``b`` lies inside buckets
-``b-1`` and ``b``, so a (user, bucket) partition sees all of it.  A very active
-user is thereby spread over many tasks instead of one.  Without a limit the
-depth is found by greedy earliest matching: one grouped aggregate and one join
-per step.
+time line is cut into buckets (one window long by default) and each event is
+also copied, as context, into the buckets a window ahead of it.  Every chain
+ending in a bucket then lies inside that bucket's partition, so a very active
+user is spread over many (user, bucket) tasks instead of one.  Without a limit
+the depth is found by greedy earliest matching: one grouped aggregate and one
+join per step.
+
+Two rows of one user with the same ``(event_time, event_id)`` are one event
+delivered twice; if such copies disagreed on the step name, they would be
+ordered by position rather than treated as simultaneous.
 """
 
 from __future__ import annotations
