@@ -143,3 +143,14 @@ def cube_counts(leaf: DataFrame, dims: Sequence[str], measure: str = "count") ->
     return leaf.cube(*dims).agg(
         F.grouping_id().cast("int").alias("grouping_id"), F.sum(measure).alias(measure)
     )
+
+
+def cohort_funnel(step_events: DataFrame) -> DataFrame:
+    """The cohort funnel report: first event per user and step, counted by step and cohort day.
+
+    Each user's kept events are restamped to the cohort time (the earliest of
+    them), so later steps count on the day the user entered.  Ordered by name
+    then day, subtotal rows first.  Order and time limits are not checked.
+    """
+    first = with_cohort_time(first_by_time(step_events))
+    return order_report(step_day_cube(first, F.col("cohort_time")), "name", "day")

@@ -344,3 +344,15 @@ def ordered_funnel(
     """Users reaching each step in order within the window, with drop-off and rates."""
     counts = depth_counts(funnel_depth(step_events, steps, window), steps, group_cols)
     return conversion_rates(counts, group_cols)
+
+
+def shortest_conversion(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
+    """For converted users, the events of their tightest full chain: one row per (user, step_index)."""
+    users = funnel_users(step_events, steps, window)
+    return chain_rows(users.where("converted"), "full_chain")
+
+
+def best_partial_chains(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
+    """For users who did not convert, the events of the chain that got closest: one row per (user, step_index)."""
+    users = funnel_users(step_events, steps, window)
+    return chain_rows(users.where(~F.col("converted")), "partial_chain")

@@ -61,8 +61,7 @@ def cohort_funnel_job(spark: SparkSession, root: str) -> DataFrame:
     event), so a user's later steps count on the day they entered.  Ordered by
     name then day, subtotal rows first.
     """
-    first = ev.with_cohort_time(ev.first_by_time(step_events_of(spark, root)))
-    return ev.order_report(ev.step_day_cube(first, F.col("cohort_time")), "name", "day")
+    return ev.cohort_funnel(step_events_of(spark, root))
 
 
 def event_day_funnel_cube(spark: SparkSession, root: str) -> DataFrame:
@@ -164,12 +163,12 @@ def ordered_funnel_depth(spark: SparkSession, root: str) -> DataFrame:
 
 def shortest_conversion_chain(spark: SparkSession, root: str) -> DataFrame:
     """For each converted user, the events of their tightest complete chain."""
-    return fn.chain_rows(funnel_users_of(spark, root).where("converted"), "full_chain")
+    return fn.shortest_conversion(step_events_of(spark, root), STEPS, ONE_DAY)
 
 
 def best_partial_chain(spark: SparkSession, root: str) -> DataFrame:
     """For users who did not convert, the events of the chain that got closest."""
-    return fn.chain_rows(funnel_users_of(spark, root).where(~F.col("converted")), "partial_chain")
+    return fn.best_partial_chains(step_events_of(spark, root), STEPS, ONE_DAY)
 
 
 def ordered_funnel_conversion_rates(spark: SparkSession, root: str) -> DataFrame:

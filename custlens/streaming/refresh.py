@@ -162,8 +162,7 @@ def cohort_funnel_handler(spark: SparkSession, log: str, steps: Sequence[str] =
 
 def read_cohort_funnel(spark: SparkSession, log: str) -> DataFrame:
     """The cohort funnel report from the earliest event per (user, step) over the log."""
-    first = ev.with_cohort_time(ev.first_by_time(read_log(spark, log).drop("batch_id")))
-    return ev.order_report(ev.step_day_cube(first, F.col("cohort_time")), "name", "day")
+    return ev.cohort_funnel(read_log(spark, log).drop("batch_id"))
 
 
 # --- landed event files -----------------------------------------------------------
