@@ -27,7 +27,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -71,9 +71,12 @@ def run(stream: DataFrame, handler: BatchHandler, checkpoint: str, trigger: str
 # --- change logs ----------------------------------------------------------------
 
 
-def write_change(df: DataFrame, log: str, batch_id: int) -> None:
+def write_change(df: DataFrame, log: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one batch's reduced changes; a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{log}/batch_id={batch_id}")
 
 
 def read_log(spark: SparkSession, log: str) -> DataFrame | None:
@@ -209,23 +212,41 @@ def read_step_day_counts(spark: SparkSession, log: str) -> DataFrame:
 # --- ordered funnel depth -------------------------------------------------------------
 
 
+# Users are spread over this many hash buckets in the step-event log, so a
+# batch re-reads only the buckets of the users it touched.
+USER_BUCKETS = 64
+
+
+def _user_bucket() -> Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+
 def ordered_depth_handler(
     spark: SparkSession, events_log: str, depth_log: str, steps: Sequence[str], window: timedelta | None
 ) -> BatchHandler:
     """Per batch: log the step events, then recompute depth for the users the batch touched.
 
-    Depth only grows as events arrive, so readers take each user's largest
-    logged depth.
+    The log is partitioned by user bucket; recomputing reads only the touched
+    buckets' history.  Depth only grows as events arrive, so readers take each
+    user's largest logged depth.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        step_rows = ev.filter_steps(ev.clean_events(batch), steps).select("user_id", "event_id", "event_time", "name")
-        write_change(step_rows, events_log, batch_id)
-        history = read_log(spark, events_log).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = history.join(
-            read_log(spark, events_log).where(F.col("batch_id") == batch_id).select("user_id").distinct(),
-            "user_id",
-            "left_semi",
+        step_rows = ev.filter_steps(ev.clean_events(batch), steps).select(
+            "user_id", "event_id", "event_time", "name"
+        ).withColumn("user_bucket", _user_bucket())
+        write_change(step_rows, events_log, batch_id, partition_by=["user_bucket"])
+        logged = read_log(spark, events_log)
+        if logged is None:
+            return
+        mine = logged.where(F.col("batch_id") == batch_id)
+        # At most USER_BUCKETS small integers come back to the driver.
+        buckets = [r.user_bucket for r in mine.select("user_bucket").distinct().collect()]
+        if not buckets:
+            return
+        history = logged.where((F.col("batch_id") <= batch_id) & F.col("user_bucket").isin(buckets))
+        touched = history.join(mine.select("user_id").distinct(), "user_id", "left_semi").drop(
+            "batch_id", "user_bucket"
         )
         write_change(fn.funnel_depth(touched, steps, window).select("user_id", "depth"), depth_log, batch_id)
 
@@ -233,7 +254,11 @@ def ordered_depth_handler(
 
 
 def read_depth(spark: SparkSession, depth_log: str, steps: Sequence[str] = ev.DEFAULT_STEPS) -> DataFrame:
-    depth = read_log(spark, depth_log).groupBy("user_id").agg(F.max("depth").cast("int").alias("depth"))
+    """Current depth per user: the largest depth logged for them."""
+    changes = read_log(spark, depth_log)
+    if changes is None:
+        return spark.createDataFrame([], "user_id BIGINT, depth INT, converted BOOLEAN")
+    depth = changes.groupBy("user_id").agg(F.max("depth").cast("int").alias("depth"))
     return depth.withColumn("converted", F.col("depth") == F.lit(len(steps)))
 
 

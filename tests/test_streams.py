@@ -135,3 +135,16 @@ def test_compact_keeps_the_reduced_state(spark, sf001):
     rf.compact(spark, log, ev.first_by_time, compacted)
     assert len(os.listdir(compacted)) <= 2
     assert_same_rows(rf.read_cohort_funnel(spark, compacted), rf.read_cohort_funnel(spark, log).toPandas())
+
+
+def test_batches_without_step_events(spark, tmp_path):
+    # Made-up events: the first batch has no funnel step at all.
+    rows1 = [(1, "login", 7, "2024-1-1 10:00:00", None)]
+    rows2 = [(2, "register", 7, "2024-1-1 10:05:00", None), (3, "view", 7, "2024-1-1 10:06:00", None)]
+    schema = "event_id BIGINT, name STRING, user_id BIGINT, event_time STRING, props STRING"
+    ev_log, depth_log = str(tmp_path / "e"), str(tmp_path / "d")
+    handler = rf.ordered_depth_handler(spark, ev_log, depth_log, funnel_jobs.STEPS, funnel_jobs.ONE_DAY)
+    handler(spark.createDataFrame(rows1, schema).withColumn("ingest_time", F.current_timestamp()), 0)
+    assert rf.read_depth(spark, depth_log).count() == 0
+    handler(spark.createDataFrame(rows2, schema).withColumn("ingest_time", F.current_timestamp()), 1)
+    assert [(r.user_id, r.depth, r.converted) for r in rf.read_depth(spark, depth_log).collect()] == [(7, 2, False)]
