@@ -7,7 +7,7 @@ reports is fixed (2024-04-01) so results are reproducible.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.ratios import ratio
@@ -19,8 +19,20 @@ from custlens.sources.tables import read_table
 
 AS_OF = "2024-04-01"
 LOOKBACK_DAYS = 30
+
+
+def month_starts(first: str, last: str) -> tuple[str, ...]:
+    """First days of the months from ``first`` to ``last`` (both month starts, inclusive)."""
+    y, m = int(first[:4]), int(first[5:7])
+    out = []
+    while f"{y}-{m:02d}-01" <= last:
+        out.append(f"{y}-{m:02d}-01")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return tuple(out)
+
+
 # Month starts replayed by the monthly snapshot report.
-MONTHLY_SNAPSHOTS = tuple(f"{y}-{m:02d}-01" for y, m in [(2023, k) for k in range(2, 13)] + [(2024, k) for k in range(1, 5)])
+MONTHLY_SNAPSHOTS = month_starts("2023-02-01", "2024-04-01")
 # Snapshot dates of the value-group transition report.
 TRANSITION_DATES = ("2024-01-01", "2024-04-01")
 
@@ -92,16 +104,10 @@ def rfm_segment_counts_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("users"), rfm.money_sum("monetary").alias("monetary")
     )
     # At most nine groups: the total is a window over a handful of rows.
-    total = F.sum("users").over(_whole())
+    total = F.sum("users").over(Window.partitionBy())
     return counts.select("group_id", "users", "monetary", ratio(F.col("users"), total).alias("user_share"))
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy()
-
-
 def rfm_segment_transitions_report(spark: SparkSession, root: str) -> DataFrame:
     """How users moved between value groups from 2024-01-01 to 2024-04-01.
 
@@ -181,7 +187,7 @@ def segment_revenue_share_report(spark: SparkSession, root: str) -> DataFrame:
     per_group = labelled.groupBy("group_id").agg(
         F.coalesce(F.sum("march"), F.lit(0)).cast("double").alias("revenue")
     )
-    return per_group.select("group_id", "revenue", ratio(F.col("revenue"), F.sum("revenue").over(_whole())).alias("share"))
+    return per_group.select("group_id", "revenue", ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())).alias("share"))
 
 
 def trade_users_without_profile_report(spark: SparkSession, root: str) -> DataFrame:
