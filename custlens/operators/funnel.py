@@ -266,7 +266,14 @@ def funnel_users(
     )
     return per_user.where(F.col("depth") > 0).withColumn(
         "converted", F.col("depth") == F.lit(n)
-    ).select("user_id", F.col("depth").cast("int").alias("depth"), "converted", "full_chain", "partial_chain", "entry_time")
+    ).select(
+        "user_id",
+        F.col("depth").cast("int").alias("depth"),
+        "converted",
+        "full_chain",
+        "partial_chain",
+        "entry_time",
+    )
 
 
 def funnel_depth_unlimited(step_events: DataFrame, steps: Sequence[str]) -> DataFrame:

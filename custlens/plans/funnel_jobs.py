@@ -568,7 +568,9 @@ def funnel_step_latency(spark: SparkSession, root: str, accuracy: int = 10000) -
     """
     users = funnel_users_of(spark, root)
     chain = F.when(F.col("converted"), F.col("full_chain")).otherwise(F.col("partial_chain"))
-    gaps = users.select(F.posexplode(F.arrays_zip(F.slice(chain, 1, F.size(chain) - 1), F.slice(chain, 2, F.size(chain)))).alias("pos", "pair"))
+    # Consecutive pairs of the chain's events: (1st, 2nd), (2nd, 3rd), ...
+    pairs = F.arrays_zip(F.slice(chain, 1, F.size(chain) - 1), F.slice(chain, 2, F.size(chain)))
+    gaps = users.select(F.posexplode(pairs).alias("pos", "pair"))
     seconds = F.unix_seconds(F.col("pair").getField("1").getField("event_time")) - F.unix_seconds(
         F.col("pair").getField("0").getField("event_time")
     )

@@ -25,7 +25,8 @@ def ingest_event_lines(lines: DataFrame, table: str, quarantine_path: str) -> Da
         landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
         typed = landing.typed_events(checked)
         dated = typed.withColumn("event_day", F.to_date("event_time"))
-        dated.repartitionByRange("event_day", "event_id").write.mode("overwrite").partitionBy("event_day").parquet(table)
+        ranged = dated.repartitionByRange("event_day", "event_id")
+        ranged.write.mode("overwrite").partitionBy("event_day").parquet(table)
     finally:
         checked.unpersist()
     return typed
@@ -119,7 +120,10 @@ SELECT trade_id, user_id, pay_time, amount, file_name, line_no FROM (
 def _quarantine_report_sql() -> str:
     parts = []
     for kind in ("events", "trades"):
-        parts.append(f"SELECT '{kind}' AS kind, reason, count(*) AS lines FROM ({_checked_sql(kind)} SELECT * FROM c) WHERE reason IS NOT NULL GROUP BY reason")
+        parts.append(
+            f"SELECT '{kind}' AS kind, reason, count(*) AS lines "
+            f"FROM ({_checked_sql(kind)} SELECT * FROM c) WHERE reason IS NOT NULL GROUP BY reason"
+        )
     return "\nUNION ALL\n".join(parts)
 
 

@@ -187,7 +187,9 @@ def segment_revenue_share_report(spark: SparkSession, root: str) -> DataFrame:
     per_group = labelled.groupBy("group_id").agg(
         F.coalesce(F.sum("march"), F.lit(0)).cast("double").alias("revenue")
     )
-    return per_group.select("group_id", "revenue", ratio(F.col("revenue"), F.sum("revenue").over(Window.partitionBy())).alias("share"))
+    # At most nine groups: the total is a window over a handful of rows.
+    total = F.sum("revenue").over(Window.partitionBy())
+    return per_group.select("group_id", "revenue", ratio(F.col("revenue"), total).alias("share"))
 
 
 def trade_users_without_profile_report(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,9 @@ def _input(spark: SparkSession, root: str, name: str, max_files: int | None = No
     return rf.stream_table(spark, root, f"{name}.parquet", schema, max_files)
 
 
-def collection_summary_refresh(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
+def collection_summary_refresh(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
     """The document job kept fresh: collection count and first matching document."""
     base = base or job_dir(spark, "collection_summary_refresh")
     log, ck = rf.state_dirs(base, "changes", "checkpoint")
@@ -36,7 +38,9 @@ def collection_summary_refresh(spark: SparkSession, root: str, base: str | None
     return rf.read_collection_summary(spark, log)
 
 
-def rfm_refresh_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
+def rfm_refresh_stream(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
     """RFM value groups kept current as trades (including corrections and late records) arrive."""
     base = base or job_dir(spark, "rfm_refresh")
     log, ck = rf.state_dirs(base, "trade_versions", "checkpoint")
@@ -44,7 +48,9 @@ def rfm_refresh_stream(spark: SparkSession, root: str, base: str | None = None,
     return rf.read_rfm_segments(spark, log, AS_OF)
 
 
-def cohort_funnel_refresh_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
+def cohort_funnel_refresh_stream(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
     """The cohort funnel report kept current as events arrive, late ones included."""
     base = base or job_dir(spark, "cohort_funnel_refresh")
     firsts, ck = rf.state_dirs(base, "first_events", "checkpoint")
@@ -52,7 +58,9 @@ def cohort_funnel_refresh_stream(spark: SparkSession, root: str, base: str | Non
     return rf.read_cohort_funnel(spark, firsts)
 
 
-def event_file_ingest_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
+def event_file_ingest_stream(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
     """Landed event lines ingested continuously, with quarantine; returns the typed event table."""
     base = base or job_dir(spark, "event_ingest_stream")
     log, quarantine, ck = rf.state_dirs(base, "events", "quarantine", "checkpoint")
@@ -60,7 +68,9 @@ def event_file_ingest_stream(spark: SparkSession, root: str, base: str | None =
     return rf.read_ingested_events(spark, log)
 
 
-def step_day_counts_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
+def step_day_counts_stream(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
     """Live event and user counts per event name and day, corrected for redeliveries and late arrivals."""
     base = base or job_dir(spark, "step_day_counts")
     table, ck = rf.state_dirs(base, "first_arrivals", "checkpoint")
@@ -68,7 +78,9 @@ def step_day_counts_stream(spark: SparkSession, root: str, base: str | None = No
     return rf.read_step_day_counts(spark, table)
 
 
-def ordered_funnel_refresh_stream(spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now") -> DataFrame:
+def ordered_funnel_refresh_stream(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
     """Per-user ordered funnel depth kept current, including out-of-order events."""
     base = base or job_dir(spark, "ordered_funnel_refresh")
     events, depth, ck = rf.state_dirs(base, "step_events", "depth", "checkpoint")

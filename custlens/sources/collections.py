@@ -135,7 +135,8 @@ def generate_documents(spark: SparkSession, n: int, name: str = "test") -> DataF
 
 def infer_schema(docs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Schema of the readable documents, merged over all of them (a distributed aggregate)."""
-    as_variant = F.from_json(F.col("body"), "variant", {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "false"})
+    options = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "false"}
+    as_variant = F.from_json(F.col("body"), "variant", options)
     objects = docs.select(*group_cols, as_variant.alias("_v")).where(
         F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
     )

@@ -97,7 +97,9 @@ def compact(spark: SparkSession, log: str, reduce: Callable[[DataFrame], DataFra
 # --- the document job: count and first match ------------------------------------
 
 
-def collection_summary_handler(spark: SparkSession, log: str, collection: str = "spark", threshold: float = 5) -> BatchHandler:
+def collection_summary_handler(
+    spark: SparkSession, log: str, collection: str = "spark", threshold: float = 5
+) -> BatchHandler:
     """Per batch: the batch's document count, match count and first match."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
