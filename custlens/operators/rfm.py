@@ -29,7 +29,8 @@ FREQUENT_TRADES = 2
 HIGH_SPEND = 1000
 
 # The eight value groups, keyed by (recent, frequent, high spend).  The letters
-# E, F and G are not in truth-table order; they are the job's published labels.
+# E, F and G are not in truth-table order; they are the labels the value-group
+# table has always carried, so reports stay comparable.
 VALUE_GROUPS = {
     (True, True, True): "TypeA",
     (False, True, True): "TypeB",
@@ -41,7 +42,7 @@ VALUE_GROUPS = {
     (False, False, False): "TypeH",
 }
 
-# The documented score classes, keyed by (R high, F high, M high) against the means.
+# The eight score classes, keyed by (R high, F high, M high) against the means.
 SCORE_SEGMENTS = {
     (True, True, True): "high_value",
     (False, True, True): "key_retain",

@@ -24,7 +24,7 @@ from custlens.sources.tables import read_table
 
 STEPS = ev.DEFAULT_STEPS
 ONE_DAY = timedelta(days=1)
-# The documented purchase funnel, from viewing an item to completed payment.
+# The six-step purchase funnel, from viewing an item to completed payment.
 CHECKOUT_STEPS = ("view", "add_cart", "checkout", "choose_payment", "click_pay", "pay")
 # Window lengths compared side by side, in hours; None means no limit.
 SWEEP_WINDOW_HOURS = (1, 6, 24, 168, None)

@@ -81,7 +81,7 @@ def rfm_score_thresholds_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rfm_score_segments_report(spark: SparkSession, root: str) -> DataFrame:
-    """The documented eight customer classes from scores against the score means."""
+    """The eight customer classes from each score against the score means."""
     scores = rfm.rfm_scores(rfm.rfm_metrics(trades_of(spark, root), AS_OF))
     return rfm.rfm_score_segments(scores).select("user_id", "r_score", "f_score", "m_score", "segment")
 

@@ -1,4 +1,4 @@
-"""The documented examples: the 16-event funnel, the 12-trade RFM table and the chain rules."""
+"""Worked examples: the 16-event funnel, the 12-trade RFM table and the chain rules."""
 
 import datetime as dt
 from datetime import timedelta
@@ -12,7 +12,7 @@ from custlens.operators import rfm
 
 STEPS = ("register", "view", "pay")
 
-# (id, name, user, time text): the published sample events.
+# (id, name, user, time text): the sample events of the worked example.
 SAMPLE_EVENTS = [
     (1, "register", 1, "2020-1-1"), (2, "register", 2, "2020-1-1"), (3, "register", 3, "2020-1-2"),
     (4, "register", 4, "2020-1-2"), (5, "register", 5, "2020-1-2"), (6, "register", 6, "2020-1-3"),
@@ -40,7 +40,7 @@ def test_first_by_time_keeps_fourteen(sample):
     assert sorted(r.event_id for r in ev.first_by_time(sample).collect()) == list(range(1, 15))
 
 
-def test_event_day_cube_has_eighteen_published_rows(sample):
+def test_event_day_cube_has_eighteen_rows(sample):
     got = _cube(ev.step_day_cube(ev.first_by_time(sample), F.col("event_time")))
     assert len(got) == 18
     assert got[(None, None)] == 14
@@ -74,7 +74,7 @@ def test_ordered_funnel_rates(sample, window, users, rates):
     assert [r.step_rate for r in rows[1:]] == pytest.approx(rates[1:])
 
 
-def test_unordered_funnel_matches_published_rates(sample):
+def test_unordered_funnel_rates(sample):
     rows = fn.unordered_funnel(sample, STEPS).orderBy("step_index").collect()
     assert [r.users for r in rows] == [7, 4, 3]
     assert rows[0].step_rate is None and rows[0].dropped is None
@@ -112,7 +112,7 @@ def test_chain_rules(spark, seq, hours, chosen):
     assert [e.event_id for e in chain] == chosen
 
 
-def test_rfm_published_table(spark):
+def test_rfm_worked_table(spark):
     trades = [
         (1, 1, "2020-1-1", 100), (2, 2, "2020-1-1", 100), (3, 3, "2020-1-1", 100), (5, 5, "2020-1-1", 1000),
         (6, 6, "2020-1-1", 1000), (7, 7, "2020-1-1", 1000), (9, 1, "2020-1-10", 100), (12, 6, "2020-1-10", 1000),
