@@ -180,6 +180,34 @@ def _add_chains(df: DataFrame, steps: Sequence[str], micros: int | None, parts,
     return out
 
 
+def _add_starts(df: DataFrame, steps: Sequence[str], micros: int | None, parts, suffix: str = "") -> DataFrame:
+    """Depth-only form of :func:`_add_chains`: per event and length k, the latest chain start (epoch micros).
+
+    Starts of the chains ending at successive events never decrease, so the
+    latest start among the rows before an event is a running ``max``; no
+    chain contents are carried.
+    """
+    before = (
+        Window.partitionBy(*parts)
+        .orderBy("event_time", "event_id")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    t_us = F.unix_micros("event_time")
+    out = df.withColumn(f"start{suffix}_1", F.when(F.col("name") == steps[0], t_us))
+    for k in range(2, len(steps) + 1):
+        out = out.withColumn("_prev", F.max(f"start{suffix}_{k - 1}").over(before))
+        ok = (F.col("name") == steps[k - 1]) & F.col("_prev").isNotNull()
+        if micros is not None:
+            ok = ok & (t_us - F.col("_prev") <= F.lit(micros))
+        out = out.withColumn(f"start{suffix}_{k}", F.when(ok, F.col("_prev"))).drop("_prev")
+    return out
+
+
+def _depth_of(prefix: str, n: int) -> Column:
+    levels = [F.when(F.col(f"{prefix}_{k}").isNotNull(), F.lit(k)).otherwise(F.lit(0)) for k in range(1, n + 1)]
+    return F.greatest(*levels) if n > 1 else levels[0]
+
+
 def ordered_chains(
     step_events: DataFrame, steps: Sequence[str], window: timedelta | None, bucket: timedelta | None = None
 ) -> DataFrame:
@@ -213,15 +241,10 @@ def funnel_depths_for_windows(
         raise ValueError("windows must be finite; use funnel_depth_unlimited for no limit")
     staged, parts = _staged(step_events, steps, max(micros))
     for i, m in enumerate(micros):
-        staged = _add_chains(staged, steps, m, parts, suffix=f"{i}")
+        staged = _add_starts(staged, steps, m, parts, suffix=f"{i}")
     own = staged.where("_own")
     n = len(steps)
-    aggs = []
-    for i in range(len(micros)):
-        depth = F.greatest(
-            *[F.when(F.col(f"chain{i}_{k}").isNotNull(), F.lit(k)).otherwise(F.lit(0)) for k in range(1, n + 1)]
-        ) if n > 1 else F.when(F.col(f"chain{i}_1").isNotNull(), F.lit(1)).otherwise(F.lit(0))
-        aggs.append(F.max(depth).cast("int").alias(f"depth_{i}"))
+    aggs = [F.max(_depth_of(f"start{i}", n)).cast("int").alias(f"depth_{i}") for i in range(len(micros))]
     return own.groupBy("user_id").agg(*aggs).where(F.col("depth_0") > 0)
 
 
@@ -282,12 +305,15 @@ def funnel_depth_unlimited(step_events: DataFrame, steps: Sequence[str]) -> Data
     Taking the earliest possible event at each step is optimal for an
     unlimited window.  Each step is a grouped ``min`` (combined map-side) and
     a join back on the user, so no user's events are gathered in one place.
+    Columns: ``user_id, depth, converted, entry_time``.
     """
     steps = _check_steps(steps)
     ev = step_events.select("user_id", "event_id", "event_time", "name").where(F.col("name").isin(steps))
     key = F.struct("event_time", "event_id")
     reached = ev.where(F.col("name") == steps[0]).groupBy("user_id").agg(F.min(key).alias("_at"))
-    result = reached.select("user_id", F.lit(1).alias("depth"), "_at")
+    result = reached.select(
+        "user_id", F.lit(1).alias("depth"), "_at", F.col("_at.event_time").alias("entry_time")
+    )
     for k in range(2, len(steps) + 1):
         nxt = (
             ev.where(F.col("name") == steps[k - 1])
@@ -296,23 +322,41 @@ def funnel_depth_unlimited(step_events: DataFrame, steps: Sequence[str]) -> Data
             .groupBy("user_id")
             .agg(F.min(key).alias("_next"))
         )
-        result = (
-            result.join(nxt, "user_id", "left")
-            .select(
-                "user_id",
-                F.when(F.col("_next").isNotNull(), F.lit(k)).otherwise(F.col("depth")).alias("depth"),
-                F.coalesce("_next", "_at").alias("_at"),
-            )
+        result = result.join(nxt, "user_id", "left").select(
+            "user_id",
+            F.when(F.col("_next").isNotNull(), F.lit(k)).otherwise(F.col("depth")).alias("depth"),
+            F.coalesce("_next", "_at").alias("_at"),
+            "entry_time",
         )
     n = len(steps)
-    return result.select("user_id", F.col("depth").cast("int").alias("depth"), (F.col("depth") == n).alias("converted"))
+    return result.select(
+        "user_id", F.col("depth").cast("int").alias("depth"), (F.col("depth") == n).alias("converted"), "entry_time"
+    )
 
 
-def funnel_depth(step_events: DataFrame, steps: Sequence[str], window: timedelta | None) -> DataFrame:
-    """Per user with a step-1 event: ``depth`` reached in order within the window and ``converted``."""
+def funnel_depth(
+    step_events: DataFrame, steps: Sequence[str], window: timedelta | None, bucket: timedelta | None = None
+) -> DataFrame:
+    """Per user with a step-1 event: ``depth`` reached in order within the window, ``converted``, ``entry_time``.
+
+    ``entry_time`` is the user's earliest step-1 event.  With a finite window
+    only chain starts are carried (no chain contents); see
+    :func:`funnel_users` when the chosen chains are needed.
+    """
     if window is None:
         return funnel_depth_unlimited(step_events, steps)
-    return funnel_users(step_events, steps, window).select("user_id", "depth", "converted")
+    steps = _check_steps(steps)
+    micros = _window_micros(window)
+    staged, parts = _staged(step_events, steps, micros, _window_micros(bucket))
+    own = _add_starts(staged, steps, micros, parts).where("_own")
+    n = len(steps)
+    per_user = own.groupBy("user_id").agg(
+        F.max(_depth_of("start", n)).cast("int").alias("depth"),
+        F.min(F.when(F.col("name") == steps[0], F.col("event_time"))).alias("entry_time"),
+    )
+    return per_user.where(F.col("depth") > 0).select(
+        "user_id", "depth", (F.col("depth") == F.lit(n)).alias("converted"), "entry_time"
+    )
 
 
 def chain_rows(per_user: DataFrame, chain_col: str) -> DataFrame:

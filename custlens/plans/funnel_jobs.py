@@ -156,9 +156,14 @@ def funnel_users_of(spark: SparkSession, root: str, steps=STEPS, window=ONE_DAY)
     return fn.funnel_users(step_events_of(spark, root, steps), steps, window)
 
 
+def depth_of(spark: SparkSession, root: str, steps=STEPS, window=ONE_DAY) -> DataFrame:
+    """Per user with a register event: depth within the window, converted, entry time."""
+    return fn.funnel_depth(step_events_of(spark, root, steps), steps, window)
+
+
 def ordered_funnel_depth(spark: SparkSession, root: str) -> DataFrame:
     """Per user: steps reached in order within one day, and whether they converted."""
-    return funnel_users_of(spark, root).select("user_id", "depth", "converted")
+    return depth_of(spark, root).select("user_id", "depth", "converted")
 
 
 def shortest_conversion_chain(spark: SparkSession, root: str) -> DataFrame:
@@ -215,14 +220,14 @@ def ordered_funnel_window_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_funnel_by_cohort_day(spark: SparkSession, root: str) -> DataFrame:
     """Ordered funnel counts per registration-day cohort (day of the first register event)."""
-    users = funnel_users_of(spark, root).withColumn("cohort_day", F.to_date("entry_time"))
+    users = depth_of(spark, root).withColumn("cohort_day", F.to_date("entry_time"))
     counts = fn.depth_counts(users, STEPS, ["cohort_day"])
     return fn.conversion_rates(counts, ["cohort_day"]).select("cohort_day", "step_index", "users", "overall_rate")
 
 
 def funnel_drop_off_users(spark: SparkSession, root: str) -> DataFrame:
     """Users who entered the ordered funnel but stopped before paying, with the step they missed."""
-    users = funnel_users_of(spark, root).where(~F.col("converted"))
+    users = depth_of(spark, root).where(~F.col("converted"))
     return users.select(
         "user_id", "depth", F.element_at(F.array(*[F.lit(s) for s in STEPS]), F.col("depth") + 1).alias("next_step")
     )
@@ -264,7 +269,7 @@ def time_to_convert_quantiles(spark: SparkSession, root: str, accuracy: int = 10
 
 def ordered_funnel_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     """Ordered funnel counts per age band of the users' current profiles."""
-    depths = funnel_users_of(spark, root).select("user_id", "depth")
+    depths = depth_of(spark, root).select("user_id", "depth")
     profiles = current_profiles(read_table(spark, root, "user_profiles")).select("user_id", "age")
     banded = depths.join(profiles, "user_id", "left").withColumn("age_band", age_band("age"))
     return fn.depth_counts(banded, STEPS, ["age_band"]).select("age_band", "step_index", "users")
@@ -272,7 +277,7 @@ def ordered_funnel_by_age_band(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Ordered funnel counts per RFM value group ('none' for users without trades)."""
-    depths = funnel_users_of(spark, root).select("user_id", "depth")
+    depths = depth_of(spark, root).select("user_id", "depth")
     trades = rfm.current_trades(read_table(spark, root, "trades")).where(F.col("user_id").isNotNull())
     groups = rfm.rfm_segments(rfm.rfm_metrics(trades, AS_OF)).select("user_id", "group_id", F.lit(True).alias("_has"))
     joined = depths.join(groups, "user_id", "left").select(
