@@ -359,6 +359,30 @@ def funnel_depth(
     )
 
 
+def funnel_conversions(
+    step_events: DataFrame, steps: Sequence[str], window: timedelta | None, bucket: timedelta | None = None
+) -> DataFrame:
+    """Per converted user: ``converted_at`` and ``conversion_micros`` of their tightest full chain.
+
+    The tightest chain has the smallest duration (ties: the earliest last
+    event), as in :func:`funnel_users`, but only chain starts are carried.
+    """
+    steps = _check_steps(steps)
+    micros = _window_micros(window)
+    staged, parts = _staged(step_events, steps, micros, _window_micros(bucket))
+    n = len(steps)
+    own = _add_starts(staged, steps, micros, parts).where(F.col("_own") & F.col(f"start_{n}").isNotNull())
+    duration = F.unix_micros("event_time") - F.col(f"start_{n}")
+    best = own.groupBy("user_id").agg(
+        F.min(F.struct(duration.alias("micros"), F.col("event_time"), F.col("event_id"))).alias("_best")
+    )
+    return best.select(
+        "user_id",
+        F.col("_best.event_time").alias("converted_at"),
+        F.col("_best.micros").alias("conversion_micros"),
+    )
+
+
 def chain_rows(per_user: DataFrame, chain_col: str) -> DataFrame:
     """One row per (user, step_index) of a chosen chain: name, event_id, event_time."""
     return per_user.where(F.col(chain_col).isNotNull()).select(

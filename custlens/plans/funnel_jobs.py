@@ -235,28 +235,17 @@ def funnel_drop_off_users(spark: SparkSession, root: str) -> DataFrame:
 
 def converted_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Converted users with their current profile, conversion time and how fast they converted."""
-    n = len(STEPS)
-    chains = funnel_users_of(spark, root).where("converted").select(
-        "user_id",
-        F.col("full_chain").getItem(n - 1).getField("event_time").alias("converted_at"),
-        (
-            F.unix_seconds(F.col("full_chain").getItem(n - 1).getField("event_time"))
-            - F.unix_seconds(F.col("full_chain").getItem(0).getField("event_time"))
-        ).alias("conversion_seconds"),
+    conversions = fn.funnel_conversions(step_events_of(spark, root), STEPS, ONE_DAY).select(
+        "user_id", "converted_at", (F.col("conversion_micros") / 1_000_000).cast("long").alias("conversion_seconds")
     )
     profiles = current_profiles(read_table(spark, root, "user_profiles")).select("user_id", "name", "age", "gender")
-    return chains.join(profiles, "user_id", "left")
+    return conversions.join(profiles, "user_id", "left")
 
 
 def time_to_convert_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of register-to-pay seconds among converted users."""
-    n = len(STEPS)
-    full = F.col("full_chain")
-    durations = funnel_users_of(spark, root).where("converted").select(
-        (
-            F.unix_seconds(full.getItem(n - 1).getField("event_time"))
-            - F.unix_seconds(full.getItem(0).getField("event_time"))
-        ).alias("seconds")
+    durations = fn.funnel_conversions(step_events_of(spark, root), STEPS, ONE_DAY).select(
+        (F.col("conversion_micros") / 1_000_000).cast("long").alias("seconds")
     )
     q = F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy)
     return durations.agg(F.count(F.lit(1)).alias("converted_users"), q.alias("_q")).select(

@@ -72,6 +72,7 @@ def test_matches_brute_force(spark, users, window_index, four_steps):
     df = spark.createDataFrame(rows, "event_id BIGINT, name STRING, user_id BIGINT, event_time TIMESTAMP")
     got = {r.user_id: r for r in fn.funnel_users(df, steps, window).collect()}
     depth_only = {r.user_id: r.depth for r in fn.funnel_depth(df, steps, window).collect()}
+    conversions = {r.user_id: r for r in fn.funnel_conversions(df, steps, window).collect()}
     for uid, evs in per_user.items():
         want = brute_force(evs, steps, window)
         if want is None:
@@ -82,5 +83,9 @@ def test_matches_brute_force(spark, users, window_index, four_steps):
         assert r.depth == depth and depth_only[uid] == depth
         if full is not None:
             assert [e.event_id for e in r.full_chain] == full
+            c = conversions[uid]
+            assert c.converted_at == r.full_chain[-1].event_time
+            assert c.conversion_micros == (r.full_chain[-1].event_time - r.full_chain[0].event_time) // timedelta(microseconds=1)
         else:
+            assert uid not in conversions
             assert [e.event_id for e in r.partial_chain] == partial
