@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from custlens.operators import events as ev
 from custlens.operators import rfm
 from custlens.operators.reports import UserFold, apply_per_user, query_views
+from custlens.operators.sessions import SESSION_GAP, user_sessions
 from custlens.functions.times import duckdb_time_sql
 from custlens.plans.rfm_jobs import AS_OF, RFM_VALUE_GROUPS_SQL
 from custlens.session import ensure_utc
@@ -38,7 +39,6 @@ def sql_over_views(spark: SparkSession, root: str, sql: str = GROUP_ACTIVITY_SQL
     return query_views(spark, sql, trades=trades, events=events, rfm_groups=groups)
 
 
-SESSION_GAP = timedelta(minutes=30)
 SESSION_SCHEMA = "user_id BIGINT, session_index INT, session_start TIMESTAMP, session_end TIMESTAMP, events BIGINT"
 
 
@@ -100,6 +100,17 @@ def per_user_custom_logic(spark: SparkSession, root: str) -> DataFrame:
     return apply_per_user(events, Sessions, SESSION_SCHEMA)
 
 
+def user_sessions_report(spark: SparkSession, root: str) -> DataFrame:
+    """App sessions split at 30 idle minutes, computed slice-parallel so a very active user spreads over tasks.
+
+    Same rows as ``per_user_custom_logic``; built from window functions and
+    grouped aggregates only, so no user's history goes to one task.
+    """
+    ensure_utc(spark)
+    events = ev.clean_events(read_table(spark, root, "user_events")).select("user_id", "event_time")
+    return user_sessions(events, SESSION_GAP)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 

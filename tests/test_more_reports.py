@@ -13,6 +13,7 @@ from tests.conftest import assert_same_rows, duck_query
 EXACT = [
     (m.sql_over_views, m.SQL_OVER_VIEWS_SQL),
     (m.per_user_custom_logic, m.PER_USER_SESSIONS_SQL),
+    (m.user_sessions_report, m.PER_USER_SESSIONS_SQL),
     (f.checkout_funnel_six_steps, f.CHECKOUT_FUNNEL_SIX_STEPS_SQL),
     (f.segment_funnel_conversion, f.SEGMENT_FUNNEL_CONVERSION_SQL),
     (d.collection_json_export, d.COLLECTION_JSON_EXPORT_SQL),
