@@ -16,7 +16,7 @@ from custlens.functions.json import json_field_text, json_fields
 from custlens.functions.times import duckdb_time_sql
 from custlens.operators import events as ev
 from custlens.operators import funnel as fn
-from custlens.operators import rfm
+from custlens.operators import retention, rfm
 from custlens.operators.profiles import age_band, current_profiles
 from custlens.plans.rfm_jobs import AS_OF
 from custlens.session import ensure_utc
@@ -581,3 +581,26 @@ def funnel_step_latency(spark: SparkSession, root: str, accuracy: int = 10000) -
         q.getItem(0).cast("double").alias("p50_seconds"),
         q.getItem(1).cast("double").alias("p90_seconds"),
     )
+
+
+def user_retention_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly return rate of each registration cohort, the companion of the cohort funnel report.
+
+    Cohort: the UTC week (from Monday) of a user's earliest ``register`` event.
+    Any cleaned event counts as activity.  One row per cohort week and week
+    offset with at least one active user.
+    """
+    return retention.weekly_retention(events_of(spark, root))
+
+
+USER_RETENTION_WEEKS_SQL = _CLEAN_SQL + """,
+reg AS (
+  SELECT user_id, CAST(date_trunc('week', min(t)) AS DATE) AS cohort_week FROM clean WHERE name = 'register' GROUP BY user_id
+), act AS (SELECT DISTINCT user_id, CAST(date_trunc('week', t) AS DATE) AS active_week FROM clean),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM reg GROUP BY cohort_week),
+offs AS (
+  SELECT r.cohort_week, CAST((a.active_week - r.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_users
+  FROM act a JOIN reg r USING (user_id) WHERE a.active_week >= r.cohort_week GROUP BY ALL
+)
+SELECT o.cohort_week, o.week_offset, s.cohort_users, o.active_users, o.active_users / s.cohort_users AS retention
+FROM offs o JOIN sizes s USING (cohort_week)"""
