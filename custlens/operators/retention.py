@@ -4,10 +4,11 @@ A user's cohort is the week (Monday 00:00 UTC) of their earliest ``register``
 event; they count as retained in week ``n`` when they have any event in the
 ``n``-th week after that one (week 0 is the cohort week itself).
 
-Events are first reduced to distinct (user, active week) pairs with a partial
-aggregate before any shuffle, so a very active account shrinks to one row per
-week it was seen in; only then are those pairs joined to the cohorts (one row
-per registered user) on the user id.
+Events are first reduced to each user's set of active weeks with a partial
+aggregate before any shuffle, so a very active account shrinks to one set no
+longer than the number of weeks the data spans.  Both sides of the join with
+the cohorts (one row per registered user) are then already partitioned by user
+id, so the join adds no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ def weekly_retention(events: DataFrame, step: str = COHORT_STEP) -> DataFrame:
     cohort week are ignored; only weeks with at least one active user appear.
     """
     cohorts = registration_weeks(events, step)
-    active = events.select("user_id", _week("event_time").alias("active_week")).distinct()
+    active = events.groupBy("user_id").agg(F.collect_set(_week("event_time")).alias("weeks"))
     offsets = (
         active.join(cohorts, "user_id")
+        .select("cohort_week", F.explode("weeks").alias("active_week"))
         .select("cohort_week", (F.datediff("active_week", "cohort_week") / 7).cast("int").alias("week_offset"))
         .where(F.col("week_offset") >= 0)
         .groupBy("cohort_week", "week_offset")

@@ -1,5 +1,6 @@
 """Weekly registration-cohort retention: hand-checked rows and the reference SQL over the tables."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -49,6 +50,13 @@ def test_matches_reference_sql(spark, data_dir, folder):
 
 
 def test_partial_aggregate_before_join(spark, sf001):
-    plan = f.user_retention_weeks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    # Distinct (user, week) pairs are formed map-side before the events are shuffled.
-    assert "HashAggregate(keys=[user_id" in plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = f.user_retention_weeks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Week sets are merged map-side; the events are shuffled once, by user, and the join reuses that.
+    # The other two user shuffles are the register events' (for the join and for the cohort sizes).
+    assert "partial_collect_set" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan)) == 3
+    assert "active_week" not in "".join(re.findall(r"Exchange hashpartitioning\([^)]*\)", plan))
