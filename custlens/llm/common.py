@@ -41,14 +41,15 @@ def map_texts(
     ``schema`` declares.  The columns in ``keep`` pass through untouched.
     """
     ship_package(df.sparkSession)
-    source = df.select(*keep, F.col(text).alias("__text"))
+    source = df.select(*keep, *([] if text in keep else [text]))
+    at = source.columns.index(text)
     added = StructType.fromDDL(schema)
     target = StructType([source.schema[c] for c in keep] + added.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(target)
         for batch in batches:
-            made = compute(batch.column(len(keep)).to_pylist())
+            made = compute(batch.column(at).to_pylist())
             columns = [batch.column(i) for i in range(len(keep))]
             columns += [pa.array(made[f.name], arrow.field(f.name).type) for f in added.fields]
             yield pa.RecordBatch.from_arrays(columns, names=target.names)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,6 +268,39 @@ def _searcher(phrases, target: StructType):
     return run
 
 
+WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the given ranges of words, and without what lies between those words."""
+    places = [m.span() for m in WORDS.finditer(text)]
+    kept, at = [], 0
+    for start, stop in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[stop - 1][1]
+    return "".join([*kept, text[at:]])
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Cut benchmark passages out of the texts; columns stay as they are.
+
+    Documents without such passages stay untouched; one of which no word is
+    left goes.  ``n_chars``, if there is such a column, follows the new text.
+    """
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([cut_words(t, [(s["start"], s["stop"]) for s in x]) if len(x) else t for t, x in zip(text, spans, strict=True)])
+
+    hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"])
+    found = find_contamination(docs, benchmark, window).where((F.size("spans") == 0) | (hit < F.col("n_words")))
+    cleaned = found.withColumn("text", cut("text", "spans"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cleaned = cleaned.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars")))
+    return cleaned.select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats the benchmark, and which items it repeats."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")

@@ -249,3 +249,14 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share nine tenths of their three-word shingles."""
     linked = link_documents(read_table(spark, root, "documents"), width=3, percent=90, pieces=2)
     return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3) -> DataFrame:
+    """Keep one document of each linked group, the one with the lowest id; columns stay as they are.
+
+    Repeated rows count as one document.  Documents without words link with
+    nothing and stay.
+    """
+    linked = link_documents(docs, width, percent, pieces).where("row_id = component_row").select("row_id").distinct()
+    keyed = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
+    return keyed.join(linked, "row_id").dropDuplicates(["row_id"]).select(docs.columns)
