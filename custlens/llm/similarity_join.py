@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.llm.common import ASCII_LOWER, ASCII_UPPER, map_texts, materialize
+from custlens.session import ship_package
 from custlens.sources.tables import read_table
 
 TO_LOWER = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
+BITMAP_BITS = 1 << 26
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -119,6 +123,31 @@ def signed_sets(docs: DataFrame, width: int, percent: int, pieces: int) -> DataF
     return map_texts(docs, ["doc_id", "row_id"], "text", compute, schema)
 
 
+def shingles_of(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """The shingle sets (``digest``, ``shingles``) of the ``chosen`` documents (``row_id``, ``digest``).
+
+    Tasks pick documents by a bitmap of fixed size, so that texts needn't be
+    shuffled; the join then drops those that only share a bit.
+    """
+    ship_package(docs.sparkSession)
+    bits = chosen.select(F.pmod("row_id", F.lit(BITMAP_BITS)).alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
+    found = bits.agg(F.expr("bit_or(shiftleft(1L, CAST(bit & 63 AS INT)))").alias("bits")).toArrow()
+    words = np.zeros(BITMAP_BITS >> 6, dtype=np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
+    bitmap = docs.sparkSession.sparkContext.broadcast(words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            bit = batch.column(0).to_numpy() % BITMAP_BITS
+            batch = batch.filter(pa.array((bitmap.value[bit >> 6] >> (bit & 63)) & 1 == 1))
+            shingles = [shingle_set(t, width, hashes).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shingles, pa.list_(pa.int64()))], ["row_id", "shingles"])
+
+    picked = docs.select("row_id", "text").mapInArrow(run, "row_id BIGINT, shingles ARRAY<BIGINT>")
+    return picked.join(chosen, "row_id").dropDuplicates(["digest"]).select("digest", "shingles")
+
+
 def may_be_similar(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or sketches rule out the similarity."""
     both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
@@ -154,7 +183,7 @@ def connected(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3) -> DataFrame:
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 2) -> DataFrame:
     """Group documents that are linked by similar word shingles.
 
     Two documents link when their sets of distinct ``width``-word shingles
@@ -180,23 +209,18 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
     holders = signed.select("digest", F.explode("signatures").alias("signature"))
     group = Window.partitionBy("signature")
     met = (
-        holders.withColumns({"hub": F.min("digest").over(group), "last": F.max("digest").over(group)})
-        .where("hub != last")
-        .select("signature", "digest", "hub")
+        holders.withColumns({"low": F.min("digest").over(group), "high": F.max("digest").over(group)})
+        .where("low != high")
+        .select("signature", "digest")
         .distinct()
     )
-    nodes = sets.groupBy("digest").agg(F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n_shingles"), *[F.first(s).alias(s) for s in SKETCH])
-    members = materialize(met.join(nodes.drop("row_id"), "digest"), "signature_members")
-
-    chosen = members.select("digest").distinct().join(nodes.select("digest", "row_id"), "digest")
-    chosen = materialize(chosen, "compared_sets")
-    texts = keyed.join(chosen, "row_id").dropDuplicates(["digest"]).select("digest", "text")
-
-    def shingles(batch: list[str | None]) -> dict[str, list]:
-        hashes = WordHashes()
-        return {"shingles": [shingle_set(t, width, hashes).view(np.int64) for t in batch]}
-
-    compared = materialize(map_texts(texts, ["digest"], "text", shingles, "shingles ARRAY<BIGINT>"), "shingle_sets")
+    met = materialize(met, "signature_groups")
+    nodes = sets.groupBy("digest").agg(F.min("row_id").alias("row_id"), *[F.first(c).alias(c) for c in ("n_shingles", *SKETCH)])
+    nodes = materialize(nodes.join(met.groupBy("digest").agg(F.count("*").alias("shared")), "digest"), "compared_sets")
+    # The hub of a group is the member that shares most signatures: the least changed of its near copies.
+    hub = F.max(F.struct("shared", "digest")).over(group)["digest"]
+    members = materialize(met.join(nodes.drop("row_id"), "digest").withColumn("hub", hub), "signature_members")
+    compared = materialize(shingles_of(keyed, nodes.select("row_id", "digest"), width), "shingle_sets")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs, those that are similar indeed."""
@@ -251,7 +275,7 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 2) -> DataFrame:
     """Keep one document of each linked group, the one with the lowest id; columns stay as they are.
 
     Repeated rows count as one document.  Documents without words link with
