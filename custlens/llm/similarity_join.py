@@ -17,6 +17,7 @@ from custlens.sources.tables import read_table
 
 TO_LOWER = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
 BITMAP_BITS = 1 << 26
+PROFILE_BITS = 1024
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -89,9 +90,9 @@ class Signatures:
         return np.concatenate(signed) if signed else hashes[:0]
 
 
-def parity_sketch(hashes: np.ndarray) -> np.ndarray:
-    """256 bits; those in which two sketches differ are never more than the elements in which the sets differ."""
-    odd = np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def parity_sketch(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """A bit for each remainder of the hashes; those in which two sketches differ are never more than the elements in which the sets differ."""
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -106,20 +107,21 @@ def signed_sets(docs: DataFrame, width: int, percent: int, pieces: int) -> DataF
 
     def compute(texts: list[str | None]) -> dict[str, list]:
         hashes, seen = WordHashes(), set()
-        made: dict[str, list] = {c: [] for c in ("n_shingles", "digest", *SKETCH, "signatures")}
+        made: dict[str, list] = {c: [] for c in ("n_shingles", "digest", *SKETCH, "profile", "signatures")}
         for text in texts:
             shingles = shingle_set(text, width, hashes)
             digest = set_digest(shingles)
             made["n_shingles"].append(len(shingles))
             made["digest"].append(digest)
-            for column, value in zip(SKETCH, parity_sketch(shingles), strict=True):
+            for column, value in zip(SKETCH, parity_sketch(shingles, 256), strict=True):
                 made[column].append(value)
+            made["profile"].append(parity_sketch(shingles, PROFILE_BITS))
             # Copies share a digest; within a batch one of them speaks for all.
             made["signatures"].append(None if digest in seen else signatures.sign(shingles).view(np.int64))
             seen.add(digest)
         return made
 
-    schema = f"n_shingles BIGINT, digest BIGINT, {', '.join(f'{s} BIGINT' for s in SKETCH)}, signatures ARRAY<BIGINT>"
+    schema = f"n_shingles BIGINT, digest BIGINT, {', '.join(f'{s} BIGINT' for s in SKETCH)}, profile ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
     return map_texts(docs, ["doc_id", "row_id"], "text", compute, schema)
 
 
@@ -204,7 +206,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     signed = materialize(signed_sets(keyed, width, percent, pieces), "signed_sets")
-    sets = signed.drop("signatures")
+    sets = signed.drop("signatures", "profile")
 
     holders = signed.select("digest", F.explode("signatures").alias("signature"))
     group = Window.partitionBy("signature")
@@ -215,22 +217,40 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
         .distinct()
     )
     met = materialize(met, "signature_groups")
-    nodes = sets.groupBy("digest").agg(F.min("row_id").alias("row_id"), *[F.first(c).alias(c) for c in ("n_shingles", *SKETCH)])
-    nodes = materialize(nodes.join(met.groupBy("digest").agg(F.count("*").alias("shared")), "digest"), "compared_sets")
+    nodes = sets.groupBy("digest").agg(*[F.first(c).alias(c) for c in ("n_shingles", *SKETCH)])
+    nodes = nodes.join(met.groupBy("digest").agg(F.count("*").alias("shared")), "digest")
     # The hub of a group is the member that shares most signatures: the least changed of its near copies.
     hub = F.max(F.struct("shared", "digest")).over(group)["digest"]
-    members = materialize(met.join(nodes.drop("row_id"), "digest").withColumn("hub", hub), "signature_members")
-    compared = materialize(shingles_of(keyed, nodes.select("row_id", "digest"), width), "shingle_sets")
+    members = materialize(met.join(nodes, "digest").withColumn("hub", hub), "signature_members")
 
     def links(pairs: DataFrame) -> DataFrame:
-        """Of candidate pairs, those that are similar indeed."""
-        common = F.size(F.array_intersect("left", "right"))
-        both = F.size("left") + F.size("right")
+        """Of candidate pairs, those that are similar indeed.
+
+        A longer sketch rules most others out before any set is fetched.
+        """
+        ends = pairs.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
+        ends = materialize(ends.distinct(), "candidate_pairs")
+        nodes = ends.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        profiles = signed.select("digest", "row_id", "n_shingles", "profile").join(nodes, "digest").dropDuplicates(["digest"])
+        profiles = materialize(profiles, "profiles")
+        apart = F.aggregate(
+            F.zip_with("x.profile", "y.profile", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, c: n + c
+        )
+        close = apart * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
+        left = materialize(
+            ends.join(profiles.alias("x"), F.col("a") == F.col("x.digest"))
+            .join(profiles.alias("y"), F.col("b") == F.col("y.digest"))
+            .where(close)
+            .select("a", "b"),
+            "close_pairs",
+        )
+        chosen = left.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+        compared = materialize(shingles_of(keyed, profiles.select("row_id", "digest").join(chosen, "digest"), width), "shingle_sets")
+        common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+        both = F.size("x.shingles") + F.size("y.shingles")
         return (
-            pairs.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
-            .distinct()
-            .join(compared.select(F.col("digest").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(compared.select(F.col("digest").alias("b"), F.col("shingles").alias("right")), "b")
+            left.join(compared.alias("x"), F.col("a") == F.col("x.digest"))
+            .join(compared.alias("y"), F.col("b") == F.col("y.digest"))
             .where(common * (100 + percent) >= both * percent)
             .select("a", "b")
         )
