@@ -29,10 +29,23 @@ def _options(strict: bool) -> dict[str, str]:
     }
 
 
+def one_json_object(text: Column, strict: bool = True) -> Column:
+    """True when the text is one JSON object and nothing else.
+
+    Spark's reader ignores what follows the first value.  Here the text is
+    read as a field of another object, in front of a second field: anything
+    after the object then breaks the reading or adds a field.
+    """
+    framed = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit(',"end":0}')), _OBJECT, _options(strict))
+    kind = F.schema_of_variant(framed["doc"])
+    whole = (F.size(framed) == 2) & F.map_contains_key(framed, "end") & kind.startswith("OBJECT")
+    return F.coalesce(whole, F.lit(False))
+
+
 def json_object(c: Column | str, strict: bool = True) -> Column:
     """JSON object text to ``map<string, variant>``; NULL when unreadable."""
     text = F.col(c) if isinstance(c, str) else c
-    return F.from_json(text, _OBJECT, _options(strict))
+    return F.when(one_json_object(text, strict), F.from_json(text, _OBJECT, _options(strict)))
 
 
 def json_type(v: Column) -> Column:
@@ -90,7 +103,7 @@ def json_fields(c: Column | str, names, strict: bool = True) -> Column:
         [T.StructField(n, T.VariantType()) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
     )
     options = {**_options(strict), "columnNameOfCorruptRecord": _CORRUPT}
-    return F.from_json(text, schema, options)
+    return F.when(one_json_object(text, strict), F.from_json(text, schema, options))
 
 
 def json_readable(fields: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 # Accepted layout: year-month-day, optionally a space or 'T' and hour:minute:second,
 # optionally a fraction of a second.  Month, day and time fields may be unpadded.
-TIME_TEXT_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?)?$"
+TIME_TEXT_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{1,2}:\d{1,2}(\.\d+)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,7 +41,7 @@ def parse_time_text(c: Column | str, keep_fraction: bool = False) -> Column:
     )
     ts = F.try_to_timestamp(full, F.lit("y-M-d H:m:s"))
     if keep_fraction:
-        frac = F.regexp_extract(text, r"\.(\d+)$", 1)
+        frac = F.regexp_extract(text, r"\.(\d+)\z", 1)
         micros = F.when(frac != "", F.rpad(F.substring(frac, 1, 6), 6, "0").cast("long")).otherwise(F.lit(0))
         ts = F.timestamp_micros(F.unix_micros(ts) + micros)
     return F.when(text.rlike(TIME_TEXT_PATTERN), ts)

@@ -37,12 +37,12 @@ def collection_summary(docs: DataFrame) -> DataFrame:
     test = col.number_field("test")
     matched = F.coalesce(test > TEST_THRESHOLD, F.lit(False))
     order = F.when(matched, F.struct(test.alias("t"), F.col("doc_id")))
-    first = F.min_by(F.struct("doc_id", "body"), order)
+    first = F.min_by(F.struct("doc_id", F.to_json("doc").alias("json")), order)
     return docs.agg(
         F.count(F.lit(1)).alias("total"),
         F.count(F.when(matched, 1)).alias("matched"),
         first.alias("_first"),
-    ).select("total", "matched", F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.body").alias("first_json"))
+    ).select("total", "matched", F.col("_first.doc_id").alias("first_doc_id"), F.col("_first.json").alias("first_json"))
 
 
 def collection_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +129,8 @@ MATCH_DOCUMENTS_SQL = _READ + "\nSELECT doc_id, test FROM t WHERE test > 5"
 COLLECTION_SUMMARY_SQL = _READ + """
 SELECT count(*) AS total, count(*) FILTER (WHERE test > 5) AS matched,
   arg_min(doc_id, (test, doc_id)) FILTER (WHERE test > 5) AS first_doc_id,
-  arg_min(body, (test, doc_id)) FILTER (WHERE test > 5) AS first_json
+  CAST(json(regexp_replace(arg_min(body, (test, doc_id)) FILTER (WHERE test > 5),
+    '([{,]\\s*)([A-Za-z_]\\w*)\\s*:', '\\1"\\2":', 'g')) AS VARCHAR) AS first_json
 FROM t"""
 
 COLLECTION_SUMMARY_REFRESH_SQL = _READ + """

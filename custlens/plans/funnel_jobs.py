@@ -98,28 +98,19 @@ def cube_counts_leaf(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def step_users_by_day_approx(spark: SparkSession, root: str, exact_below: int = 200) -> DataFrame:
+def step_users_by_day_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users per event name and day.
 
-    Each (name, day) gets a HyperLogLog estimate (sketches merge map-side, so
-    no user ids are shuffled).  Groups whose estimate is small are recounted
-    exactly, from just their own rows, so small counts are exact.
+    Each (name, day) gets one theta sketch.  Sketches merge before the
+    shuffle, so no user ids are moved; they are exact up to their 4096 entries
+    and about one percent off beyond.
     """
     ensure_utc(spark)
     parsed = ev.parsed_events(read_table(spark, root, "user_events")).where(
         F.col("user_id").isNotNull() & F.col("name").isNotNull() & F.col("event_time").isNotNull()
     )
-    rows = parsed.select("name", F.to_date("event_time").alias("day"), "user_id")
-    approx = rows.groupBy("name", "day").agg(F.approx_count_distinct("user_id", 0.02).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("name", "day")
-    exact = (
-        rows.join(small, ["name", "day"], "left_semi")
-        .groupBy("name", "day")
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return approx.join(exact, ["name", "day"], "left").select(
-        "name", "day", F.coalesce("exact", "approx").cast("long").alias("users")
-    )
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("user_id"))
+    return parsed.groupBy("name", F.to_date("event_time").alias("day")).agg(users.cast("long").alias("users"))
 
 
 # --- unordered funnels --------------------------------------------------------

@@ -99,7 +99,7 @@ def readable(docs: DataFrame) -> DataFrame:
 def integer_or_integer_text(v: Column) -> Column:
     """A JSON integer, or a JSON string holding only an integer, as INT; otherwise NULL."""
     text = json_text(v)
-    from_text = F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    from_text = F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
     return F.when(json_is_integer(v), json_long(v).try_cast("int")).otherwise(from_text)
 
 

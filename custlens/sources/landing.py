@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from custlens.functions.json import json_is_integer, json_is_number, json_is_string
+from custlens.functions.json import one_json_object, json_is_integer, json_is_number, json_is_string
 from custlens.functions.times import parse_time_text
 
 _CORRUPT = "_corrupt"
@@ -66,7 +66,7 @@ def _checked(lines: DataFrame, schema: T.StructType, field: str, field_ok, time_
     text = _trimmed()
     parsed = lines.select("file_name", "line_no", "line", text.alias("_text")).where(
         F.col("_text") != ""
-    ).withColumn("_j", F.from_json("_text", schema, _STRICT))
+    ).withColumn("_j", F.when(one_json_object(F.col("_text")), F.from_json("_text", schema, _STRICT)))
     j = F.col("_j")
     time_v = j.getField(time_key)
     parsed_time = F.when(json_is_string(time_v), parse_time_text(F.try_variant_get(time_v, "$", "string")))

@@ -1,9 +1,10 @@
 """A stored table kept as immutable snapshots with a pointer to the current one.
 
 Without a transactional table format, a merge cannot rewrite the folder it
-reads from.  Each merge writes a new snapshot folder and then replaces a
-one-line pointer dataset naming it; readers follow the pointer.  A failed
-merge leaves the previous snapshot current.
+reads from.  Each merge writes a new snapshot folder and then adds a numbered
+line naming it to a pointer dataset; readers follow the highest number.
+Nothing is replaced, so a merge stopped at any point leaves the previous
+snapshot current.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _POINTER = "_current"
@@ -19,10 +21,12 @@ _POINTER = "_current"
 def current_snapshot(spark: SparkSession, table: str) -> str | None:
     """Path of the table's current snapshot, or None when the table does not exist yet."""
     try:
-        row = spark.read.text(f"{table}/{_POINTER}").first()
-    except AnalysisException:
+        last = spark.read.text(f"{table}/{_POINTER}").agg(F.max("value")).first()[0]
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return row[0] if row else None
+    return last.partition(" ")[2] if last else None
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
@@ -36,7 +40,7 @@ def commit_snapshot(df: DataFrame, table: str) -> str:
     spark = df.sparkSession
     snap = f"{table}/snapshot-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(snap)
-    spark.createDataFrame([(snap,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table}/{_POINTER}"
-    )
+    pointer = f"{table}/{_POINTER}"
+    number = 0 if current_snapshot(spark, table) is None else spark.read.text(pointer).count()
+    spark.createDataFrame([(f"{number:012d} {snap}",)], "value string").coalesce(1).write.mode("append").text(pointer)
     return snap

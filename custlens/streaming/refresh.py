@@ -44,11 +44,16 @@ BatchHandler = Callable[[DataFrame, int], None]
 def stream_table(
     spark: SparkSession, folder: str, pattern: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files under ``folder`` whose names match ``pattern``, with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Stream the Parquet tables under ``folder`` whose names match ``pattern``, with a declared schema.
+
+    A table may be one file or a folder of files.
+    """
+    # A pattern, even one that fits a single name, makes Spark list what it fits, files and folders alike.
+    pattern = pattern if set("*?[{") & set(pattern) else f"{pattern[:-1]}[{pattern[-1]}]"
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def start(stream: DataFrame, handler: BatchHandler, checkpoint: str, trigger: str = "available_now") -> StreamingQuery:
@@ -83,7 +88,9 @@ def read_log(spark: SparkSession, log: str) -> DataFrame | None:
     """All changes written so far (with their ``batch_id``), or None before the first batch."""
     try:
         return spark.read.parquet(log)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
