@@ -17,7 +17,7 @@ from custlens.sources.tables import read_table
 
 TO_LOWER = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
 BITMAP_BITS = 1 << 26
-PROFILE_BITS = 1024
+PROFILE_BITS = 1024  # at least; long sets have about as many bits as elements
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -115,7 +115,7 @@ def signed_sets(docs: DataFrame, width: int, percent: int, pieces: int) -> DataF
             made["digest"].append(digest)
             for column, value in zip(SKETCH, parity_sketch(shingles, 256), strict=True):
                 made[column].append(value)
-            made["profile"].append(parity_sketch(shingles, PROFILE_BITS))
+            made["profile"].append(parity_sketch(shingles, max(PROFILE_BITS, 1 << len(shingles).bit_length() >> 1)))
             # Copies share a digest; within a batch one of them speaks for all.
             made["signatures"].append(None if digest in seen else signatures.sign(shingles).view(np.int64))
             seen.add(digest)
@@ -160,6 +160,12 @@ def may_be_similar(a: str, b: str, percent: int) -> Column:
     return (apart * (100 + percent) <= both * (100 - percent)) & (low * 100 >= high * percent)
 
 
+def folded(profile: str, length: Column) -> Column:
+    """A sketch at ``length``, which is its own length or half of it."""
+    halves = F.zip_with(F.slice(profile, 1, length), F.slice(profile, length + 1, length), lambda p, q: p.bitwiseXOR(q))
+    return F.when(F.size(profile) > length, halves).otherwise(F.col(profile))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Components of a graph with edges (``a``, ``b``): one row (``digest``, ``root``) for each node.
 
@@ -233,8 +239,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
         nodes = ends.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
         profiles = signed.select("digest", "row_id", "n_shingles", "profile").join(nodes, "digest").dropDuplicates(["digest"])
         profiles = materialize(profiles, "profiles")
+        length = F.least(F.size("x.profile"), F.size("y.profile"))
         apart = F.aggregate(
-            F.zip_with("x.profile", "y.profile", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, c: n + c
+            F.zip_with(folded("x.profile", length), folded("y.profile", length), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
+            F.lit(0),
+            lambda n, c: n + c,
         )
         close = apart * (100 + percent) <= (F.col("x.n_shingles") + F.col("y.n_shingles")) * (100 - percent)
         left = materialize(
