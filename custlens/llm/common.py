@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from custlens.session import job_dir, ship_package
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = ASCII_UPPER.lower()
 
@@ -20,11 +21,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared job folder and read it back.
 
     Later steps then start from stored files: they don't repeat the work, they
-    survive lost executors, and Spark knows the real size of the table.
+    survive lost executors, and Spark knows the real size of the table.  The
+    shuffle files behind it are freed once it is written.
     """
     spark = df.sparkSession
     path = job_dir(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

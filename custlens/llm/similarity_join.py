@@ -17,6 +17,7 @@ from custlens.sources.tables import read_table
 
 TO_LOWER = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
 BITMAP_BITS = 1 << 26
+SIGNATURES_AT_ONCE = 100_000  # in a batch handed to Spark
 PROFILE_BITS = 1024  # at least; long sets have about as many bits as elements
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -101,30 +102,61 @@ def set_digest(hashes: np.ndarray) -> int:
     return int.from_bytes(xxhash.xxh3_64_digest(hashes.tobytes()), "big", signed=True) if len(hashes) else 0
 
 
-def signed_sets(docs: DataFrame, width: int, percent: int, pieces: int) -> DataFrame:
-    """For each document (``doc_id``, ``row_id``): set size, digest, sketch and signatures."""
-    signatures = Signatures(percent, pieces)
+def described_sets(docs: DataFrame, width: int) -> DataFrame:
+    """For each document (``doc_id``, ``row_id``): set size, digest and sketches."""
 
     def compute(texts: list[str | None]) -> dict[str, list]:
-        hashes, seen = WordHashes(), set()
-        made: dict[str, list] = {c: [] for c in ("n_shingles", "digest", *SKETCH, "profile", "signatures")}
+        hashes = WordHashes()
+        made: dict[str, list] = {c: [] for c in ("n_shingles", "digest", *SKETCH, "profile")}
         for text in texts:
             shingles = shingle_set(text, width, hashes)
-            digest = set_digest(shingles)
             made["n_shingles"].append(len(shingles))
-            made["digest"].append(digest)
+            made["digest"].append(set_digest(shingles))
             for column, value in zip(SKETCH, parity_sketch(shingles, 256), strict=True):
                 made[column].append(value)
             made["profile"].append(parity_sketch(shingles, max(PROFILE_BITS, 1 << len(shingles).bit_length() >> 1)))
-            # Copies share a digest; within a batch one of them speaks for all.
-            made["signatures"].append(None if digest in seen else signatures.sign(shingles).view(np.int64))
-            seen.add(digest)
         return made
 
-    schema = f"n_shingles BIGINT, digest BIGINT, {', '.join(f'{s} BIGINT' for s in SKETCH)}, profile ARRAY<BIGINT>, signatures ARRAY<BIGINT>"
+    schema = f"n_shingles BIGINT, digest BIGINT, {', '.join(f'{s} BIGINT' for s in SKETCH)}, profile ARRAY<BIGINT>"
     return map_texts(docs, ["doc_id", "row_id"], "text", compute, schema)
 
 
+def signatures_of(docs: DataFrame, width: int, percent: int, pieces: int) -> DataFrame:
+    """The signatures of every shingle set: rows of ``digest`` and ``signature``.
+
+    They are by far the largest output of the join, so they go straight into
+    the shuffle that groups them and are never stored.
+    """
+    ship_package(docs.sparkSession)
+    signatures = Signatures(percent, pieces)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+
+        def flat(digests: list[int], signed: list[np.ndarray]) -> pa.RecordBatch:
+            repeated = np.repeat(np.array(digests, dtype=np.int64), [len(s) for s in signed])
+            return pa.RecordBatch.from_arrays([pa.array(repeated), pa.array(np.concatenate(signed))], ["digest", "signature"])
+
+        for batch in batches:
+            seen, digests, signed, waiting = set(), [], [], 0
+            for text in batch.column(0).to_pylist():
+                shingles = shingle_set(text, width, hashes)
+                digest = set_digest(shingles)
+                if digest in seen:
+                    continue  # copies share a digest; within a batch one of them speaks for all
+                seen.add(digest)
+                digests.append(digest)
+                signed.append(signatures.sign(shingles).view(np.int64))
+                waiting += len(signed[-1])
+                if waiting > SIGNATURES_AT_ONCE:
+                    yield flat(digests, signed)
+                    digests, signed, waiting = [], [], 0
+            if signed:
+                yield flat(digests, signed)
+
+    return docs.select("text").mapInArrow(run, "digest BIGINT, signature BIGINT")
+
+
 def shingles_of(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """The shingle sets (``digest``, ``shingles``) of the ``chosen`` documents (``row_id``, ``digest``).
 
@@ -191,7 +223,7 @@ def connected(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 2) -> DataFrame:
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3) -> DataFrame:
     """Group documents that are linked by similar word shingles.
 
     Two documents link when their sets of distinct ``width``-word shingles
@@ -209,12 +241,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
     of them only; what that leaves in different components is then compared
     as far as sketches allow a link.  So a large group of near copies needs
     few comparisons and is never expanded into all pairs.
+
+    ``pieces`` changes the cost, not the result.  A signature covers about
+    (1 - 1 / pieces) * (100 + percent) / (100 - percent) shingles.  Below six,
+    many unlike sets meet by chance, and one more piece pays off.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
-    signed = materialize(signed_sets(keyed, width, percent, pieces), "signed_sets")
-    sets = signed.drop("signatures", "profile")
+    described = materialize(described_sets(keyed, width), "described_sets")
+    sets = described.drop("profile")
 
-    holders = signed.select("digest", F.explode("signatures").alias("signature"))
+    holders = signatures_of(docs, width, percent, pieces)
     group = Window.partitionBy("signature")
     met = (
         holders.withColumns({"low": F.min("digest").over(group), "high": F.max("digest").over(group)})
@@ -237,7 +273,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
         ends = pairs.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
         ends = materialize(ends.distinct(), "candidate_pairs")
         nodes = ends.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
-        profiles = signed.select("digest", "row_id", "n_shingles", "profile").join(nodes, "digest").dropDuplicates(["digest"])
+        profiles = described.select("digest", "row_id", "n_shingles", "profile").join(nodes, "digest").dropDuplicates(["digest"])
         profiles = materialize(profiles, "profiles")
         length = F.least(F.size("x.profile"), F.size("y.profile"))
         apart = F.aggregate(
@@ -304,7 +340,7 @@ def linked_documents(spark: SparkSession, root: str) -> DataFrame:
     return linked.select("doc_id", "n_shingles", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 2) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3) -> DataFrame:
     """Keep one document of each linked group, the one with the lowest id; columns stay as they are.
 
     Repeated rows count as one document.  Documents without words link with
