@@ -134,9 +134,14 @@ def funnel_by_event_attribute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def funnel_by_user_attribute(spark: SparkSession, root: str) -> DataFrame:
-    """Unordered funnel for users whose profile says they are 30 or older."""
+    """Unordered funnel for users whose profile says they are 30 or older.
+
+    Only who took which step counts, so a very active account joins its
+    profile with one row per step.
+    """
     profiles = read_table(spark, root, "user_profiles")
-    kept = ev.filter_user_attributes(step_events_of(spark, root), profiles, F.col("age") >= 30)
+    taken = step_events_of(spark, root).select("user_id", "name").distinct()
+    kept = ev.filter_user_attributes(taken, profiles, F.col("age") >= 30)
     return fn.unordered_funnel(kept, STEPS)
 
 

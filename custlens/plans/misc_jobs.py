@@ -18,14 +18,19 @@ from custlens.session import ensure_utc
 from custlens.sources.tables import read_table
 
 # Caller SQL for the view report: per value group, paying users, their app
-# events and the share of those events that are payments.
+# events and the share of those events that are payments.  Events are counted
+# per user before the join, so a very active account reaches it as one row.
 GROUP_ACTIVITY_SQL = """
 SELECT g.group_id,
        count(DISTINCT g.user_id) AS users,
-       count(e.event_id) AS events,
-       count(CASE WHEN e.name = 'pay' THEN 1 END) AS pay_events,
-       try_divide(count(CASE WHEN e.name = 'pay' THEN 1 END), count(e.event_id)) AS pay_share
-FROM rfm_groups g LEFT JOIN events e ON e.user_id = g.user_id
+       coalesce(sum(e.events), 0) AS events,
+       coalesce(sum(e.pay_events), 0) AS pay_events,
+       try_divide(sum(e.pay_events), sum(e.events)) AS pay_share
+FROM rfm_groups g
+LEFT JOIN (
+    SELECT user_id, count(event_id) AS events, count(CASE WHEN name = 'pay' THEN 1 END) AS pay_events
+    FROM events GROUP BY user_id
+) e ON e.user_id = g.user_id
 GROUP BY g.group_id
 """
 
