@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -268,17 +266,28 @@ def _searcher(phrases, target: StructType):
     return run
 
 
-WORDS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+# What lies between words, as ``words_of`` sees them, and each word with what precedes it (or the text's end).
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+PIECE = rf"{GAP}*+[^{GAP[1:]}++|{GAP}++"
 
 
-def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
+def cut_words(text: str, spans: str) -> Column:
     """The text without the given ranges of words, and without what lies between those words."""
-    places = [m.span() for m in WORDS.finditer(text)]
-    kept, at = [], 0
-    for start, stop in spans:
-        kept.append(text[at : places[start][0]])
-        at = places[stop - 1][1]
-    return "".join([*kept, text[at:]])
+    stops = F.col(spans)["stop"]
+
+    def cut(pieces: Column) -> Column:
+        def kept_before(span: Column, i: Column) -> Column:
+            begin = F.when(i > 0, F.get(stops, i - 1)).otherwise(0)
+            whole = F.array_join(F.slice(pieces, begin + 1, span["start"] - begin), "")
+            return F.concat(whole, F.regexp_extract(F.get(pieces, span["start"]), f"^{GAP}*+", 0))
+
+        last = F.element_at(stops, -1)
+        rest = F.array_join(F.slice(pieces, last + 1, F.size(pieces) - last), "")
+        return F.concat(F.array_join(F.transform(spans, kept_before), ""), rest)
+
+    # A list of one, so that the text is taken apart once.
+    pieces = F.array(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)))
+    return F.when(F.size(spans) > 0, F.transform(pieces, cut)[0]).otherwise(F.col(text))
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -287,14 +296,9 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     Documents without such passages stay untouched; one of which no word is
     left goes.  ``n_chars``, if there is such a column, follows the new text.
     """
-
-    @F.pandas_udf("string")
-    def cut(text: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series([cut_words(t, [(s["start"], s["stop"]) for s in x]) if len(x) else t for t, x in zip(text, spans, strict=True)])
-
     hit = F.aggregate("spans", F.lit(0), lambda n, s: n + s["stop"] - s["start"])
     found = find_contamination(docs, benchmark, window).where((F.size("spans") == 0) | (hit < F.col("n_words")))
-    cleaned = found.withColumn("text", cut("text", "spans"))
+    cleaned = found.withColumn("text", cut_words("text", "spans"))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         cleaned = cleaned.withColumn("n_chars", F.when(F.size("spans") > 0, length).otherwise(F.col("n_chars")))

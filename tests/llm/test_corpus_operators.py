@@ -60,8 +60,17 @@ def test_decontamination_marks_and_cuts_passages(spark, docs, monkeypatch, block
     assert dc.remove_passages(docs, benchmark, 5).where("doc_id = 3").count() == 0
 
 
-def test_cut_words_keeps_the_rest():
-    assert dc.cut_words("One, two THREE (four) five.", [(1, 3)]) == "One,  (four) five."
+def test_cut_words_keeps_the_rest(spark):
+    cases = [
+        ("One, two THREE (four) five.", [(1, 3)], "One,  (four) five."),
+        ("One, two THREE (four) five.", [(0, 1), (2, 5)], ", two ."),
+        (" é1\n\nb", [(1, 2)], " é1\n\n"),
+        ("all of it", [], "all of it"),
+        (None, [], None),
+    ]
+    rows = spark.createDataFrame(cases, "text STRING, spans ARRAY<STRUCT<start: INT, stop: INT>>, kept STRING")
+    for row in rows.withColumn("cut", dc.cut_words("text", "spans")).collect():
+        assert row.cut == row.kept
 
 
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80), (2, 60)])
