@@ -25,10 +25,10 @@ SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered; emptied when it holds a million."""
+    """64-bit hashes of words, remembered; emptied when it holds a hundred thousand."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 100_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
