@@ -53,6 +53,7 @@ JOBS = {
     "shortest_conversion_chain": funnel_jobs.shortest_conversion_chain,
     "best_partial_chain": funnel_jobs.best_partial_chain,
     "ordered_funnel_conversion_rates": funnel_jobs.ordered_funnel_conversion_rates,
+    "ordered_funnel_event_filter": funnel_jobs.ordered_funnel_event_filter,
     "ordered_funnel_window_sweep": funnel_jobs.ordered_funnel_window_sweep,
     "ordered_funnel_by_cohort_day": funnel_jobs.ordered_funnel_by_cohort_day,
     "checkout_funnel_six_steps": funnel_jobs.checkout_funnel_six_steps,

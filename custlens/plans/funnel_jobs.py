@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.functions.json import json_field_text, json_fields
+from custlens.functions.json import json_field_text, json_fields, json_text
 from custlens.functions.times import duckdb_time_sql
 from custlens.operators import events as ev
 from custlens.operators import funnel as fn
@@ -177,6 +177,12 @@ def ordered_funnel_conversion_rates(spark: SparkSession, root: str) -> DataFrame
     return fn.ordered_funnel(step_events_of(spark, root), STEPS, ONE_DAY)
 
 
+def ordered_funnel_event_filter(spark: SparkSession, root: str) -> DataFrame:
+    """The ordered one-day funnel over events made in the app, told by their JSON attributes."""
+    in_app = ev.filter_event_attributes(step_events_of(spark, root), lambda props: json_text(props["channel"]) == "app")
+    return fn.ordered_funnel(in_app, STEPS, ONE_DAY)
+
+
 def checkout_funnel_six_steps(spark: SparkSession, root: str) -> DataFrame:
     """The six-step purchase funnel, ordered within one day."""
     return fn.ordered_funnel(step_events_of(spark, root, CHECKOUT_STEPS), CHECKOUT_STEPS, ONE_DAY)
@@ -382,13 +388,14 @@ def _after(a: str, b: str) -> str:
     return f"({b}.t > {a}.t OR ({b}.t = {a}.t AND {b}.event_id > {a}.event_id))"
 
 
-def ordered_depth_sql(window: str | None) -> str:
-    """Reference depth per user for register -> view -> pay by self-joins; ``window`` is a DuckDB interval."""
+def ordered_depth_sql(window: str | None, kept: str = "TRUE") -> str:
+    """Reference depth per user for register -> view -> pay by self-joins, over events for which ``kept`` holds; ``window`` is a DuckDB interval."""
     lim = (lambda a, b: f" AND {b}.t - {a}.t <= INTERVAL {window}") if window else (lambda a, b: "")
     return _STEP_SQL + f""",
-r AS (SELECT * FROM steps WHERE name = 'register'),
-v AS (SELECT * FROM steps WHERE name = 'view'),
-p AS (SELECT * FROM steps WHERE name = 'pay'),
+chosen AS (SELECT * FROM steps WHERE {kept}),
+r AS (SELECT * FROM chosen WHERE name = 'register'),
+v AS (SELECT * FROM chosen WHERE name = 'view'),
+p AS (SELECT * FROM chosen WHERE name = 'pay'),
 d2 AS (SELECT DISTINCT r.user_id FROM r JOIN v ON v.user_id = r.user_id AND {_after('r', 'v')}{lim('r', 'v')}),
 d3 AS (SELECT DISTINCT r.user_id FROM r JOIN v ON v.user_id = r.user_id AND {_after('r', 'v')}
        JOIN p ON p.user_id = r.user_id AND {_after('v', 'p')}{lim('r', 'p')}),
@@ -401,11 +408,18 @@ depth AS (
 
 ORDERED_FUNNEL_DEPTH_SQL = ordered_depth_sql("1 DAY") + "\nSELECT user_id, depth, depth = 3 AS converted FROM depth"
 
-ORDERED_FUNNEL_CONVERSION_RATES_SQL = ordered_depth_sql("1 DAY") + f""",
+_DEPTH_RATES_SQL = f""",
 {_STEP_LIST_SQL},
 counts AS (SELECT s.step_index, s.name, count(d.user_id) AS users FROM stepl s LEFT JOIN depth d ON d.depth >= s.step_index GROUP BY ALL)
 """ + _RATES_TAIL.format(g="", p="")
 
+ORDERED_FUNNEL_CONVERSION_RATES_SQL = ordered_depth_sql("1 DAY") + _DEPTH_RATES_SQL
+
+_IN_APP_SQL = """json_valid(props) AND json_type(props) = 'OBJECT' AND json_type(props, '$.channel') = 'VARCHAR'
+  AND json_extract_string(props, '$.channel') = 'app'"""
+
+ORDERED_FUNNEL_EVENT_FILTER_SQL = ordered_depth_sql("1 DAY", _IN_APP_SQL) + _DEPTH_RATES_SQL
+
 FUNNEL_DROP_OFF_USERS_SQL = ordered_depth_sql("1 DAY") + """
 SELECT user_id, depth, CASE depth WHEN 1 THEN 'view' WHEN 2 THEN 'pay' END AS next_step FROM depth WHERE depth < 3"""
 

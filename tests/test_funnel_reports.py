@@ -19,6 +19,7 @@ CASES = [
     (j.funnel_by_user_attribute, j.FUNNEL_BY_USER_ATTRIBUTE_SQL),
     (j.ordered_funnel_depth, j.ORDERED_FUNNEL_DEPTH_SQL),
     (j.ordered_funnel_conversion_rates, j.ORDERED_FUNNEL_CONVERSION_RATES_SQL),
+    (j.ordered_funnel_event_filter, j.ORDERED_FUNNEL_EVENT_FILTER_SQL),
     (j.funnel_drop_off_users, j.FUNNEL_DROP_OFF_USERS_SQL),
     (j.ordered_funnel_by_cohort_day, j.ORDERED_FUNNEL_BY_COHORT_DAY_SQL),
     (j.ordered_funnel_by_age_band, j.ORDERED_FUNNEL_BY_AGE_BAND_SQL),
@@ -34,3 +35,9 @@ CASES = [
 def test_matches_reference_sql(spark, data_dir, folder, query, sql):
     root = f"{data_dir}/{folder}"
     assert_same_rows(query(spark, root), duck_query(root, sql))
+
+
+@pytest.mark.parametrize("query", [j.cohort_funnel_job, j.event_day_funnel_cube, j.arrival_funnel_cube], ids=lambda q: q.__name__)
+def test_cubes_come_in_report_order(spark, data_dir, query):
+    rows = [(r.name or "", r.day or "") for r in query(spark, f"{data_dir}/sf0.01").collect()]
+    assert rows == sorted(rows)
