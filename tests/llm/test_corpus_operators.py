@@ -143,6 +143,19 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert out[3].text is None and out[4].text == "twice\ntwice"
 
 
+def left_of(spark, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    return [r.text for r in drop_recurring_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_edited_lines_recur(spark):
+    words = [f"word{chr(97 + i)}" for i in range(20)]
+    edited = [*words[:8], "two", "changed", *words[10:]]
+    other = [*words[:3], *(f"new{chr(97 + i)}" for i in range(17))]
+    texts = [" ".join(words), " ".join(edited), " ".join(other), "Ann wrote this on the old site", "Bob wrote this on the old site"]
+    assert left_of(spark, *texts) == [texts[0], "", texts[2], texts[3], ""]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [Rule("org", "/", "allow"), Rule("a.org", "/x", "block")]
     urls = ["http://b.A.org/xy?q", "http://a.org/y", "http://org", "no url", None, "http://ba.org/x", "x://net/#a"]
