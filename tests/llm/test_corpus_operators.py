@@ -156,6 +156,13 @@ def test_edited_lines_recur(spark):
     assert left_of(spark, *texts) == [texts[0], "", texts[2], texts[3], ""]
 
 
+def test_lines_with_few_fixed_words_need_a_neighbour(spark):
+    texts = ["1 2 3 4 5\nYes.\n第12章", "6 7 8 9 0\nNo.\n第13章", "own words\nYes.\nmore", "Home\nAbout us\none", "Home\nAbout us\ntwo"]
+    assert left_of(spark, *texts) == [*texts[:4], "two"]
+    chinese = ["他们在2019年的春天来到了北方的城市", "我喜欢在3月的早晨去公园里散步看花"]
+    assert left_of(spark, *chinese, chinese[0]) == [*chinese, ""]
+
+
 def test_longest_url_rule_wins(spark):
     rules = [Rule("org", "/", "allow"), Rule("a.org", "/x", "block")]
     urls = ["http://b.A.org/xy?q", "http://a.org/y", "http://org", "no url", None, "http://ba.org/x", "x://net/#a"]
