@@ -11,8 +11,10 @@ from custlens.llm.common import materialize
 from custlens.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
-KEY_BITS = 52
-CELL_BITS = 10  # each source's keys fall into so many (as a power of two) cells, summed before any sorting
+UNIFORM_BITS = 52
+FRACTION_BITS = 37  # of a sampling key's logarithm
+TIE_BITS = 15  # below them: a hash of the row
+CELL_BITS = 8  # keys are summed in cells of 2^-8 of a logarithm's unit before any sorting
 
 
 def word_count(text: Column) -> Column:
@@ -27,15 +29,19 @@ def prose_weight(text: Column, words: Column) -> Column:
 
 
 def sampling_key(identity: Sequence[Column], weight: Column, seed: int) -> Column:
-    """An exponential key divided by ``weight``, as a rank-preserving integer of 52 bits.
+    """The logarithm of an exponential key divided by ``weight``, as a positive integer.
 
     With u uniform in (0, 1) and fixed by the row, taking rows by growing
-    -ln(u) / weight samples them without replacement in proportion to weight;
-    1 - u^(1/weight) has the same order and lies between 0 and 1.
+    -ln(u) / weight samples them without replacement in proportion to weight.
+    On a logarithmic scale, a weight only shifts the keys: they stay as far
+    apart for the smallest weight, and no cell gets more than 0.15 % of a
+    source's rows on average, whatever their weights.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - KEY_BITS)
-    uniform = (bits + 0.5) / float(1 << KEY_BITS)
-    return F.floor((1 - F.pow(uniform, 1 / weight)) * float(1 << KEY_BITS)).cast("long")
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - UNIFORM_BITS)
+    uniform = (bits + 0.5) / float(1 << UNIFORM_BITS)
+    level = F.log(-F.log(uniform)) - F.log(weight) + 1024  # between 0 and 2048 for every positive weight
+    tie = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("tie"), *identity), 64 - TIE_BITS)
+    return F.shiftleft(F.floor(level * float(1 << FRACTION_BITS)).cast("long"), TIE_BITS).bitwiseOR(tie)
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float, limit: float) -> DataFrame:
@@ -99,7 +105,7 @@ def mix_sources(
     keyed = docs.drop("source_size", "target", "copies", "taken").withColumns(names)
 
     slim = materialize(keyed.select("source", "mix_group", "size", "mix_key"), "mix_keys")
-    cell = F.shiftright("mix_key", KEY_BITS - CELL_BITS).alias("cell")
+    cell = F.shiftright("mix_key", FRACTION_BITS + TIE_BITS - CELL_BITS).alias("cell")
     cells = slim.groupBy("mix_group", "source", cell).agg(F.sum("size").alias("cell_size"))
     sources = cells.groupBy("mix_group", "source").agg(F.sum("cell_size").alias("source_size"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, limit)

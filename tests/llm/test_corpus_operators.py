@@ -110,6 +110,12 @@ def test_mix_meets_targets(docs):
         assert all(r.taken <= 2 * r["size"] for r in own)
 
 
+def test_mix_meets_targets_of_text_without_spaces(spark):
+    rows = spark.range(400).selectExpr("id AS doc_id", "concat(repeat('字', 5000), ' ', id) AS text", "'a' AS source")
+    taken = mix_sources(rows, weights=(1,), share=0.5).agg(F.sum("taken"), F.max("target")).first()
+    assert abs(taken[0] - taken[1]) <= 2
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     rows = shard_documents(docs, shards=4).collect()
     sizes, slots = {}, {}
