@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from custlens.llm.common import map_texts, materialize
+from custlens.llm.common import materialize
 from custlens.llm.decontamination import WORD_BYTES
 from custlens.llm.labels import SAMPLE_ROWS, sample_labels
 from custlens.session import ship_package
@@ -18,7 +19,7 @@ from custlens.sources.tables import read_table
 ORDER = 5  # bytes in an n-gram
 DISCOUNT = 0.75
 PASSAGE = 8  # bytes in the most toxic passage
-SLOTS = 4_194_301  # a prime: n-grams are looked up by their remainder
+GROUP_BYTES = 16_000_000  # text whose n-grams are looked up together
 CHUNK = 4_000_000
 
 
@@ -97,28 +98,38 @@ def log_ratios(counts: DataFrame) -> DataFrame:
     return counts.withColumn("shared", shared).withColumn("ratio", F.log(likelihood("toxic") / likelihood("ordinary")))
 
 
-def ratio_table(ratios: DataFrame) -> np.ndarray:
-    """The ratios in a table of fixed size; where two n-grams share a slot, the more frequent one counts."""
-    slots = ratios.groupBy((F.col("gram") % SLOTS).alias("slot")).agg(F.max_by("ratio", "seen").cast("float").alias("ratio"))
-    found = slots.toArrow()
-    table = np.zeros(SLOTS, dtype=np.float32)
-    table[found["slot"].to_numpy()] = found["ratio"].to_numpy()
-    return table
+def compare_models(docs: DataFrame, ratios: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
+    """``doc_id`` and the mean log-likelihood ratio for each byte, of the whole text and of its most toxic passage.
 
+    ``ratios`` has ``gram``, ``seen`` and ``ratio`` for every n-gram in
+    ``docs``.  Documents are put into groups of about ``group_bytes``.  Each
+    group fetches the ratios of its different n-grams by a join, so no task
+    holds the whole model.
+    """
+    ship_package(docs.sparkSession)
+    groups = (ratios.agg(F.sum("seen")).first()[0] or 0) // group_bytes + 1
+    grouped = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).alias("part")).repartition("part")
 
-def compare_models(docs: DataFrame, keep: list[str], table) -> DataFrame:
-    """Mean log-likelihood ratio for each byte, of the whole text and of its most toxic passage."""
+    def different(rows: pa.Table) -> pa.Table:
+        grams = np.unique(np.concatenate([np.unique(byte_grams(t.as_py())) for t in rows["text"]]))
+        return pa.table({"part": pa.repeat(rows["part"][0], len(grams)), "gram": grams})
 
-    def compute(texts: list[str | None]) -> dict[str, list]:
+    def compute(rows: pa.Table, known: pa.Table) -> pa.Table:
+        grams, values = known["gram"].to_numpy(), known["ratio"].to_numpy()
+        order = np.argsort(grams)
+        grams, values = grams[order], values[order]
         whole, passage = [], []
-        for text in texts:
-            upto = np.concatenate(([0.0], np.cumsum(table.value[byte_grams(text) % SLOTS], dtype=np.float64)))
+        for text in rows["text"]:
+            upto = np.concatenate(([0.0], np.cumsum(values[np.searchsorted(grams, byte_grams(text.as_py()))])))
             width = min(PASSAGE, len(upto) - 1)
             whole.append(upto[-1] / (len(upto) - 1))
             passage.append((upto[width:] - upto[:-width]).max() / PASSAGE)
-        return {"whole": whole, "passage": passage}
+        return pa.table({"doc_id": rows["doc_id"], "whole": pa.array(whole, pa.float64()), "passage": pa.array(passage, pa.float64())})
 
-    return map_texts(docs, keep, "text", compute, "whole DOUBLE, passage DOUBLE")
+    wanted = grouped.groupBy("part").applyInArrow(different, "part BIGINT, gram BIGINT")
+    known = wanted.join(ratios.select("gram", "ratio"), "gram")
+    target = StructType([docs.schema["doc_id"], *StructType.fromDDL("whole DOUBLE, passage DOUBLE").fields])
+    return grouped.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(compute, target)
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -147,18 +158,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     scored; an empty table gives an empty result; other columns are ignored.
     Without labels of both kinds, all scores are near the one kind there is.
     """
-    spark = docs.sparkSession
     sample = F.broadcast(sample_labels(labels, "toxic", rows))  # bounded by ``rows``
     texts = docs.select("doc_id", "text")
     counted = texts.join(sample, "doc_id", "left").withColumn("label", F.when(F.col("part") < 7, F.col("label")))
     counts = materialize(count_grams(counted), "gram_counts")
-    table = spark.sparkContext.broadcast(ratio_table(log_ratios(counts)))
+    ratios = materialize(log_ratios(counts).select("gram", "seen", "ratio"), "gram_ratios")
+    compared = materialize(compare_models(texts, ratios), "compared_models")
 
-    known = compare_models(texts.join(sample.where("part >= 7"), "doc_id"), ["label"], table).toArrow()
+    known = compared.join(sample.where("part >= 7"), "doc_id").select("whole", "passage", "label").toArrow()
     features = np.column_stack((known["whole"].to_numpy(), known["passage"].to_numpy()))
     weights = [float(w) for w in fit_logistic(features, known["label"].to_numpy())]
     level = weights[0] * F.col("whole") + weights[1] * F.col("passage") + weights[2]
-    scored = compare_models(texts, ["doc_id"], table).withColumn("score", 1 / (1 + F.exp(-level)))
+    scored = compared.withColumn("score", 1 / (1 + F.exp(-level)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 

@@ -191,6 +191,19 @@ def test_classifiers_generalise(spark):
         assert held.where(F.col("predicted") == wanted).count() >= 95
 
 
+def test_every_ngram_keeps_its_own_ratio(spark):
+    """Random letters, so that there are many different n-grams."""
+    rng = random.Random(4)
+    rows = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400)), i % 2) for i in range(60)] + [(60, None, None), (60, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, label INT")
+    ratios = toxicity.log_ratios(toxicity.count_grams(docs)).cache()
+    own = {r.gram: r.ratio for r in ratios.collect()}
+    out = toxicity.compare_models(docs, ratios, group_bytes=5000).collect()
+    assert sorted(r.doc_id for r in out) == [r[0] for r in rows]
+    for r in out:
+        assert r.whole == pytest.approx(np.mean([own[g] for g in toxicity.byte_grams(rows[r.doc_id][1]).tolist()]))
+
+
 def test_main_text_of_a_page():
     model = html_text.train_model((html_text.Path(html_text.__file__).with_name(html_text.LABELLED_PAGES)).read_text())
     page = "<nav><a href='/'>Home</a></nav><article><h1>A &amp; B</h1><p>One\n  two<p>three</article><div class='comments'><p>No</p></div><script>x</script>"
