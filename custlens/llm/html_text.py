@@ -25,8 +25,8 @@ BLOCKS = frozenset(
 )
 # Never text, whatever the model says.
 SILENT = frozenset(
-    "applet audio button canvas datalist embed iframe input math noembed noframes noscript object script select style"
-    " svg template textarea title video".split()
+    "annotation annotation-xml applet audio button canvas datalist embed iframe input noembed noframes noscript object script"
+    " select style svg template textarea title video".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A start tag on the left ends an open element on the right (up to the nearest list, table or section).

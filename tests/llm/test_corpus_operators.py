@@ -211,6 +211,12 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None, model) == "" and html_text.main_text("</p><", model) in ("", "<")
 
 
+def test_formulas_stay_in_the_text():
+    model = html_text.train_model((html_text.Path(html_text.__file__).with_name(html_text.LABELLED_PAGES)).read_text())
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x \\eq 2</annotation></semantics></math>"
+    assert html_text.main_text(f"<html><body><article><p>Let {formula} hold.</p></article></body></html>", model) == "Let x=2 hold."
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id BIGINT, toxic INT, quality INT")
