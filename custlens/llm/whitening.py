@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from custlens.llm.common import materialize
 from custlens.session import ship_package
 from custlens.sources.tables import read_table
 
@@ -185,6 +186,7 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "embeddings")
     in_range = F.forall("embedding", lambda c: F.coalesce(F.abs(c.cast("double")) < GRID_LIMIT, F.lit(False)))
     rows = usable_vectors(rows.where(in_range), "embedding").select("vec_id", grid_vector("embedding").alias("vector"))
+    rows = materialize(rows, "grid_vectors")
     model = fit_whitening(rows)
     schema = "vec_id BIGINT, component INT, n BIGINT, deviation BIGINT, whitened DOUBLE, explained DOUBLE, identity_error DOUBLE"
     if model is None:
