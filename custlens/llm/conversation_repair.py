@@ -185,32 +185,33 @@ def carry_states_on(rows: Iterator[dict]) -> Iterator[dict]:
 
 
 def ordered_turns(turns: DataFrame) -> DataFrame:
-    """All turns in one order over the whole table, numbered and with their faults, stored.
+    """All turns in one order over the whole table, numbered by ``place``, stored.
 
     The order is that of :func:`repair_turns`.  The table is cut into ranges,
     which may fall inside a conversation.
     """
-    text = F.coalesce("text", F.lit(" "))
-    rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit(" ")).alias("role"), text.alias("text"))
+    role, text = (F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text"))
     # The start of the text keeps the sampled range borders short, and agrees with the order by the whole text.
     keys = [F.asc_nulls_first("conv_id"), F.asc_nulls_first("turn"), F.asc("role")]
-    rows = rows.repartitionByRange(*keys, F.substring("text", 1, 16)).sortWithinPartitions(*keys, "text")
-    rows = materialize(rows.withColumn("place", F.monotonically_increasing_id()), "ordered_turns")
+    rows = turns.select("conv_id", "turn", role, text).repartitionByRange(*keys, F.substring("text", 1, 16))
+    rows = rows.sortWithinPartitions(*keys, "text").withColumn("place", F.monotonically_increasing_id())
+    return materialize(rows, "ordered_turns")
+
+
+def turn_faults(rows: DataFrame) -> DataFrame:
+    """Each ordered turn's block, letter (see :func:`arcs`) and first fault, without its text, stored."""
     stripped = F.rtrim("text", F.lit(SPACES))
-    blank = stripped == ""
-    firsts = rows.where(~blank).groupBy("conv_id", "role", F.sha2("text", 256)).agg(F.min("place").alias("place"))
-    fault = (
-        F.when(blank, "blank")
-        .when(F.col("first").isNull(), "duplicate")
-        .when(~F.right(stripped, F.lit(1)).isin(".", "!", "?"), "truncated")
-    )
-    return materialize(
-        rows.join(firsts.select("place", F.lit(True).alias("first")), "place", "left")
-        .withColumn("fault", fault)
-        .withColumn("block", F.floor(F.col("place") / BLOCK_TURNS))
-        .drop("first"),
-        "faulty_turns",
-    )
+    fault = F.when(stripped == "", "blank").when(~F.right(stripped, F.lit(1)).isin(".", "!", "?"), "truncated")
+    initial = F.substring("role", 1, 1)
+    initial = F.when(initial.isin(*SPEAKERS), initial).otherwise("x")
+    firsts = rows.where(stripped != "").groupBy("conv_id", "role", F.sha2("text", 256)).agg(F.min("place").alias("place"))
+    marked = rows.select("conv_id", "place", initial.alias("initial"), fault.alias("fault"))
+    marked = marked.join(firsts.select("place", F.lit(True).alias("first")), "place", "left")
+    again = F.col("first").isNull() & ~F.col("fault").eqNullSafe("blank")
+    marked = marked.withColumn("fault", F.when(again, "duplicate").otherwise(F.col("fault")))
+    letter = F.when(F.col("fault").isNull(), F.col("initial")).when(F.col("fault") == "truncated", F.upper("initial")).otherwise("-")
+    block = F.floor(F.col("place") / BLOCK_TURNS)
+    return materialize(marked.select("conv_id", block.alias("block"), "place", letter.alias("letter"), "fault"), "turn_faults")
 
 
 def repair_turns(turns: DataFrame) -> DataFrame:
@@ -229,13 +230,9 @@ def repair_turns(turns: DataFrame) -> DataFrame:
     columns are ignored; an empty table gives an empty table.
     """
     rows = ordered_turns(turns)
-    initial = F.substring("role", 1, 1)
-    initial = F.when(initial.isin(*SPEAKERS), initial).otherwise("x")
-    letter = F.when(F.col("fault") == "truncated", F.upper(initial)).when(F.col("fault").isNotNull(), "-").otherwise(initial)
-    blocks = rows.groupBy("conv_id", "block").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", letter.alias("letter")))), lambda t: t["letter"]), "").alias("turns"),
-        F.min("place").alias("place"),
-    )
+    faults = turn_faults(rows)
+    letters = F.transform(F.sort_array(F.collect_list(F.struct("place", "letter"))), lambda t: t["letter"])
+    blocks = faults.groupBy("conv_id", "block").agg(F.array_join(letters, "").alias("turns"), F.min("place").alias("place"))
     key = "conv_id BIGINT, block BIGINT"
     priced = map_rows(blocks, price_blocks, f"{key}, turns STRING, costs ARRAY<INT>")
     ended = map_rows(in_order(priced, F.desc("block")), carry_prices_back, f"{key}, turns STRING, last BOOLEAN, end ARRAY<INT>")
@@ -258,7 +255,8 @@ def repair_turns(turns: DataFrame) -> DataFrame:
     costs = F.when(F.col("edit") == "delete", DELETE).otherwise(
         F.when(F.col("edit") == "rerole", REROLE).otherwise(KEEP) + F.when(F.col("fault") == "truncated", TRUNCATED).otherwise(0)
     )
-    edited = edits.where(F.col("edit") != "insert").join(rows.drop("conv_id", "block"), "place").select(
+    edited = edits.where(F.col("edit") != "insert").join(faults.select("place", "fault"), "place")
+    edited = edited.join(rows.drop("conv_id"), "place").select(
         "conv_id", "block", "position", "edit", costs.alias("cost"), "turn",
         F.coalesce("given", "role").alias("role"), "text", F.col("role").alias("old_role"), "fault",
     )
