@@ -4,12 +4,19 @@
     python -m custlens --list
 
 The result is written as Parquet (``--format`` picks another Spark format).
+
+A refresh job resumes where its last run stopped if it gets the same state
+folder again, and then reads only what is new:
+
+    python -m custlens scheduled_document_runs /data/tables /data/out/runs --state /data/state/runs --interval 60
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from datetime import timedelta
 
 from custlens.plans import (
     document_jobs,
@@ -76,6 +83,7 @@ JOBS = {
     "match_documents": document_jobs.match_documents,
     "load_collection_with_stages": document_jobs.load_collection_with_stages,
     "typed_customer_load": document_jobs.typed_customer_load,
+    "typed_record_load": document_jobs.typed_record_load,
     "collection_json_export": document_jobs.collection_json_export,
     "copy_matching_documents": document_jobs.copy_matching_documents,
     "collection_schema_inference": document_jobs.collection_schema_inference,
@@ -86,6 +94,7 @@ JOBS = {
     "per_user_custom_logic": misc_jobs.per_user_custom_logic,
     "user_sessions": misc_jobs.user_sessions_report,
     "collection_summary_refresh": stream_jobs.collection_summary_refresh,
+    "scheduled_document_runs": stream_jobs.scheduled_document_runs,
     "rfm_refresh_stream": stream_jobs.rfm_refresh_stream,
     "cohort_funnel_refresh_stream": stream_jobs.cohort_funnel_refresh_stream,
     "event_file_ingest_stream": stream_jobs.event_file_ingest_stream,
@@ -100,6 +109,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("out", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument("--state", help="folder where a refresh job keeps its progress (default: a new one per run)")
+    parser.add_argument("--interval", type=float, help="seconds between the runs of a scheduled job")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -110,8 +121,20 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job, root and out are required")
     if args.job not in JOBS:
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = JOBS[args.job]
+    takes = inspect.signature(job).parameters
+    options = {}
+    for name, given in (("base", args.state), ("interval", args.interval and timedelta(seconds=args.interval))):
+        if given:
+            if name not in takes:
+                parser.error(f"{args.job} takes no {'--state' if name == 'base' else '--interval'}")
+            options[name] = given
     spark = build_session(app_name=f"custlens-{args.job}")
-    JOBS[args.job](spark, args.root).write.mode("overwrite").format(args.format).save(args.out)
+    if "output" in takes:
+        # The job keeps its own result, replacing only what has changed.
+        job(spark, args.root, output=args.out, **options)
+    else:
+        job(spark, args.root, **options).write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

@@ -12,6 +12,8 @@ quotes and non-numeric numbers (NaN, Infinity) are rejected in both modes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,23 +31,46 @@ def _options(strict: bool) -> dict[str, str]:
     }
 
 
-def one_json_object(text: Column, strict: bool = True) -> Column:
-    """True when the text is one JSON object and nothing else.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used, in filters too."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
 
-    Spark's reader ignores what follows the first value.  Here the text is
-    read as a field of another object, in front of a second field: anything
-    after the object then breaks the reading or adds a field.
+def read_json(c: Column | str, use: Callable[[Column], Column], strict: bool = True) -> Column:
+    """``use`` of the JSON object in a text, as a variant; NULL unless the text is one object and nothing else.
+
+    The text is parsed once, however often ``use`` refers to it.  Spark's
+    reader ignores what follows the first value, so the text is read as a field
+    of another object, in front of a second field: anything after the object
+    then breaks the reading or adds a field.
     """
+    text = F.col(c) if isinstance(c, str) else c
     framed = F.from_json(F.concat(F.lit('{"doc":'), text, F.lit(',"end":0}')), _OBJECT, _options(strict))
-    kind = F.schema_of_variant(framed["doc"])
-    whole = (F.size(framed) == 2) & F.map_contains_key(framed, "end") & kind.startswith("OBJECT")
-    return F.coalesce(whole, F.lit(False))
+
+    def checked(read: Column) -> Column:
+        return F.when((F.size(read) == 2) & F.map_contains_key(read, "end"), use(read["doc"]))
+
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), _once(framed, checked))
+
+
+def one_json_object(c: Column | str, strict: bool = True) -> Column:
+    """True when the text is one JSON object and nothing else."""
+    return F.coalesce(read_json(c, lambda doc: F.lit(True), strict), F.lit(False))
+
+
+def object_fields(v: Column) -> Column:
+    """A JSON object's fields as ``map<string, variant>``; NULL for any other JSON type."""
+    return F.try_variant_get(v, "$", "map<string,variant>")
 
 
 def json_object(c: Column | str, strict: bool = True) -> Column:
     """JSON object text to ``map<string, variant>``; NULL when unreadable."""
-    text = F.col(c) if isinstance(c, str) else c
-    return F.when(one_json_object(text, strict), F.from_json(text, _OBJECT, _options(strict)))
+    return read_json(c, object_fields, strict)
+
+
+def json_field(doc: Column, name: str) -> Column:
+    """A top-level field of an object given as a variant; NULL when absent."""
+    return F.try_variant_get(doc, f'$["{name}"]', "variant")
 
 
 def json_type(v: Column) -> Column:
@@ -75,42 +100,14 @@ def json_is_string(v: Column) -> Column:
 
 def json_double(v: Column) -> Column:
     """A JSON number as DOUBLE; NULL for any other JSON type."""
-    return F.when(json_is_number(v), F.try_variant_get(v, "$", "double"))
+    return _once(v, lambda x: F.when(json_is_number(x), F.try_variant_get(x, "$", "double")))
 
 
 def json_long(v: Column) -> Column:
     """A JSON integer as BIGINT; NULL for any other JSON type."""
-    return F.when(json_is_integer(v), F.try_variant_get(v, "$", "bigint"))
+    return _once(v, lambda x: F.when(json_is_integer(x), F.try_variant_get(x, "$", "bigint")))
 
 
 def json_text(v: Column) -> Column:
     """A JSON string's text; NULL for any other JSON type."""
-    return F.when(json_is_string(v), F.try_variant_get(v, "$", "string"))
-
-
-_CORRUPT = "_corrupt"
-
-
-def json_fields(c: Column | str, names, strict: bool = True) -> Column:
-    """Read only the named top-level fields of a JSON object, as variants.
-
-    Cheaper than :func:`json_object` when a few fields are needed: the text is
-    still validated in full, but only these fields are materialised.  Use
-    :func:`json_readable` on the result to tell an object from broken text.
-    """
-    text = F.col(c) if isinstance(c, str) else c
-    schema = T.StructType(
-        [T.StructField(n, T.VariantType()) for n in names] + [T.StructField(_CORRUPT, T.StringType())]
-    )
-    options = {**_options(strict), "columnNameOfCorruptRecord": _CORRUPT}
-    return F.when(one_json_object(text, strict), F.from_json(text, schema, options))
-
-
-def json_readable(fields: Column) -> Column:
-    """True when the text read by :func:`json_fields` was one JSON object."""
-    return F.coalesce(fields.isNotNull() & fields.getField(_CORRUPT).isNull(), F.lit(False))
-
-
-def json_field_text(fields: Column, name: str) -> Column:
-    """A field read by :func:`json_fields` as text when it is a JSON string of a readable object."""
-    return F.when(json_readable(fields), json_text(fields.getField(name)))
+    return _once(v, lambda x: F.when(json_is_string(x), F.try_variant_get(x, "$", "string")))

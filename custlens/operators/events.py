@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from custlens.functions.json import json_field, json_object, json_text, read_json
 from custlens.functions.times import day_label, parse_time_text
 
 # Event names the app emits.  Anything else (other case, padding, look-alike
@@ -63,11 +64,14 @@ def filter_event_attributes(events: DataFrame, predicate, props: str = "props",
     ``predicate`` receives the attributes as ``map<string, variant>`` (NULL when
     the text is not a JSON object) and returns a boolean Column; NULL drops.
     """
-    from custlens.functions.json import json_object
-
     return events.where(F.coalesce(predicate(json_object(props, strict=strict)), F.lit(False)))
 
 
+def event_channel(props: str = "props") -> Column:
+    """The channel named in an event's JSON attributes; NULL when they are unreadable or it is not text."""
+    return read_json(props, lambda attributes: json_text(json_field(attributes, "channel")))
+
+
 def filter_user_attributes(events: DataFrame, users: DataFrame, predicate, key: str = "user_id") -> DataFrame:
     """Keep events of users with any profile row matching ``predicate``.
 

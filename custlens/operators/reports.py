@@ -1,4 +1,4 @@
-"""Report helpers: named views with SQL, ordered previews, and caller logic per user.
+"""Report helpers: named views with SQL, and caller logic per user.
 
 ``apply_per_user`` streams each user's events, in time order, through caller
 logic without ever holding a user's whole history: rows are hash-partitioned
@@ -35,13 +35,6 @@ def first_document(df: DataFrame, *order_by: str) -> DataFrame:
     return df.orderBy(*order_by).limit(1)
 
 
-def preview(df: DataFrame, *order_by: str, n: int = 20) -> DataFrame:
-    """The leading ``n`` rows in the given order (Spark plans a top-k, not a full sort)."""
-    if not order_by:
-        raise ValueError("preview needs an order")
-    return df.orderBy(*order_by).limit(n)
-
-
 def count_rows(df: DataFrame) -> DataFrame:
     """Row count as a one-row frame."""
     return df.agg(F.count(F.lit(1)).alias("count"))

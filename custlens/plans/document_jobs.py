@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from custlens.functions.json import json_fields, json_readable
-from custlens.sources import collections as col
+from custlens.functions.json import one_json_object
+from custlens.schemas import AUDIT_ENTRY
 from custlens.session import ensure_utc, job_dir
+from custlens.sources import collections as col
+from custlens.sources.records import load_records
 from custlens.sources.tables import read_table
 
 TEST_COLLECTION = "spark"
 CUSTOMER_COLLECTION = "customer"
+AUDIT_COLLECTION = "audit_log"
 MATCHED_COLLECTION = "spark_matched"
 TEST_THRESHOLD = 5
 
@@ -53,7 +57,7 @@ def collection_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def count_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents per collection, and how many bodies are not readable JSON objects."""
     store = store_of(spark, root)
-    readable = json_readable(json_fields("body", [], strict=False))
+    readable = one_json_object("body", strict=False)
     return store.groupBy("collection").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count(F.when(~readable, 1)).alias("bodies_unreadable"),
@@ -81,6 +85,14 @@ def typed_customer_load(spark: SparkSession, root: str) -> DataFrame:
     return col.typed_users(col.load_collection(store_of(spark, root), CUSTOMER_COLLECTION))
 
 
+def typed_record_load(
+    spark: SparkSession, root: str, collection: str = AUDIT_COLLECTION, record: StructType = AUDIT_ENTRY
+) -> DataFrame:
+    """A collection as records of a declared type, by default the audit log with its nested users."""
+    documents = store_of(spark, root).where(F.col("collection") == collection)
+    return load_records(documents, record, body="body", keep=("doc_id",))
+
+
 def export_customers_json(users: DataFrame, path: str) -> DataFrame:
     """Write typed users as compact JSON Lines (keys id, name, age; NULL fields omitted)."""
     exported = users.select("doc_id", col.documents_to_json("id", "name", "age").alias("json"))
@@ -115,7 +127,7 @@ _QUOTED = """regexp_replace(body, '([{{,]\\s*)([A-Za-z_][A-Za-z0-9_]*)\\s*:', '\
 _GUARD = f"CASE WHEN json_valid({_QUOTED.format()}) THEN {_QUOTED.format()} END"
 _READ = f"""
 WITH d AS (
-  SELECT doc_id, collection, body, {_GUARD} AS j FROM doc_store
+  SELECT doc_id, collection, body, written_at, {_GUARD} AS j FROM doc_store
 ), r AS (
   SELECT *, coalesce(json_valid(j) AND json_type(j) = 'OBJECT', false) AS ok FROM d
 ), t AS (
@@ -138,6 +150,16 @@ SELECT count(*) AS total, count(*) FILTER (WHERE test > 5) AS matched,
   arg_min(doc_id, (test, doc_id)) FILTER (WHERE test > 5) AS first_doc_id
 FROM t"""
 
+SCHEDULED_DOCUMENT_RUNS_SQL = _READ + """
+, r2 AS (
+  SELECT date_trunc('minute', written_at) + INTERVAL 1 MINUTE AS run_time, count(*) AS new_documents,
+    count(*) FILTER (WHERE test > 5) AS found, min((test, doc_id)) FILTER (WHERE test > 5) AS first
+  FROM t GROUP BY ALL
+)
+SELECT run_time, new_documents, sum(new_documents) OVER w AS total, sum(found) OVER w AS matched,
+  (min(first) OVER w)[2] AS first_doc_id
+FROM r2 WINDOW w AS (ORDER BY run_time)"""
+
 COPY_MATCHING_DOCUMENTS_SQL = _READ + "\nSELECT doc_id, body FROM t WHERE test > 5"
 
 LOAD_COLLECTION_WITH_STAGES_SQL = _READ + "\nSELECT doc_id, test, CAST(floor(test / 10) AS BIGINT) AS bucket FROM t WHERE test > 5"
@@ -159,6 +181,17 @@ SELECT doc_id,
          THEN TRY_CAST(json_extract_string(j, '$.age') AS INTEGER) END AS age
 FROM r"""
 
+TYPED_RECORD_LOAD_SQL = f"""
+WITH d AS (SELECT doc_id, {_GUARD} AS j FROM doc_store WHERE collection = 'audit_log'),
+r AS (SELECT * FROM d WHERE coalesce(json_valid(j) AND json_type(j) = 'OBJECT', false))
+SELECT doc_id,
+  CASE WHEN json_type(j, '$.action') = 'VARCHAR' THEN json_extract_string(j, '$.action') END AS action,
+  CASE WHEN json_type(j, '$.user') = 'OBJECT' THEN {{
+    'id': CASE WHEN json_type(j, '$.user.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(j, '$.user.id') AS BIGINT) END,
+    'ip': CASE WHEN json_type(j, '$.user.ip') = 'VARCHAR' THEN json_extract_string(j, '$.user.ip') END}} END AS user,
+  CASE WHEN json_type(j, '$.detail') = 'VARCHAR' THEN json_extract_string(j, '$.detail') END AS detail
+FROM r"""
+
 COLLECTION_JSON_EXPORT_SQL = f"""
 WITH u AS ({TYPED_CUSTOMER_LOAD_SQL})
 SELECT doc_id, '{{' || concat_ws(',',

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from custlens.functions.json import json_field_text, json_fields, json_text
+from custlens.functions.json import json_text
 from custlens.functions.times import duckdb_time_sql
 from custlens.operators import events as ev
 from custlens.operators import funnel as fn
@@ -88,7 +88,7 @@ def cube_counts_leaf(spark: SparkSession, root: str) -> DataFrame:
         parsed.select(
             "name",
             F.to_date("event_time").alias("day"),
-            json_field_text(json_fields("props", ["channel"]), "channel").alias("channel"),
+            ev.event_channel().alias("channel"),
         )
         .groupBy("name", "day", "channel")
         .agg(F.count(F.lit(1)).alias("events"))
@@ -128,8 +128,7 @@ def funnel_in_period(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_by_event_attribute(spark: SparkSession, root: str) -> DataFrame:
     """Unordered funnel per event channel, read from the events' JSON attributes."""
-    channel = json_field_text(json_fields("props", ["channel"]), "channel")
-    steps = step_events_of(spark, root).withColumn("channel", channel).where(F.col("channel").isNotNull())
+    steps = step_events_of(spark, root).withColumn("channel", ev.event_channel()).where(F.col("channel").isNotNull())
     return fn.unordered_funnel(steps, STEPS, ["channel"])
 
 

@@ -18,6 +18,7 @@ from custlens.plans.rfm_jobs import AS_OF, RFM_VALUE_GROUPS_SQL
 from custlens.session import ensure_utc, job_dir
 from custlens.sources.tables import read_table
 from custlens.streaming import refresh as rf
+from custlens.streaming import scheduled
 
 ONE_DAY = timedelta(days=1)
 
@@ -89,6 +90,26 @@ def ordered_funnel_refresh_stream(
     return rf.read_depth(spark, depth, ev.DEFAULT_STEPS)
 
 
+def scheduled_document_runs(
+    spark: SparkSession,
+    root: str,
+    base: str | None = None,
+    output: str | None = None,
+    interval: timedelta = timedelta(minutes=1),
+    trigger: str = "available_now",
+) -> DataFrame:
+    """The document job run every minute: what each run found, one logged row per run.
+
+    ``base`` holds the job's state: a later start with the same folder reads
+    only new documents.  ``output`` is the run log's folder (default: inside ``base``).
+    """
+    base = base or job_dir(spark, "document_runs")
+    state, ck, log = rf.state_dirs(base, "runs", "checkpoint", "log")
+    output = output or log
+    rf.run(_input(spark, root, "doc_store"), scheduled.document_run_handler(spark, state, output, interval), ck, trigger)
+    return scheduled.read_document_runs(spark, output)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the final state of the refresh jobs.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +40,18 @@ USER = T.StructType(
 )
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Bind a table to a record type by field name, casting each field explicitly.
+# An entry of the audit log, with the user who acted.
+AUDIT_ENTRY = T.StructType(
+    [
+        T.StructField("action", T.StringType()),
+        T.StructField("user", T.StructType([T.StructField("id", T.LongType()), T.StructField("ip", T.StringType())])),
+        T.StructField("detail", T.StringType()),
+    ]
+)
+
+
+def conform(df: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Bind a table to a record type by field name, casting each field explicitly, after the columns in ``keep``.
 
     Time fields held as text are parsed with the producers' layouts; other
     casts are ANSI-safe (``try_cast``).  A missing field raises instead of
@@ -57,9 +69,4 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif source[f.name] != f.dataType.simpleString():
             c = c.try_cast(f.dataType)
         cols.append(c.alias(f.name))
-    return df.select(*cols)
-
-
-def map_columns(df: DataFrame, **exprs) -> DataFrame:
-    """Add or replace columns from expressions (a thin, named ``withColumns``)."""
-    return df.withColumns(exprs)
+    return df.select(*keep, *cols)

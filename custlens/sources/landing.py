@@ -2,51 +2,26 @@
 
 Lines come as ``file_name, line_no, line``.  The second path segment of the
 file name tells the kind (``landing/events/...`` or ``landing/trades/...``).
-A line is parsed once with a declared schema whose fields are variants, so the
-JSON type of every value is known; a corrupt-record column flags text that is
-not one strict JSON object.
+A line is parsed once, as one strict JSON object whose values keep their JSON
+types.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from custlens.functions.json import one_json_object, json_is_integer, json_is_number, json_is_string
-from custlens.functions.times import parse_time_text
-
-_CORRUPT = "_corrupt"
-
-# Declared layout of a landed line.  Values stay variants so their JSON types
-# can be checked; other keys are ignored.
-EVENT_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.VariantType()),
-        T.StructField("name", T.VariantType()),
-        T.StructField("userId", T.VariantType()),
-        T.StructField("eventTime", T.VariantType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
+from custlens.functions.json import (
+    json_double,
+    json_field,
+    json_is_integer,
+    json_is_number,
+    json_is_string,
+    json_long,
+    json_text,
+    read_json,
 )
-TRADE_LINE_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.VariantType()),
-        T.StructField("userId", T.VariantType()),
-        T.StructField("payTime", T.VariantType()),
-        T.StructField("amount", T.VariantType()),
-        T.StructField(_CORRUPT, T.StringType()),
-    ]
-)
-
-_STRICT = {
-    "allowUnquotedFieldNames": "false",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "allowNumericLeadingZeros": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-}
+from custlens.functions.times import parse_time_text
 
 # Rejection reasons, in the order the checks run.
 REASONS = ("not_json", "bad_id", "bad_user", "bad_field", "bad_time")
@@ -62,34 +37,39 @@ def _trimmed() -> Column:
     return F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
 
 
-def _checked(lines: DataFrame, schema: T.StructType, field: str, field_ok, time_key: str) -> DataFrame:
-    text = _trimmed()
-    parsed = lines.select("file_name", "line_no", "line", text.alias("_text")).where(
-        F.col("_text") != ""
-    ).withColumn("_j", F.when(one_json_object(F.col("_text")), F.from_json("_text", schema, _STRICT)))
-    j = F.col("_j")
-    time_v = j.getField(time_key)
-    parsed_time = F.when(json_is_string(time_v), parse_time_text(F.try_variant_get(time_v, "$", "string")))
-    reason = (
-        F.when(j.isNull() | j.getField(_CORRUPT).isNotNull(), "not_json")
-        .when(~json_is_integer(j.getField("id")), "bad_id")
-        .when(~json_is_integer(j.getField("userId")), "bad_user")
-        .when(~field_ok(j.getField(field)), "bad_field")
-        .when(parsed_time.isNull(), "bad_time")
-    )
-    return parsed.withColumn("reason", reason).withColumn("_time", parsed_time)
+def _checked(lines: DataFrame, field: str, field_ok, time_key: str) -> DataFrame:
+    """Lines that aren't empty, with ``reason`` and the parsed ``fields``: id, user, value and time."""
+
+    def check(doc: Column) -> Column:
+        id_, user, value, time = (json_field(doc, name) for name in ("id", "userId", field, time_key))
+        parsed = parse_time_text(json_text(time))
+        reason = (
+            F.when(~json_is_integer(id_), "bad_id")
+            .when(~json_is_integer(user), "bad_user")
+            .when(~field_ok(value), "bad_field")
+            .when(parsed.isNull(), "bad_time")
+            .otherwise("")
+        )
+        return F.struct(
+            reason.alias("reason"), json_long(id_).alias("id"), json_long(user).alias("user"),
+            value.alias("value"), parsed.alias("time"),
+        )
+
+    read = lines.select("file_name", "line_no", "line", _trimmed().alias("text")).where(F.col("text") != "")
+    read = read.select("file_name", "line_no", "line", read_json("text", check).alias("fields"))
+    return read.withColumn("reason", F.nullif(F.coalesce("fields.reason", F.lit("not_json")), F.lit("")))
 
 
 def checked_event_lines(lines: DataFrame) -> DataFrame:
     """Non-empty event lines with ``reason`` (NULL when valid) and the parsed fields."""
     events = lines.where(F.col("file_name").startswith("landing/events/"))
-    return _checked(events, EVENT_LINE_SCHEMA, "name", json_is_string, "eventTime")
+    return _checked(events, "name", json_is_string, "eventTime")
 
 
 def checked_trade_lines(lines: DataFrame) -> DataFrame:
     """Non-empty trade lines with ``reason`` (NULL when valid) and the parsed fields."""
     trades = lines.where(F.col("file_name").startswith("landing/trades/"))
-    return _checked(trades, TRADE_LINE_SCHEMA, "amount", json_is_number, "payTime")
+    return _checked(trades, "amount", json_is_number, "payTime")
 
 
 def _first_per_id(valid: DataFrame) -> DataFrame:
@@ -100,16 +80,15 @@ def _first_per_id(valid: DataFrame) -> DataFrame:
 
 def typed_events(checked: DataFrame) -> DataFrame:
     """Valid event lines as typed events, one per id: event_id, name, user_id, event_time, file_name, line_no."""
-    j = F.col("_j")
     valid = checked.where(F.col("reason").isNull()).select(
         "file_name",
         "line_no",
-        F.try_variant_get(j.getField("id"), "$", "bigint").alias("_id"),
+        F.col("fields.id").alias("_id"),
         F.struct(
-            F.try_variant_get(j.getField("id"), "$", "bigint").alias("event_id"),
-            F.try_variant_get(j.getField("name"), "$", "string").alias("name"),
-            F.try_variant_get(j.getField("userId"), "$", "bigint").alias("user_id"),
-            F.col("_time").alias("event_time"),
+            F.col("fields.id").alias("event_id"),
+            json_text(F.col("fields.value")).alias("name"),
+            F.col("fields.user").alias("user_id"),
+            F.col("fields.time").alias("event_time"),
         ).alias("_row"),
     )
     return _first_per_id(valid)
@@ -117,16 +96,15 @@ def typed_events(checked: DataFrame) -> DataFrame:
 
 def typed_trades(checked: DataFrame) -> DataFrame:
     """Valid trade lines as typed trades, one per id: trade_id, user_id, pay_time, amount, file_name, line_no."""
-    j = F.col("_j")
     valid = checked.where(F.col("reason").isNull()).select(
         "file_name",
         "line_no",
-        F.try_variant_get(j.getField("id"), "$", "bigint").alias("_id"),
+        F.col("fields.id").alias("_id"),
         F.struct(
-            F.try_variant_get(j.getField("id"), "$", "bigint").alias("trade_id"),
-            F.try_variant_get(j.getField("userId"), "$", "bigint").alias("user_id"),
-            F.col("_time").alias("pay_time"),
-            F.try_variant_get(j.getField("amount"), "$", "double").alias("amount"),
+            F.col("fields.id").alias("trade_id"),
+            F.col("fields.user").alias("user_id"),
+            F.col("fields.time").alias("pay_time"),
+            json_double(F.col("fields.value")).alias("amount"),
         ).alias("_row"),
     )
     return _first_per_id(valid)

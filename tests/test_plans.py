@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from custlens.plans import funnel_jobs, rfm_jobs
+from custlens.plans import document_jobs, funnel_jobs, ingest_jobs, rfm_jobs
 
 
 def plan_text(df) -> str:
@@ -53,3 +53,10 @@ def test_cube_runs_over_leaf_cells(spark, sf001, static_plans):
     # The expand for the eight groupings sits above the leaf aggregation.
     assert text.index("Expand") < text.rindex("HashAggregate")
     assert _shuffles(text) == 2
+
+
+@pytest.mark.parametrize("job,most", [(funnel_jobs.cube_counts_leaf, 1), (ingest_jobs.landing_quarantine_report, 4), (document_jobs.match_documents, 2)])
+def test_each_json_text_is_parsed_once(spark, sf001, job, most):
+    """A filter may parse once more than the columns it is pushed below; two kinds of lines are two scans."""
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.count("from_json") <= most
