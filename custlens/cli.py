@@ -19,6 +19,7 @@ import sys
 from datetime import timedelta
 
 from custlens.plans import (
+    activity_jobs,
     document_jobs,
     event_jobs,
     funnel_jobs,
@@ -71,6 +72,9 @@ JOBS = {
     "ordered_funnel_by_age_band": funnel_jobs.ordered_funnel_by_age_band,
     "funnel_step_latency": funnel_jobs.funnel_step_latency,
     "user_retention_weeks": funnel_jobs.user_retention_weeks,
+    "active_users_by_day": activity_jobs.active_users_by_day,
+    "event_path_transitions": activity_jobs.event_path_transitions,
+    "channel_revenue_attribution": activity_jobs.channel_revenue_attribution,
     "conform_user_events": event_jobs.conform_user_events,
     "dedupe_redelivered_events": event_jobs.dedupe_redelivered_events,
     "event_quality_report": event_jobs.event_quality_report,
