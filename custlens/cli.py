@@ -43,6 +43,8 @@ JOBS = {
     "rfm_segment_transitions": rfm_jobs.rfm_segment_transitions_report,
     "rfm_monthly_snapshots": rfm_jobs.rfm_monthly_snapshots_report,
     "rfm_segment_by_gender": rfm_jobs.rfm_segment_by_gender_report,
+    "rfm_learned_segments": rfm_jobs.rfm_learned_segments,
+    "purchase_forecast_job": rfm_jobs.purchase_forecast_job,
     "rfm_quintile_scores": rfm_jobs.rfm_quintile_scores_report,
     "segment_revenue_share": rfm_jobs.segment_revenue_share_report,
     "trade_users_without_profile": rfm_jobs.trade_users_without_profile_report,
@@ -104,6 +106,7 @@ JOBS = {
     "event_file_ingest_stream": stream_jobs.event_file_ingest_stream,
     "step_day_counts_stream": stream_jobs.step_day_counts_stream,
     "ordered_funnel_refresh_stream": stream_jobs.ordered_funnel_refresh_stream,
+    "unpaid_checkout_stream": stream_jobs.unpaid_checkout_stream,
 }
 
 

@@ -7,18 +7,22 @@ reports is fixed (2024-04-01) so results are reproducible.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custlens.functions.ratios import ratio
 from custlens.functions.times import duckdb_time_sql
-from custlens.operators import rfm
+from custlens.operators import rfm, segments
 from custlens.operators.profiles import current_profiles, gender_code
 from custlens.session import ensure_utc, job_dir
-from custlens.sources.tables import read_table
+from custlens.sources.tables import read_table, stored
 
 AS_OF = "2024-04-01"
 LOOKBACK_DAYS = 30
+FORECAST_MONTH = "2024-03-01"
+RFM_MEASURES = ("recency", "frequency", "monetary")
 
 
 def month_starts(first: str, last: str) -> tuple[str, ...]:
@@ -204,6 +208,38 @@ def trade_users_without_profile_report(spark: SparkSession, root: str) -> DataFr
     return per_user.join(profiled, "user_id", "left_anti")
 
 
+def rfm_learned_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Eight customer segments found in the recency, frequency and monetary values themselves, biggest spenders first."""
+    payments = trades_of(spark, root).where("user_id IS NOT NULL AND pay_time IS NOT NULL")
+    metrics = rfm.rfm_metrics(payments, AS_OF).where("monetary IS NOT NULL").select("user_id", *RFM_MEASURES)
+    return segments.learned_segments(stored(metrics, "rfm_metrics"), RFM_MEASURES, by="monetary")
+
+
+def payments_known_at(raw: DataFrame, moment: str | None = None) -> DataFrame:
+    """Payments as the trades table told them before ``moment``: later corrections and late records don't count yet."""
+    if moment:
+        raw = raw.where(F.col("ingest_time") < F.lit(moment).cast("timestamp"))
+    return rfm.current_trades(raw).where("user_id IS NOT NULL AND pay_time IS NOT NULL")
+
+
+def purchase_forecast_job(spark: SparkSession, root: str, month: str = FORECAST_MONTH) -> DataFrame:
+    """Each earlier customer's chance to pay in ``month`` (its first day), and whether they did.
+
+    The forecast knows only what had arrived when the month began.  It learns
+    from the month before: how customers who then paid had behaved until then.
+    """
+    ensure_utc(spark)
+    raw = read_table(spark, root, "trades")
+    begins = date.fromisoformat(month)
+    before, after = (str((begins + timedelta(days=d)).replace(day=1)) for d in (-1, 31))
+    known = payments_known_at(raw, month)
+    earlier = segments.payment_habits(payments_known_at(raw, before), before)
+    past = earlier.join(segments.paid_between(known, before, month), "user_id", "left").na.fill({"paid": False})
+    chances = segments.purchase_chances(stored(past, "past_payers"), segments.payment_habits(known, month))
+    paid = segments.paid_between(payments_known_at(raw), month, after)
+    return chances.join(paid, "user_id", "left").na.fill({"paid": False})
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for tests: the same reports written independently.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custlens.operators import events as ev
 from custlens.functions.times import duckdb_time_sql
+from custlens.plans.activity_jobs import FIRST_ARRIVALS_SQL
 from custlens.plans.rfm_jobs import AS_OF, RFM_VALUE_GROUPS_SQL
 from custlens.session import ensure_utc, job_dir
 from custlens.sources.tables import read_table
@@ -79,6 +80,16 @@ def step_day_counts_stream(
     return rf.read_step_day_counts(spark, table)
 
 
+def unpaid_checkout_stream(
+    spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
+) -> DataFrame:
+    """Checkouts that no payment followed within a day, kept current as events arrive, late payments included."""
+    base = base or job_dir(spark, "unpaid_checkouts")
+    log, ck = rf.state_dirs(base, "first_arrivals", "checkpoint")
+    rf.run(_input(spark, root, "user_events"), rf.checkout_handler(spark, log), ck, trigger)
+    return rf.read_unpaid_checkouts(spark, log)
+
+
 def ordered_funnel_refresh_stream(
     spark: SparkSession, root: str, base: str | None = None, trigger: str = "available_now"
 ) -> DataFrame:
@@ -120,6 +131,13 @@ WITH p AS (
 f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingest_time) AS rn FROM k) WHERE rn = 1)
 SELECT name, day, count(*) AS events, count(DISTINCT user_id) AS users FROM f GROUP BY ALL"""
 
+UNPAID_CHECKOUTS_SQL = f"""
+WITH e AS ({FIRST_ARRIVALS_SQL})
+SELECT event_id, user_id, t AS checkout_time FROM e c
+WHERE name = 'checkout' AND NOT EXISTS (
+  SELECT 1 FROM e p WHERE p.name = 'pay' AND p.user_id = c.user_id
+    AND (p.t, p.event_id) > (c.t, c.event_id) AND p.t <= c.t + INTERVAL 1 DAY)"""
+
 RFM_REFRESH_SQL = f"""
 WITH g AS ({RFM_VALUE_GROUPS_SQL})
 SELECT user_id, recency, frequency, monetary, first_order_time, last_order_time, group_id FROM g"""

@@ -35,6 +35,7 @@ from pyspark.sql.utils import AnalysisException
 from custlens.operators import dedupe, rfm
 from custlens.operators import events as ev
 from custlens.operators import funnel as fn
+from custlens.operators.timeline import with_nearest
 from custlens.sources import collections as col
 from custlens.sources import landing
 
@@ -218,6 +219,50 @@ def read_step_day_counts(spark: SparkSession, log: str) -> DataFrame:
     )
 
 
+# --- checkouts without a payment -------------------------------------------------------
+
+
+def checkout_handler(spark: SparkSession, log: str, names: tuple[str, str] = ("checkout", "pay")) -> BatchHandler:
+    """Per batch: the first arrival of each event id, with its name only if it is a checkout or a payment.
+
+    Other events count too: an earlier arrival may show that what looked like
+    a checkout is another event.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name = F.when(F.col("name").isin(*names), F.col("name")).alias("name")
+        rows = ev.parsed_events(batch).select("event_id", name, "user_id", "event_time", "ingest_time")
+        write_change(dedupe.first_arrival(rows), log, batch_id)
+
+    return handle
+
+
+def read_unpaid_checkouts(
+    spark: SparkSession,
+    log: str,
+    names: tuple[str, str] = ("checkout", "pay"),
+    within: timedelta = timedelta(days=1),
+    over_by: str | None = None,
+) -> DataFrame:
+    """Checkouts that no payment of the same user followed ``within`` a day, as known now.
+
+    A payment that arrives late withdraws the checkouts it settles: they are
+    missing from the next read.  ``over_by`` keeps only checkouts whose day was
+    over by that time, to remind no one too early; by default every day counts as over.
+    """
+    changes = read_log(spark, log)
+    if changes is None:
+        return spark.createDataFrame([], "event_id BIGINT, user_id BIGINT, checkout_time TIMESTAMP")
+    events = dedupe.first_arrival(changes.drop("batch_id")).where("user_id IS NOT NULL AND event_time IS NOT NULL AND name IS NOT NULL")
+    payment = F.when(F.col("name") == names[1], F.col("event_time"))
+    followed = with_nearest(events, "paid_at", payment, ("event_time", "event_id"), after=True)
+    limit = F.col("event_time") + F.lit(within)
+    unpaid = followed.where((F.col("name") == names[0]) & ~F.coalesce(F.col("paid_at") <= limit, F.lit(False)))
+    if over_by:
+        unpaid = unpaid.where(limit < F.lit(over_by).cast("timestamp"))
+    return unpaid.select("event_id", "user_id", F.col("event_time").alias("checkout_time"))
+
+
 # --- ordered funnel depth -------------------------------------------------------------
 
 

@@ -2,6 +2,7 @@
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from custlens.functions.times import duckdb_time_sql
 from custlens.operators import events as ev
-from custlens.plans import document_jobs, funnel_jobs, ingest_jobs, rfm_jobs
+from custlens.plans import document_jobs, funnel_jobs, ingest_jobs, rfm_jobs, stream_jobs
 from custlens.sources import landing
 from custlens.streaming import refresh as rf
 from tests.conftest import assert_same_rows, duck_query
@@ -148,3 +149,32 @@ def test_batches_without_step_events(spark, tmp_path):
     assert rf.read_depth(spark, depth_log).count() == 0
     handler(spark.createDataFrame(rows2, schema).withColumn("ingest_time", F.current_timestamp()), 1)
     assert [(r.user_id, r.depth, r.converted) for r in rf.read_depth(spark, depth_log).collect()] == [(7, 2, False)]
+
+
+@pytest.mark.parametrize("order", ORDERS)
+def test_unpaid_checkouts_whatever_the_order(spark, sf001, order):
+    folder, schema = _split(spark, sf001, "user_events", "ingest_time")
+    base = tempfile.mkdtemp()
+    log = os.path.join(base, "log")
+    _feed(spark, folder, schema, order, lambda: rf.checkout_handler(spark, log), base)
+    assert_same_rows(rf.read_unpaid_checkouts(spark, log), duck_query(sf001, stream_jobs.UNPAID_CHECKOUTS_SQL))
+
+
+def test_a_late_payment_withdraws_a_checkout(spark, tmp_path):
+    """Made-up events of two users; the second checkout of the first is paid exactly a day later."""
+    event = "event_id BIGINT, name STRING, user_id BIGINT, event_time STRING, props STRING, ingest_time TIMESTAMP"
+    arrived = datetime(2024, 1, 5)
+    batches = [
+        [(1, "checkout", 7, "2024-1-1 9:0:0", None, arrived), (2, "checkout", 8, "2024-1-1 9:0:0", None, arrived), (3, "checkout", 7, "2024-1-2 8:0:0", None, arrived)],
+        [(4, "pay", 7, "2024-1-3 8:0:0", None, arrived), (5, "pay", 8, "2024-1-1 8:59:59", None, arrived)],
+        [(6, "pay", 8, "2024-1-1 10:0:0", None, arrived), (1, "share", 7, "2024-1-1 9:0:0", None, datetime(2024, 1, 4))],
+    ]
+    log = str(tmp_path / "log")
+    handle, left = rf.checkout_handler(spark, log), []
+    for n, rows in enumerate(batches):
+        handle(spark.createDataFrame(rows, event), n)
+        left.append(sorted(r.event_id for r in rf.read_unpaid_checkouts(spark, log).collect()))
+    assert left == [[1, 2, 3], [1, 2], []]
+    handle(spark.createDataFrame([(9, "checkout", 9, "2024-1-9 9:0:0", None, arrived)], event), 3)
+    assert rf.read_unpaid_checkouts(spark, log, over_by="2024-01-10 09:00:00").count() == 0
+    assert rf.read_unpaid_checkouts(spark, log, over_by="2024-01-10 09:00:01").count() == 1
