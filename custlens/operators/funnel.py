@@ -36,9 +36,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from custlens.functions.ratios import ratio
 
@@ -51,6 +50,9 @@ def _window_micros(window: timedelta | None) -> int | None:
     return int(window.total_seconds() * _MICROS)
 
 
+DAY = timedelta(days=1)
+
+
 def _check_steps(steps: Sequence[str]) -> list[str]:
     steps = list(steps)
     if not steps:
@@ -73,14 +75,6 @@ def step_users(step_events: DataFrame, group_cols: Sequence[str] = ()) -> DataFr
     )
 
 
-def steps_frame(spark: SparkSession, steps: Sequence[str]) -> DataFrame:
-    """The step list as a tiny (step_index, name) frame; its size is the number of steps."""
-    schema = T.StructType(
-        [T.StructField("step_index", T.IntegerType(), False), T.StructField("name", T.StringType(), False)]
-    )
-    return spark.createDataFrame([(i + 1, s) for i, s in enumerate(steps)], schema)
-
-
 def conversion_rates(counts: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Add ``dropped``, ``step_rate`` and ``overall_rate`` to per-step user counts.
 
@@ -112,16 +106,19 @@ def unordered_funnel(
     value found on the step events.
     """
     steps = _check_steps(steps)
-    spark = step_events.sparkSession
     counts = step_users(step_events, group_cols)
-    grid = F.broadcast(steps_frame(spark, steps))
-    if group_cols:
-        groups = step_events.select(*group_cols).distinct()
-        grid = groups.crossJoin(grid)
-    full = grid.join(counts, [*group_cols, "name"], "left").select(
-        *group_cols, "step_index", "name", F.coalesce("users", F.lit(0)).cast("long").alias("users")
-    )
-    return conversion_rates(full, group_cols)
+    users = [F.coalesce(F.sum(F.when(F.col("name") == s, F.col("users"))), F.lit(0)) for s in steps]
+    return conversion_rates(_step_rows(counts, steps, users, group_cols), group_cols)
+
+
+def _step_rows(df: DataFrame, steps: Sequence[str], users: Sequence[Column], group_cols: Sequence[str]) -> DataFrame:
+    """One row per group and step from one aggregate per step: ``*group_cols, step_index, name, users``."""
+    wide = df.groupBy(*group_cols).agg(*[c.alias(f"_u{k}") for k, c in enumerate(users, start=1)])
+    rows = [
+        F.struct(F.lit(k).cast("int").alias("step_index"), F.lit(s).alias("name"), F.col(f"_u{k}").alias("users"))
+        for k, s in enumerate(steps, start=1)
+    ]
+    return wide.select(*group_cols, F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------------------------
@@ -227,19 +224,19 @@ def ordered_chains(
 
 
 def funnel_depths_for_windows(
-    step_events: DataFrame, steps: Sequence[str], windows: Sequence[timedelta]
+    step_events: DataFrame, steps: Sequence[str], windows: Sequence[timedelta], bucket: timedelta | None = None
 ) -> DataFrame:
     """Per user with a step-1 event, the depth for each finite window: columns ``user_id, depth_0 .. depth_m``.
 
     All windows share one shuffle and one sort: events are bucketed by the
     widest window, which still holds every chain of a narrower one within two
-    buckets.
+    buckets, or by the narrower ``bucket``, which spreads a very active user over more tasks.
     """
     steps = _check_steps(steps)
     micros = [_window_micros(w) for w in windows]
     if any(m is None for m in micros):
         raise ValueError("windows must be finite; use funnel_depth_unlimited for no limit")
-    staged, parts = _staged(step_events, steps, max(micros))
+    staged, parts = _staged(step_events, steps, max(micros), _window_micros(bucket))
     for i, m in enumerate(micros):
         staged = _add_starts(staged, steps, m, parts, suffix=f"{i}")
     own = staged.where("_own")
@@ -299,29 +296,30 @@ def funnel_users(
     )
 
 
-def funnel_depth_unlimited(step_events: DataFrame, steps: Sequence[str]) -> DataFrame:
+def funnel_depth_unlimited(step_events: DataFrame, steps: Sequence[str], slice_width: timedelta = DAY) -> DataFrame:
     """Per user with a step-1 event: depth with no time limit, by greedy earliest matching.
 
     Taking the earliest possible event at each step is optimal for an
-    unlimited window.  Each step is a grouped ``min`` (combined map-side) and
-    a join back on the user, so no user's events are gathered in one place.
+    unlimited window.  It lies either in the slice of the time line where the
+    last match was, which is searched event by event, or in a later one, of
+    which only the earliest event per step is needed.  So a very active user's
+    events are spread over as many tasks as there are slices; ``slice_width``
+    never changes the result.
     Columns: ``user_id, depth, converted, entry_time``.
     """
     steps = _check_steps(steps)
-    ev = step_events.select("user_id", "event_id", "event_time", "name").where(F.col("name").isin(steps))
+    at_slice = lambda time: F.floor(F.unix_micros(time) / F.lit(_window_micros(slice_width)))
     key = F.struct("event_time", "event_id")
-    reached = ev.where(F.col("name") == steps[0]).groupBy("user_id").agg(F.min(key).alias("_at"))
-    result = reached.select(
-        "user_id", F.lit(1).alias("depth"), "_at", F.col("_at.event_time").alias("entry_time")
-    )
+    ev = step_events.where(F.col("name").isin(steps)).select("user_id", "name", key.alias("_key"), at_slice("event_time").alias("_slice"))
+    firsts = ev.groupBy("user_id", "name", "_slice").agg(F.min("_key").alias("_key"))
+    reached = firsts.where(F.col("name") == steps[0]).groupBy("user_id").agg(F.min("_key").alias("_at"))
+    result = reached.select("user_id", F.lit(1).alias("depth"), "_at", F.col("_at.event_time").alias("entry_time"))
     for k in range(2, len(steps) + 1):
-        nxt = (
-            ev.where(F.col("name") == steps[k - 1])
-            .join(result.where(F.col("depth") == k - 1).select("user_id", F.col("_at").alias("_prev")), "user_id")
-            .where(key > F.col("_prev"))
-            .groupBy("user_id")
-            .agg(F.min(key).alias("_next"))
-        )
+        last = result.where(F.col("depth") == k - 1).select("user_id", F.col("_at").alias("_prev"), at_slice("_at.event_time").alias("_from"))
+        step = F.col("name") == steps[k - 1]
+        near = ev.where(step).join(last.withColumnRenamed("_from", "_slice"), ["user_id", "_slice"]).where("_key > _prev")
+        far = firsts.where(step).join(last, "user_id").where("_slice > _from")
+        nxt = near.select("user_id", "_key").union(far.select("user_id", "_key")).groupBy("user_id").agg(F.min("_key").alias("_next"))
         result = result.join(nxt, "user_id", "left").select(
             "user_id",
             F.when(F.col("_next").isNotNull(), F.lit(k)).otherwise(F.col("depth")).alias("depth"),
@@ -399,15 +397,7 @@ def chain_rows(per_user: DataFrame, chain_col: str) -> DataFrame:
 def depth_counts(depths: DataFrame, steps: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """Users with ``depth >= k`` for every step k (and group): columns ``*group_cols, step_index, name, users``."""
     steps = _check_steps(steps)
-    aggs = [F.count(F.when(F.col("depth") >= k, 1)).alias(f"_u{k}") for k in range(1, len(steps) + 1)]
-    wide = depths.groupBy(*group_cols).agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(F.lit(k).cast("int").alias("step_index"), F.lit(s).alias("name"), F.col(f"_u{k}").alias("users"))
-            for k, s in enumerate(steps, start=1)
-        ]
-    )
-    return wide.select(*group_cols, F.inline(rows))
+    return _step_rows(depths, steps, [F.count_if(F.col("depth") >= k) for k in range(1, len(steps) + 1)], group_cols)
 
 
 def ordered_funnel(

@@ -18,38 +18,29 @@ def merge_latest(
     """Upsert ``incoming`` into ``stored`` by ``key``: a newer ``order`` value replaces, an older one is ignored.
 
     Rows sharing key and order value are copies.  With ``versions_col`` the
-    result counts, per key, the arrivals the table has taken in: every incoming
-    row for a new key, plus the incoming rows newer than the stored version for
-    a known key.  Merging the same input again therefore changes nothing.
+    result also counts the rows taken in per key, and keeps the order values
+    behind that count in ``<versions_col>_taken`` with how often each came.  A
+    merge that repeats earlier input therefore changes nothing, and the table
+    is the same whatever the order of the merges.
     """
     cols = list(incoming.columns)
-    rest = [c for c in cols if c != key]
     if versions_col is None:
         both = incoming if stored is None else stored.select(*cols).unionByName(incoming)
         return latest_per_key(both, key, order)
 
-    if stored is None:
-        inc = incoming.groupBy(key).agg(
-            F.max_by(F.struct(*rest), F.col(order)).alias("_new"),
-            F.count(F.lit(1)).alias(versions_col),
-        )
-        return inc.select(key, "_new.*", versions_col)
-
-    old = stored.select(key, F.struct(*rest).alias("_old"), F.col(versions_col).alias("_v"))
-    old_order = old.select(key, F.col("_old").getField(order).alias("_old_order"))
-    inc = (
-        incoming.join(old_order, key, "left")
-        .groupBy(key)
-        .agg(
-            F.max_by(F.struct(*rest), F.col(order)).alias("_new"),
-            F.count(
-                F.when(F.col("_old_order").isNull() | (F.col(order) > F.col("_old_order")), 1)
-            ).alias("_added"),
+    taken = f"{versions_col}_taken"
+    row = F.struct(*[F.col(c) for c in cols if c != key])
+    # Copies within one merge count each time; the same arrival in a later merge is a repeat.
+    arrivals = incoming.groupBy(key, F.col(order).alias("_at")).agg(F.any_value(row).alias("_row"), F.count(F.lit(1)).alias("_times"))
+    if stored is not None:
+        earlier = stored.select(key, F.struct(*[F.col(c) for c in cols if c != key]).alias("_row"), order, F.explode(taken).alias("_at", "_times"))
+        earlier = earlier.select(key, "_at", F.when(F.col("_at") == F.col(order), F.col("_row")).alias("_row"), "_times")
+        arrivals = arrivals.unionByName(earlier).groupBy(key, "_at").agg(
+            F.any_value("_row", F.lit(True)).alias("_row"), F.max("_times").alias("_times")
         )
+    merged = arrivals.groupBy(key).agg(
+        F.max_by("_row", "_at").alias("_row"),
+        F.sum("_times").alias(versions_col),
+        F.map_from_entries(F.collect_list(F.struct("_at", "_times"))).alias(taken),
     )
-    joined = old.join(inc, key, "full_outer")
-    newer = F.col("_new").getField(order) > F.col("_old").getField(order)
-    take_new = F.col("_old").isNull() | (F.col("_new").isNotNull() & newer)
-    row = F.when(take_new, F.col("_new")).otherwise(F.col("_old"))
-    versions = (F.coalesce("_v", F.lit(0)) + F.coalesce("_added", F.lit(0))).cast("long")
-    return joined.select(key, row.alias("_r"), versions.alias(versions_col)).select(key, "_r.*", versions_col)
+    return merged.select(key, "_row.*", versions_col, taken)

@@ -6,14 +6,13 @@ event; they count as retained in week ``n`` when they have any event in the
 
 Events are first reduced to each user's set of active weeks with a partial
 aggregate before any shuffle, so a very active account shrinks to one set no
-longer than the number of weeks the data spans.  Both sides of the join with
-the cohorts (one row per registered user) are then already partitioned by user
-id, so the join adds no shuffle of its own.
+longer than the number of weeks the data spans.  The same aggregate finds the
+cohort, so events are read and shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COHORT_STEP = "register"
@@ -23,33 +22,21 @@ def _week(col: str):
     return F.to_date(F.date_trunc("week", F.col(col)))
 
 
-def registration_weeks(events: DataFrame, step: str = COHORT_STEP) -> DataFrame:
-    """One row per user with a ``step`` event: ``user_id, cohort_week`` (week of the earliest one)."""
-    first = events.where(F.col("name") == step).groupBy("user_id").agg(F.min("event_time").alias("_first"))
-    return first.select("user_id", _week("_first").alias("cohort_week"))
-
-
 def weekly_retention(events: DataFrame, step: str = COHORT_STEP) -> DataFrame:
     """``cohort_week, week_offset, cohort_users, active_users, retention`` per cohort and week since it.
 
     ``events`` are cleaned events (known user, parsed time).  Weeks before the
     cohort week are ignored; only weeks with at least one active user appear.
     """
-    cohorts = registration_weeks(events, step)
-    active = events.groupBy("user_id").agg(F.collect_set(_week("event_time")).alias("weeks"))
-    offsets = (
-        active.join(cohorts, "user_id")
-        .select("cohort_week", F.explode("weeks").alias("active_week"))
-        .select("cohort_week", (F.datediff("active_week", "cohort_week") / 7).cast("int").alias("week_offset"))
-        .where(F.col("week_offset") >= 0)
-        .groupBy("cohort_week", "week_offset")
-        .agg(F.count(F.lit(1)).alias("active_users"))
+    users = events.groupBy("user_id").agg(
+        F.min(F.when(F.col("name") == step, F.col("event_time"))).alias("_first"), F.collect_set(_week("event_time")).alias("weeks")
     )
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
-    return offsets.join(sizes, "cohort_week").select(
-        "cohort_week",
-        "week_offset",
-        "cohort_users",
-        "active_users",
-        (F.col("active_users") / F.col("cohort_users")).alias("retention"),
+    users = users.where(F.col("_first").isNotNull()).select(_week("_first").alias("cohort_week"), "weeks")
+    weeks = F.transform("weeks", lambda week: (F.datediff(week, F.col("cohort_week")) / 7).cast("int"))
+    active = users.select("cohort_week", F.explode(weeks).alias("week_offset")).where("week_offset >= 0")
+    counts = active.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users"))
+    # Everyone is active in the week they registered, so week 0 counts the cohort.
+    cohort = F.max(F.when(F.col("week_offset") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.withColumn("cohort_users", cohort).select(
+        "cohort_week", "week_offset", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custlens.functions.times import duckdb_time_sql
@@ -49,20 +49,22 @@ def dedupe_redelivered_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """Daily (by arrival day) counts: rows, missing users, bad times, unknown names, redeliveries."""
+    """Daily (by arrival day) counts: rows, missing users, bad times, unknown names, redeliveries.
+
+    A day's redeliveries are its rows less the events that first arrived on it.
+    """
     raw = raw_events(spark, root)
-    first = F.row_number().over(Window.partitionBy("event_id").orderBy("ingest_time"))
-    parsed = raw.select(
-        F.to_date("ingest_time").alias("day"),
-        F.col("user_id").isNull().alias("null_user"),
-        ev.parse_time_text("event_time").isNull().alias("bad_time"),
-        (~F.coalesce(F.col("name").isin(list(ev.KNOWN_EVENT_NAMES)), F.lit(False))).alias("unknown_name"),
-        (first > 1).alias("redelivered"),
-    )
-    return parsed.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count(F.when(F.col(c), 1)).alias(c) for c in ("null_user", "bad_time", "unknown_name", "redelivered")],
+    flags = {
+        "null_user": F.col("user_id").isNull(),
+        "bad_time": ev.parse_time_text("event_time").isNull(),
+        "unknown_name": ~F.coalesce(F.col("name").isin(list(ev.KNOWN_EVENT_NAMES)), F.lit(False)),
+    }
+    counts = raw.groupBy(F.to_date("ingest_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in flags.items()]
     )
+    firsts = raw.groupBy("event_id").agg(F.min("ingest_time").alias("at")).groupBy(F.to_date("at").alias("day")).agg(F.count(F.lit(1)).alias("firsts"))
+    again = F.col("rows") - F.coalesce("firsts", F.lit(0))
+    return counts.join(firsts, "day", "left").select("day", "rows", *flags, again.alias("redelivered"))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:

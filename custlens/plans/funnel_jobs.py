@@ -18,7 +18,7 @@ from custlens.operators import events as ev
 from custlens.operators import funnel as fn
 from custlens.operators import retention, rfm
 from custlens.operators.profiles import age_band, current_profiles
-from custlens.plans.rfm_jobs import AS_OF
+from custlens.plans.rfm_jobs import AS_OF, GROUP_SQL
 from custlens.session import ensure_utc
 from custlens.sources.tables import read_table
 
@@ -543,11 +543,7 @@ tp AS (SELECT user_id, """ + duckdb_time_sql("pay_time") + """ AS pay_ts, amount
 m AS (
   SELECT user_id, date_diff('day', CAST(max(pay_ts) AS DATE), DATE '2024-04-01') AS r, count(*) AS f,
          sum(CAST(amount AS DECIMAL(38,10))) AS mo FROM tp GROUP BY user_id),
-g AS (SELECT user_id, CASE
-  WHEN r <= 10 AND f >= 2 AND mo >= 1000 THEN 'TypeA' WHEN r > 10 AND f >= 2 AND mo >= 1000 THEN 'TypeB'
-  WHEN r <= 10 AND f < 2 AND mo >= 1000 THEN 'TypeC' WHEN r > 10 AND f < 2 AND mo >= 1000 THEN 'TypeD'
-  WHEN r <= 10 AND f >= 2 AND mo < 1000 THEN 'TypeG' WHEN r > 10 AND f >= 2 AND mo < 1000 THEN 'TypeE'
-  WHEN r <= 10 AND f < 2 AND mo < 1000 THEN 'TypeF' WHEN r > 10 AND f < 2 AND mo < 1000 THEN 'TypeH' END AS group_id FROM m),
+g AS (SELECT user_id, """ + GROUP_SQL.format(r="r", f="f", m="mo") + """ AS group_id FROM m),
 b AS (SELECT d.depth, CASE WHEN g.user_id IS NULL THEN 'none' ELSE g.group_id END AS group_id FROM depth d LEFT JOIN g USING (user_id)),
 st AS (SELECT * FROM (VALUES (1), (2), (3)) s(step_index))
 SELECT group_id, step_index, count(*) FILTER (WHERE depth >= step_index) AS users FROM b CROSS JOIN st GROUP BY ALL"""

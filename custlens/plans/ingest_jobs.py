@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from custlens.functions.times import duckdb_time_sql
 from custlens.session import ensure_utc, job_dir
 from custlens.sources import landing
-from custlens.sources.tables import read_table
+from custlens.sources.tables import read_table, stored
 
 
 def lines_of(spark: SparkSession, root: str) -> DataFrame:
@@ -17,31 +16,20 @@ def lines_of(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "landing_lines")
 
 
-def ingest_event_lines(lines: DataFrame, table: str, quarantine_path: str) -> DataFrame:
+def ingest_event_lines(lines: DataFrame, table: str, quarantine_path: str) -> None:
     """Validate event lines, write rejects to quarantine and the typed table by event day."""
-    # Both outputs come from one validation pass; keep it for the second write.
-    checked = landing.checked_event_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
-        typed = landing.typed_events(checked)
-        dated = typed.withColumn("event_day", F.to_date("event_time"))
-        ranged = dated.repartitionByRange("event_day", "event_id")
-        ranged.write.mode("overwrite").partitionBy("event_day").parquet(table)
-    finally:
-        checked.unpersist()
-    return typed
-
-
-def ingest_trade_lines(lines: DataFrame, table: str, quarantine_path: str) -> DataFrame:
+    # Both outputs come from one validation pass, which is stored: it outlives lost executors.
+    checked = stored(landing.checked_event_lines(lines), "checked_events")
+    landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
+    dated = landing.typed_events(checked).withColumn("event_day", F.to_date("event_time"))
+    dated.repartitionByRange("event_day", "event_id").write.mode("overwrite").partitionBy("event_day").parquet(table)
+
+
+def ingest_trade_lines(lines: DataFrame, table: str, quarantine_path: str) -> None:
     """Validate trade lines, write rejects to quarantine and the typed trade table."""
-    checked = landing.checked_trade_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
-        typed = landing.typed_trades(checked)
-        typed.write.mode("overwrite").parquet(table)
-    finally:
-        checked.unpersist()
-    return typed
+    checked = stored(landing.checked_trade_lines(lines), "checked_trades")
+    landing.quarantine(checked).write.mode("overwrite").parquet(quarantine_path)
+    landing.typed_trades(checked).write.mode("overwrite").parquet(table)
 
 
 def ingest_event_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -263,21 +263,16 @@ m AS (
   FROM t GROUP BY user_id
 )"""
 
-_GROUP_CASE = """CASE
-  WHEN {r} <= 10 AND {f} >= 2 AND {m} >= 1000 THEN 'TypeA'
-  WHEN {r} > 10 AND {f} >= 2 AND {m} >= 1000 THEN 'TypeB'
-  WHEN {r} <= 10 AND {f} < 2 AND {m} >= 1000 THEN 'TypeC'
-  WHEN {r} > 10 AND {f} < 2 AND {m} >= 1000 THEN 'TypeD'
-  WHEN {r} <= 10 AND {f} >= 2 AND {m} < 1000 THEN 'TypeG'
-  WHEN {r} > 10 AND {f} >= 2 AND {m} < 1000 THEN 'TypeE'
-  WHEN {r} <= 10 AND {f} < 2 AND {m} < 1000 THEN 'TypeF'
-  WHEN {r} > 10 AND {f} < 2 AND {m} < 1000 THEN 'TypeH'
-END"""
+# Value groups by how many of recent (1), frequent (2) and high spend (4) hold.
+GROUP_SQL = (
+    "['TypeH', 'TypeF', 'TypeE', 'TypeG', 'TypeD', 'TypeC', 'TypeB', 'TypeA']"
+    "[1 + CAST({r} <= 10 AS INT) + 2 * CAST({f} >= 2 AS INT) + 4 * CAST({m} >= 1000 AS INT)]"
+)
 
 RFM_METRICS_SQL = _METRICS_SQL + "\nSELECT * FROM m"
 
 RFM_VALUE_GROUPS_SQL = _METRICS_SQL + f"""
-SELECT *, {_GROUP_CASE.format(r='recency', f='frequency', m='monetary')} AS group_id FROM m"""
+SELECT *, {GROUP_SQL.format(r='recency', f='frequency', m='monetary')} AS group_id FROM m"""
 
 _SCORES_SQL = _METRICS_SQL + """,
 s AS (
@@ -329,7 +324,7 @@ SELECT user_id, recency, frequency, monetary,
 
 RFM_RECENT_SEGMENTS_SQL = _RECENT_SQL + f"""
 SELECT user_id, recency, frequency, monetary,
-  {_GROUP_CASE.format(r='recency', f='frequency', m='monetary')} AS group_id FROM r"""
+  {GROUP_SQL.format(r='recency', f='frequency', m='monetary')} AS group_id FROM r"""
 
 RFM_SEGMENT_COUNTS_SQL = f"""WITH g AS ({RFM_VALUE_GROUPS_SQL})
 SELECT group_id, count(*) AS users, CAST(sum(CAST(monetary AS DECIMAL(38,10))) AS DOUBLE) AS monetary,
@@ -347,8 +342,8 @@ s2 AS (
          sum(CAST(amount AS DECIMAL(38,10))) AS m
   FROM v WHERE d < DATE '2024-04-01' GROUP BY user_id),
 j AS (
-  SELECT CASE WHEN s1.user_id IS NULL THEN 'none' ELSE {_GROUP_CASE.format(r='s1.r', f='s1.f', m='s1.m')} END AS from_group,
-         CASE WHEN s2.user_id IS NULL THEN 'none' ELSE {_GROUP_CASE.format(r='s2.r', f='s2.f', m='s2.m')} END AS to_group
+  SELECT CASE WHEN s1.user_id IS NULL THEN 'none' ELSE {GROUP_SQL.format(r='s1.r', f='s1.f', m='s1.m')} END AS from_group,
+         CASE WHEN s2.user_id IS NULL THEN 'none' ELSE {GROUP_SQL.format(r='s2.r', f='s2.f', m='s2.m')} END AS to_group
   FROM s1 FULL OUTER JOIN s2 ON s1.user_id = s2.user_id)
 SELECT from_group, to_group, count(*) AS users FROM j GROUP BY 1, 2"""
 
@@ -359,7 +354,7 @@ s AS (
   SELECT as_of, user_id, date_diff('day', max(d), as_of) AS r, count(*) AS f,
          sum(CAST(amount AS DECIMAL(38,10))) AS m
   FROM v JOIN dates ON v.d < dates.as_of GROUP BY as_of, user_id)
-SELECT as_of, {_GROUP_CASE.format(r='r', f='f', m='m')} AS group_id, count(*) AS users FROM s GROUP BY 1, 2"""
+SELECT as_of, {GROUP_SQL.format(r='r', f='f', m='m')} AS group_id, count(*) AS users FROM s GROUP BY 1, 2"""
 
 RFM_SEGMENT_BY_GENDER_SQL = f"""WITH g AS ({RFM_VALUE_GROUPS_SQL}),
 p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC) AS rn FROM user_profiles) WHERE rn = 1)
@@ -373,7 +368,7 @@ rev AS (
   SELECT user_id, sum(CAST(amount AS DECIMAL(38,10))) FILTER (
     WHERE CAST(pay_ts AS DATE) >= DATE '2024-03-01' AND CAST(pay_ts AS DATE) < DATE '2024-04-01') AS march
   FROM t GROUP BY user_id),
-g AS (SELECT {_GROUP_CASE.format(r='m.recency', f='m.frequency', m='m.monetary')} AS group_id, rev.march
+g AS (SELECT {GROUP_SQL.format(r='m.recency', f='m.frequency', m='m.monetary')} AS group_id, rev.march
       FROM m JOIN rev ON m.user_id IS NOT DISTINCT FROM rev.user_id)
 SELECT group_id, CAST(coalesce(sum(march), 0) AS DOUBLE) AS revenue,
   CAST(coalesce(sum(march), 0) AS DOUBLE) / nullif(CAST(sum(sum(march)) OVER () AS DOUBLE), 0) AS share

@@ -14,7 +14,7 @@ def upsert_table(spark: SparkSession, incoming: DataFrame, table: str, key: str,
     """Merge ``incoming`` into the stored table at ``table`` and return the new current rows."""
     merged = merge_latest(read_current(spark, table), incoming, key, order, versions_col)
     snap = commit_snapshot(merged, table)
-    return spark.read.parquet(snap)
+    return spark.read.parquet(snap).drop(f"{versions_col}_taken")
 
 
 def trades_upsert_latest(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

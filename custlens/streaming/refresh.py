@@ -24,8 +24,8 @@ cadence.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +95,17 @@ def read_log(spark: SparkSession, log: str) -> DataFrame | None:
         return None
 
 
+def replace_parts(df: DataFrame, folder: str, *parts: str) -> None:
+    """Write rows in folders by ``parts``, replacing exactly the folders they fall into."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
+
+
+def read_days(spark: SparkSession, folder: str, part: str, days: Iterable[date | str]) -> DataFrame:
+    """Read those of the given days that a folder partitioned by ``part`` has; at least one must exist."""
+    pattern = ",".join(sorted(map(str, days)))
+    return spark.read.option("basePath", folder).parquet(f"{folder}/{part}={{{pattern}}}")
+
+
 def compact(spark: SparkSession, log: str, reduce: Callable[[DataFrame], DataFrame], into: str) -> None:
     """Fold a change log into one reduced batch written at ``into`` (a new log holding batch 0)."""
     changes = read_log(spark, log)
@@ -266,42 +277,35 @@ def read_unpaid_checkouts(
 # --- ordered funnel depth -------------------------------------------------------------
 
 
-# Users are spread over this many hash buckets in the step-event log, so a
-# batch re-reads only the buckets of the users it touched.
-USER_BUCKETS = 64
-
-
-def _user_bucket() -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-
-
 def ordered_depth_handler(
     spark: SparkSession, events_log: str, depth_log: str, steps: Sequence[str], window: timedelta | None
 ) -> BatchHandler:
     """Per batch: log the step events, then recompute depth for the users the batch touched.
 
-    The log is partitioned by user bucket; recomputing reads only the touched
-    buckets' history.  Depth only grows as events arrive, so readers take each
-    user's largest logged depth.
+    A chain that a new event completes lies within the window around it, so
+    only the batch's days and their neighbours are read again: for a stream
+    that keeps up, the last days, however long its history.  Depth only grows as
+    events arrive, so readers take each user's largest logged depth.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         step_rows = ev.filter_steps(ev.clean_events(batch), steps).select(
-            "user_id", "event_id", "event_time", "name"
-        ).withColumn("user_bucket", _user_bucket())
-        write_change(step_rows, events_log, batch_id, partition_by=["user_bucket"])
-        logged = read_log(spark, events_log)
-        if logged is None:
-            return
-        mine = logged.where(F.col("batch_id") == batch_id)
-        # At most USER_BUCKETS small integers come back to the driver.
-        buckets = [r.user_bucket for r in mine.select("user_bucket").distinct().collect()]
-        if not buckets:
-            return
-        history = logged.where((F.col("batch_id") <= batch_id) & F.col("user_bucket").isin(buckets))
-        touched = history.join(mine.select("user_id").distinct(), "user_id", "left_semi").drop(
-            "batch_id", "user_bucket"
+            "user_id", "event_id", "event_time", "name", F.to_date("event_time").alias("event_day"), F.lit(batch_id).alias("batch")
         )
+        # Days as text: producers' junk years may be beyond Python's dates.
+        reach = -(-(window or timedelta(0)) // fn.DAY)
+        around = F.explode(F.sequence(F.date_sub("event_day", reach), F.date_add("event_day", reach))).cast("string")
+        days = [r.day for r in step_rows.select("event_day").distinct().select(around.alias("day")).distinct().collect()]
+        if not days:
+            return
+        replace_parts(step_rows, events_log, "event_day", "batch")
+        if window is None:
+            history = spark.read.parquet(events_log)
+        else:
+            history = read_days(spark, events_log, "event_day", days)
+        history = history.where(F.col("batch") <= batch_id)
+        users = history.where(F.col("batch") == batch_id).select("user_id").distinct()
+        touched = history.join(users, "user_id", "left_semi").drop("batch", "event_day")
         write_change(fn.funnel_depth(touched, steps, window).select("user_id", "depth"), depth_log, batch_id)
 
     return handle

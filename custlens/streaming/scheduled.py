@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from custlens.sources import collections as col
-from custlens.streaming.refresh import BatchHandler
+from custlens.streaming.refresh import BatchHandler, read_days, replace_parts
 
 RUN_COLUMNS = ("run_time", "new_documents", "total", "matched", "first_doc_id")
 
@@ -31,16 +31,6 @@ def first_run_after(written: Column | str, interval: timedelta) -> Column:
     return F.timestamp_micros((F.floor(at / micros) + 1).cast("long") * micros)
 
 
-def _replace_days(df: DataFrame, folder: str, *parts: str) -> None:
-    """Write rows in folders by ``parts``, replacing exactly the folders they fall into."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
-
-
-def _read_days(spark: SparkSession, folder: str, days: list[date]) -> DataFrame:
-    pattern = ",".join(f"{d:%Y-%m-%d}" for d in days)
-    return spark.read.option("basePath", folder).parquet(f"{folder}/run_day={{{pattern}}}")
-
-
 def _logged_days(spark: SparkSession, output: str) -> list[date]:
     """The days that the run log has rows for."""
     try:
@@ -80,7 +70,7 @@ def document_run_handler(
         # A list of days, which the job's age bounds.
         touched = [r.run_day for r in found.select("run_day").distinct().collect()]
         if touched:
-            _replace_days(found, state, "run_day", "batch")
+            replace_parts(found, state, "run_day", "batch")
             logged = _logged_days(spark, output)
             later = [d for d in logged if d > min(touched)]
             _log_runs(spark, state, output, sorted({*touched, *later}), [d for d in logged if d < min(touched)])
@@ -92,9 +82,9 @@ def _log_runs(spark: SparkSession, state: str, output: str, days: list[date], be
     """Write the log of ``days`` from their state and from the last run of the days ``before``."""
     known = (0, 0, None)
     if before:
-        last = _read_days(spark, output, before[-1:]).agg(F.max_by(F.struct("total", "matched", "first"), "run_time").alias("last"))
+        last = read_days(spark, output, "run_day", before[-1:]).agg(F.max_by(F.struct("total", "matched", "first"), "run_time").alias("last"))
         known = tuple(last.first().last)
-    runs = _read_days(spark, state, days).groupBy("run_time", "run_day").agg(
+    runs = read_days(spark, state, "run_day", days).groupBy("run_time", "run_day").agg(
         F.sum("new_documents").alias("new_documents"), F.sum("new_matched").alias("new_matched"), F.min("new_first").alias("new_first")
     )
     # One small row per run, so a single ordered window is enough.
@@ -108,7 +98,7 @@ def _log_runs(spark: SparkSession, state: str, output: str, days: list[date], be
         F.least(F.min("new_first").over(so_far), first).alias("first") if known[2] else F.min("new_first").over(so_far).alias("first"),
         "run_day",
     )
-    _replace_days(log.withColumn("first_doc_id", F.col("first.doc_id")), output, "run_day")
+    replace_parts(log.withColumn("first_doc_id", F.col("first.doc_id")), output, "run_day")
 
 
 def read_document_runs(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -92,3 +93,20 @@ def test_narrower_buckets_split_further(spark):
     stats = staged.groupBy("_bucket").count().agg(F.count("*").alias("n"), F.max("count").alias("m")).first()
     assert stats.n >= 4 * 55
     assert stats.m <= 5 * (6 * 60 // 17 + 1)
+
+
+@pytest.mark.parametrize("hours", [2, 24, 5000])
+def test_unlimited_depth_looks_at_slices_only(spark, hours):
+    """Made-up activity, most of it one account's; only slices' first events meet on the user alone."""
+    rng = random.Random(hours)
+    base = dt.datetime(2024, 1, 1)
+    rows = [
+        (i, rng.choice("AAXXXXXBC"), rng.choice([1] * 9 + list(range(2, 40))), base + timedelta(minutes=10 * rng.randrange(5000)))
+        for i in range(900)
+    ]
+    df = spark.createDataFrame(rows, "event_id BIGINT, name STRING, user_id BIGINT, event_time TIMESTAMP")
+    out = fn.funnel_depth_unlimited(df, STEPS, slice_width=timedelta(hours=hours))
+    assert {r.user_id: r.depth for r in out.collect()} == {u: d for u, (d, *_) in scan(rows, None).items()}
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    searched = [on for on in re.findall(r"Join Inner, (.*)", plan) if "_key" in on]
+    assert searched and all("_slice" in on for on in searched)

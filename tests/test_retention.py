@@ -49,14 +49,8 @@ def test_matches_reference_sql(spark, data_dir, folder):
     assert_same_rows(f.user_retention_weeks(spark, root), duck_query(root, f.USER_RETENTION_WEEKS_SQL))
 
 
-def test_partial_aggregate_before_join(spark, sf001):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = f.user_retention_weeks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Week sets are merged map-side; the events are shuffled once, by user, and the join reuses that.
-    # The other two user shuffles are the register events' (for the join and for the cohort sizes).
-    assert "partial_collect_set" in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan)) == 3
-    assert "active_week" not in "".join(re.findall(r"Exchange hashpartitioning\([^)]*\)", plan))
+def test_events_are_shuffled_once(spark, sf001):
+    plan = f.user_retention_weeks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # Week sets are merged map-side, then shuffled by user; cohorts come from the same aggregate.
+    assert "partial_collect_set" in plan and "Join" not in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(user_id#\d+L?, \d+\)", plan)) == 1
