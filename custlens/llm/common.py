@@ -16,6 +16,9 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = ASCII_UPPER.lower()
 
+# Folders of the tables stored in this process.
+_made: list[str] = []
+
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared job folder and read it back.
@@ -32,9 +35,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
+    _made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store the table that ``make`` returns, then remove the tables it stored on the way."""
+    first = len(_made)
+    table = materialize(make(), name)
+    jvm = table.sparkSession.sparkContext._jvm
+    for path in _made[first:-1]:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _made[first:-1]
+    return table
+
+
 def map_texts(
     df: DataFrame,
     keep: Sequence[str],

@@ -11,14 +11,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from custlens.llm.common import ASCII_LOWER, ASCII_UPPER, map_texts, materialize
+from custlens.llm.common import ASCII_LOWER, ASCII_UPPER, map_texts, materialize, materialize_alone
 from custlens.session import ship_package
 from custlens.sources.tables import read_table
 
 TO_LOWER = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
 BITMAP_BITS = 1 << 26
 SIGNATURES_AT_ONCE = 100_000  # in a batch handed to Spark
+MANY_PARTS = 16
 PROFILE_BITS = 1024  # at least; long sets have about as many bits as elements
+ROW = "_near_duplicate_row"
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -61,10 +63,16 @@ class Signatures:
     hashes is cut into k // 2 + 1 parts, some part has one difference at most.
     That part is cut again into ``pieces``; of the subsets that leave out one
     piece, one has no difference, and its sum is a signature both sets share.
+
+    A subset in which a set has no elements tells nothing about it, yet long
+    sets have some and would all meet there.  So unless ``exact``, such subsets
+    are left out where there are at least ``MANY_PARTS``.  Similar sets share
+    dozens of other signatures then, not just the one that is certain; losing
+    all of them is about as likely as two hashes being equal.
     """
 
-    def __init__(self, percent: int, pieces: int):
-        self.percent, self.pieces = percent, pieces
+    def __init__(self, percent: int, pieces: int, exact: bool = True):
+        self.percent, self.pieces, self.exact = percent, pieces, exact
         self.starts, self.ends = [1], [100 // percent]
         while self.ends[-1] < 1 << 40:
             self.starts.append(self.ends[-1] + 1)
@@ -87,7 +95,11 @@ class Signatures:
             pieces = (sums[at[1:]] - sums[at[:-1]]).reshape(parts, self.pieces)
             subsets = pieces.sum(axis=1, keepdims=True, dtype=np.uint64) - pieces
             label = np.arange(cells, dtype=np.uint64).reshape(parts, self.pieces) + np.uint64(tag << 40)
-            signed.append(scramble(scramble(subsets) + label * MIX).ravel())
+            made = scramble(scramble(subsets) + label * MIX)
+            if parts >= MANY_PARTS and not self.exact:
+                counts = np.diff(at).reshape(parts, self.pieces)
+                made = made[counts.sum(axis=1, keepdims=True) > counts]
+            signed.append(made.ravel())
         return np.concatenate(signed) if signed else hashes[:0]
 
 
@@ -121,14 +133,14 @@ def described_sets(docs: DataFrame, width: int) -> DataFrame:
     return map_texts(docs, ["doc_id", "row_id"], "text", compute, schema)
 
 
-def signatures_of(docs: DataFrame, width: int, percent: int, pieces: int) -> DataFrame:
+def signatures_of(docs: DataFrame, width: int, percent: int, pieces: int, exact: bool) -> DataFrame:
     """The signatures of every shingle set: rows of ``digest`` and ``signature``.
 
     They are by far the largest output of the join, so they go straight into
     the shuffle that groups them and are never stored.
     """
     ship_package(docs.sparkSession)
-    signatures = Signatures(percent, pieces)
+    signatures = Signatures(percent, pieces, exact)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -223,7 +235,7 @@ def connected(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3) -> DataFrame:
+def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: int = 3, exact: bool = True) -> DataFrame:
     """Group documents that are linked by similar word shingles.
 
     Two documents link when their sets of distinct ``width``-word shingles
@@ -244,13 +256,14 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
 
     ``pieces`` changes the cost, not the result.  A signature covers about
     (1 - 1 / pieces) * (100 + percent) / (100 - percent) shingles.  Below six,
-    many unlike sets meet by chance, and one more piece pays off.
+    many unlike sets meet by chance, and one more piece pays off.  Without
+    ``exact``, fewer long sets meet by chance (see :class:`Signatures`).
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_id"))
     described = materialize(described_sets(keyed, width), "described_sets")
     sets = described.drop("profile")
 
-    holders = signatures_of(docs, width, percent, pieces)
+    holders = signatures_of(docs, width, percent, pieces, exact)
     group = Window.partitionBy("signature")
     met = (
         holders.withColumns({"low": F.min("digest").over(group), "high": F.max("digest").over(group)})
@@ -344,8 +357,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, pie
     """Keep one document of each linked group, the one with the lowest id; columns stay as they are.
 
     Repeated rows count as one document.  Documents without words link with
-    nothing and stay.
+    nothing and stay.  An empty table stays empty.
     """
-    linked = link_documents(docs, width, percent, pieces).where("row_id = component_row").select("row_id").distinct()
-    keyed = docs.withColumn("row_id", F.xxhash64("doc_id", "text"))
-    return keyed.join(linked, "row_id").dropDuplicates(["row_id"]).select(docs.columns)
+    groups = lambda: link_documents(docs, width, percent, pieces, exact=False).where("row_id = component_row")
+    kept = materialize_alone(lambda: groups().select(F.col("row_id").alias(ROW)).distinct(), "kept_documents")
+    keyed = docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    return keyed.join(kept, ROW).dropDuplicates([ROW]).select(docs.columns)

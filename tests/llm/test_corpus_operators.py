@@ -13,7 +13,7 @@ from custlens.llm.fingerprints import compare_edits
 from custlens.llm.mixing import mix_sources
 from custlens.llm.recurring_lines import drop_recurring_lines
 from custlens.llm.sharding import shard_documents
-from custlens.llm.similarity_join import drop_near_duplicates, link_documents
+from custlens.llm.similarity_join import Signatures, drop_near_duplicates, link_documents
 from custlens.llm.url_filter import Rule, judge_urls
 
 DOCS = "doc_id BIGINT, text STRING, source STRING, size STRING"
@@ -223,3 +223,20 @@ def test_empty_tables(spark):
     for result in (mix_sources(none), shard_documents(none), compare_edits(none), drop_recurring_lines(none), link_documents(none),
                    toxicity.score_toxicity(none, labels), quality.score_quality(none, labels)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("size", [20, 90, 400, 3000])
+def test_similar_sets_meet_and_unlike_ones_do_not(size):
+    """Random sets that share just 80 %, signed without the subsets in which they have nothing."""
+    rng = np.random.default_rng(size)
+    fresh = lambda n: rng.integers(0, 1 << 64, n, dtype=np.uint64)
+    signatures = Signatures(80, 3, exact=False)
+    firsts = []
+    for _ in range(40):
+        common, other = fresh(size), fresh(size // 4)
+        cut = rng.integers(0, len(other) + 1)
+        a, b = (signatures.sign(np.unique(np.concatenate((common, part)))) for part in (other[:cut], other[cut:]))
+        assert np.intersect1d(a, b).size
+        firsts.append(a)
+    if size >= 400:
+        assert not any(np.intersect1d(firsts[i], firsts[j]).size for i in range(40) for j in range(i))
