@@ -294,8 +294,8 @@ def ordered_depth_handler(
         )
         # Days as text: producers' junk years may be beyond Python's dates.
         reach = -(-(window or timedelta(0)) // fn.DAY)
-        around = F.explode(F.sequence(F.date_sub("event_day", reach), F.date_add("event_day", reach))).cast("string")
-        days = [r.day for r in step_rows.select("event_day").distinct().select(around.alias("day")).distinct().collect()]
+        around = F.transform(F.sequence(F.date_sub("event_day", reach), F.date_add("event_day", reach)), lambda day: day.cast("string"))
+        days = [r.day for r in step_rows.select("event_day").distinct().select(F.explode(around).alias("day")).distinct().collect()]
         if not days:
             return
         replace_parts(step_rows, events_log, "event_day", "batch")
