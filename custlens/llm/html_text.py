@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
 from math import exp, log
 from pathlib import Path
@@ -32,6 +32,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # A start tag on the left ends an open element on the right (up to the nearest list, table or section).
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}, "body": {"head"}}
 SCOPES = frozenset("ol ul dl table select article section div main aside nav".split())
+RULE = -3  # in place of a block: a horizontal rule between two
 SPACE = re.compile(r"\s+")
 NAME_PARTS = re.compile(r"[a-z]+")
 
@@ -56,17 +57,22 @@ class PageTree(HTMLParser):
         self.elements = [Element("html", -1, {})]
         self.runs: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("html", 0)]
+        # How many of each element are open: blocks in all, others within each open block.
+        self.n_open = Counter(["html"])
+        self.inline = [Counter()]
         self.links = self.silent = 0
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag == "br" or tag == "hr":
+        if tag == "br":
             self.runs.append((self.open[-1][1], " "))
+        if tag in BLOCKS and tag != "html":
+            self._end_open({"p"} | ENDS.get(tag, set()))
+        if tag == "hr":
+            self.runs.append((RULE, ""))
         if tag in EMPTY or tag == "html":
             return
-        if tag in BLOCKS:
-            self._end_open({"p"} | ENDS.get(tag, set()))
         at = self.open[-1][1]
         if tag in BLOCKS:
             self.elements.append(Element(tag, at, dict(attributes)))
@@ -74,14 +80,17 @@ class PageTree(HTMLParser):
         self.links += tag == "a"
         self.silent += tag in SILENT
         self.open.append((tag, at))
+        if tag in BLOCKS:
+            self.n_open[tag] += 1
+            self.inline.append(Counter())
+        else:
+            self.inline[-1][tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self._pop_to(i)
-                return
-            if tag not in BLOCKS and self.open[i][0] in BLOCKS:
-                return  # an inline end tag doesn't reach beyond its block
+        # An inline end tag doesn't reach beyond its block; and pages may close thousands of elements they never opened.
+        if not (self.n_open if tag in BLOCKS else self.inline[-1])[tag]:
+            return
+        self._pop_to(next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), len(self.open)))
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -93,6 +102,8 @@ class PageTree(HTMLParser):
                 self.elements[at].linked += length
 
     def _end_open(self, tags: set[str]) -> None:
+        if not any(self.n_open[t] for t in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 self._pop_to(i)
@@ -101,7 +112,12 @@ class PageTree(HTMLParser):
                 return
 
     def _pop_to(self, depth: int) -> None:
-        for tag, _ in self.open[depth:]:
+        for tag, _ in reversed(self.open[depth:]):
+            if tag in BLOCKS:
+                self.n_open[tag] -= 1
+                self.inline.pop()
+            else:
+                self.inline[-1][tag] -= 1
             self.links -= tag == "a"
             self.silent -= tag in SILENT
         del self.open[depth:]

@@ -1,7 +1,9 @@
 """Corpus operators against brute force, on small rows made up for the tests."""
 
+import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -211,6 +213,51 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None, model) == "" and html_text.main_text("</p><", model) in ("", "<")
 
 
+# Made-up blocks that articles often hold besides their text.
+UNWANTED = [
+    '<div class="share-bar"><a href="/1">Share on a site</a></div>',
+    '<div class="advert-box"><p>Buy our lamps today.</p></div>',
+    '<div class="related-items"><h3>See also</h3><ul><li><a href="/2">Other tale</a></li></ul></div>',
+    '<div class="newsletter-form"><p>Get the newsletter now.</p></div>',
+    '<section class="comments-area"><p>Nice words, thanks.</p></section>',
+    '<nav class="breadcrumb-trail"><a href="/3">Up</a></nav>',
+]
+
+
+def test_unwanted_blocks_leave_their_article():
+    model = html_text.train_model((html_text.Path(html_text.__file__).with_name(html_text.LABELLED_PAGES)).read_text())
+    for unwanted in range(3, len(UNWANTED) + 1):
+        for length in (1, 3, 8):
+            story = [f"Part {i} of the story has many plain words in it." for i in range(length)]
+            article = "".join(["<h1>Title</h1>", *(f"<p>{p}</p>" for p in story), *UNWANTED[:unwanted]])
+            page = f"<header><p>Site</p></header><article>{article}</article><footer><p>Imprint</p></footer>"
+            assert html_text.main_text(f"<html><body>{page}</body></html>", model) == "\n".join(["Title", *story])
+    assert html_text.main_text("<article><p>First line here</p>One<hr>Two</article>", model) == "First line here\nOne\nTwo"
+
+
+def test_marginals_equal_a_sum_over_all_labels():
+    """Message passing against every way to label a small made-up page."""
+    model = html_text.train_model((html_text.Path(html_text.__file__).with_name(html_text.LABELLED_PAGES)).read_text())
+    elements = html_text.PageTree("<div class='post'><h2>Odd</h2><ul><li><a>x</a><li>text</ul></div><footer>end</footer>").elements
+    weights = {}
+    for labels in itertools.product((0, 1), repeat=len(elements)):
+        weight = model.whole_page ** labels[0]
+        for e, label in zip(elements, labels):
+            weight *= model.odds(html_text.features(e)) ** label
+            if e.parent >= 0:
+                weight *= model.pairs.get(elements[e.parent].tag, model.usual)[2 * labels[e.parent] + label]
+        weights[labels] = weight
+    chances = [sum(w for labels, w in weights.items() if labels[i]) / sum(weights.values()) for i in range(len(elements))]
+    assert model.marginals(elements) == pytest.approx(chances)
+
+
+@pytest.mark.parametrize("page", ["<span>" * 100_000 + "a", "<u>a<div>" + "<span>y</u>" * 50_000, "<p>" + "<b>y<i></u>" * 50_000])
+def test_broken_markup_takes_no_longer(page):
+    start = time.monotonic()
+    html_text.PageTree(page)
+    assert time.monotonic() - start < 5
+
+
 def test_formulas_stay_in_the_text():
     model = html_text.train_model((html_text.Path(html_text.__file__).with_name(html_text.LABELLED_PAGES)).read_text())
     formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x \\eq 2</annotation></semantics></math>"
