@@ -10,7 +10,7 @@ import tempfile
 import duckdb
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = ("user_events", "trades", "user_profiles", "doc_store", "landing_lines")
 
@@ -62,6 +62,8 @@ def duck_query(root: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        return v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return None
