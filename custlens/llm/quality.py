@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,95 +15,177 @@ from custlens.llm.labels import SAMPLE_ROWS, sample_labels
 from custlens.session import ship_package
 from custlens.sources.tables import read_table
 
-BUCKETS = 1 << 14
 SIZE = 32
 MARKS = 4  # non-zero entries of a word's index vector
-CHUNK = 1_000_000
-LETTERS = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
+VOCABULARY = 50_000  # words of the labelled documents whose contexts are learned
+BLOCK_BYTES = 2_000_000  # text read at once
+INPUTS = 2 * SIZE + 3
 
+BLANK, SYMBOL, LETTER = range(3)
+KINDS = np.full(256, SYMBOL, dtype=np.uint8)
+KINDS[:33] = BLANK
+KINDS[[b for b in range(256) if b >= 128 or chr(b).isalnum()]] = LETTER
 
-class WordBuckets(dict):
-    """Bucket numbers of words, remembered; emptied when it holds a million.
 
-    A word with two or more symbols, or none but symbols, is known by them
-    alone; other words drop their punctuation.
+@dataclass(frozen=True)
+class Words:
+    """Words in reading order: a 64-bit number for each, the text it is from, and whether it is made of symbols."""
+
+    numbers: np.ndarray
+    texts: np.ndarray
+    symbols: np.ndarray
+
+    def neighbours(self) -> np.ndarray:
+        """Whether each word but the last is followed by one of the same text."""
+        return self.texts[1:] == self.texts[:-1]
+
+
+def number_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start in a block of bytes, and their numbers.
+
+    A word is a run of letters and digits, or a run of symbols: ``well-known``
+    has three.  Its number is a polynomial of its bytes, stirred, so that
+    equal words get equal numbers in every task.
     """
+    kinds = KINDS[data]
+    starts = np.flatnonzero(np.diff(kinds, prepend=255))
+    lengths = np.diff(starts, append=len(data))
+    powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C15, dtype=np.uint64))
+    places = np.arange(len(data)) - np.repeat(starts, lengths)
+    numbers = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * powers[places], starts)
+    for shift in (31, 29):
+        numbers = (numbers ^ (numbers >> np.uint64(shift))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers ^= numbers >> np.uint64(32)
+    filled = kinds[starts] != BLANK
+    return starts[filled], numbers[filled].view(np.int64)
+
+
+def read_words(texts: list[str | None]) -> Iterator[Words]:
+    """The words of whole texts, in blocks of bounded size; longer texts continue in the next block."""
+    waiting: list[tuple[int, bytes]] = []
+    size = 0
+
+    def block() -> Words:
+        data = np.frombuffer(b"".join(part + b" " for _, part in waiting), dtype=np.uint8)
+        ends = np.cumsum([len(part) + 1 for _, part in waiting])
+        starts, numbers = number_words(data)
+        owners = np.array([i for i, _ in waiting])[np.searchsorted(ends, starts, side="right")]
+        return Words(numbers, owners, KINDS[data[starts]] == SYMBOL)
+
+    for i, text in enumerate(texts):
+        left = text.encode() if text else b""
+        while left:
+            cut = len(left)
+            if cut > BLOCK_BYTES:
+                cut = left.rfind(b" ", 0, BLOCK_BYTES) + 1 or BLOCK_BYTES
+            waiting.append((i, left[:cut]))
+            left, size = left[cut:], size + cut
+            if size >= BLOCK_BYTES:
+                yield block()
+                waiting, size = [], 0
+    if waiting:
+        yield block()
+
+
+def index_marks(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's own sparse random vector, drawn from its number: places and signs of the non-zero entries."""
+    bits = numbers.view(np.uint64)[:, None] >> (np.arange(MARKS, dtype=np.uint64) * np.uint64(8))
+    return (bits % np.uint64(SIZE)).astype(np.int64), np.where(bits & np.uint64(128), 1.0, -1.0)
+
+
+def index_vectors(numbers: np.ndarray) -> np.ndarray:
+    places, signs = index_marks(numbers)
+    vectors = np.zeros((len(numbers), SIZE))
+    for mark in range(MARKS):
+        vectors[np.arange(len(numbers)), places[:, mark]] += signs[:, mark]
+    return vectors
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)).astype(np.float32)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        symbols = LETTERS.sub(b"", word)
-        key = symbols if len(symbols) > 1 or len(symbols) == len(word) else word.strip(symbols or None)
-        self[word] = value = xxhash.xxh3_64_intdigest(key) % BUCKETS
-        return value
 
+def find(numbers: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words in a sorted vocabulary, and whether they are in it."""
+    if not len(vocabulary):
+        return np.zeros(len(numbers), dtype=np.int64), np.zeros(len(numbers), dtype=bool)
+    places = np.minimum(np.searchsorted(vocabulary, numbers), len(vocabulary) - 1)
+    return places, vocabulary[places] == numbers
 
-def word_buckets(text: str | None, buckets: WordBuckets) -> np.ndarray:
-    words = text.encode().split() if text else []
-    return np.fromiter((buckets[w] for w in words), dtype=np.int64, count=len(words))
 
+def choose_vocabulary(labelled: DataFrame, size: int = VOCABULARY) -> np.ndarray:
+    """Sorted numbers of the ``size`` words that most labelled documents have, of those that at least two have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in read_words(batch.column(0).to_pylist()):
+                order = np.lexsort((words.texts, words.numbers))
+                numbers, texts = words.numbers[order], words.texts[order]
+                first = np.append(True, (numbers[1:] != numbers[:-1]) | (texts[1:] != texts[:-1]))
+                numbers, counts = np.unique(numbers[first], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(counts)], ["word", "n"])
 
-def index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """The fixed sparse random vector of each bucket: places and signs of its non-zero entries."""
-    random = np.random.default_rng(5)
-    return random.integers(0, SIZE, (BUCKETS, MARKS)), random.choice([-1.0, 1.0], (BUCKETS, MARKS))
+    counts = labelled.select("text").mapInArrow(run, "word BIGINT, n BIGINT").groupBy("word").agg(F.sum("n").alias("n"))
+    chosen = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size)
+    return np.sort(chosen.select("word").toArrow()["word"].to_numpy())
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
-    """A unit vector for each word bucket: its own index vector plus the mean of its neighbours' in all documents.
+def learn_contexts(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """A unit vector for each word of the vocabulary: its index vector plus the mean of its neighbours' in all documents.
 
     Every task adds up its contexts in a table of fixed size; Spark sums the tables.
     """
-    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = index_vectors()
-        sums, counts = np.zeros(BUCKETS * SIZE), np.zeros(BUCKETS)
-        buckets = WordBuckets()
-
-        def add(words: np.ndarray) -> None:
-            counts[:] += np.bincount(words, minlength=BUCKETS)
-            for word, other in ((words[1:], words[:-1]), (words[:-1], words[1:])):
-                for mark in range(MARKS):
-                    at = word * SIZE + places[other, mark]
-                    sums[:] += np.bincount(at, weights=signs[other, mark], minlength=len(sums))
-
-        waiting, size = [], 0
+        vocabulary = shared.value
+        sums, counts = np.zeros(len(vocabulary) * SIZE), np.zeros(len(vocabulary), dtype=np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                waiting.append(word_buckets(text, buckets))
-                size += len(waiting[-1])
-                if size > CHUNK:
-                    add(np.concatenate(waiting))
-                    waiting, size = [], 0
-        if waiting:
-            add(np.concatenate(waiting))
+            for words in read_words(batch.column(0).to_pylist()):
+                places, known = find(words.numbers, vocabulary)
+                counts += np.bincount(places[known], minlength=len(counts))
+                pairs = words.neighbours()
+                for own, other in ((slice(1, None), slice(None, -1)), (slice(None, -1), slice(1, None))):
+                    rows = np.flatnonzero(pairs & known[own])
+                    marks, signs = index_marks(words.numbers[other][rows])
+                    cells = places[own][rows, None] * SIZE + marks
+                    sums += np.bincount(cells.ravel(), signs.ravel(), minlength=len(sums))
         used = np.flatnonzero(counts)
-        vectors = pa.array(list(sums.reshape(BUCKETS, SIZE)[used].astype(np.float32)), pa.list_(pa.float32()))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used]), vectors], ["bucket", "n", "context"])
-
-    parts = docs.select("text").mapInArrow(run, "bucket BIGINT, n DOUBLE, context ARRAY<FLOAT>")
-    sums = [F.sum(F.col("context")[i]).alias(f"c{i}") for i in range(SIZE)]
-    total = parts.groupBy("bucket").agg(F.sum("n").alias("n"), *sums).toArrow()
-
-    places, signs = index_vectors()
-    vectors = np.zeros((BUCKETS, SIZE))
-    np.add.at(vectors, (np.arange(BUCKETS)[:, None], places), signs)
-    if total.num_rows:
+        context = pa.FixedSizeListArray.from_arrays(pa.array(sums.reshape(-1, SIZE)[used].ravel().astype(np.int32)), SIZE)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used]), context.cast(pa.list_(pa.int32()))], ["place", "n", "context"])
+
+    vectors = index_vectors(vocabulary)
+    if len(vocabulary):
+        parts = docs.select("text").mapInArrow(run, "place BIGINT, n BIGINT, context ARRAY<INT>")
+        sums = [F.sum(F.col("context")[i]).alias(f"c{i}") for i in range(SIZE)]
+        total = parts.groupBy("place").agg(F.sum("n").alias("n"), *sums).toArrow()
         context = np.column_stack([total[f"c{i}"].to_numpy() for i in range(SIZE)])
-        vectors[total["bucket"].to_numpy()] += context / total["n"].to_numpy()[:, None]
-    return (vectors / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9)).astype(np.float32)
+        vectors[total["place"].to_numpy()] += context / total["n"].to_numpy()[:, None]
+    return unit(vectors)
 
 
-def pool(words: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """A document's vector: mean and spread of its word vectors, and how alike neighbours are."""
-    if not len(words):
-        return np.zeros(2 * SIZE + 2, dtype=np.float32)
-    own = vectors[words]
-    mean = own.mean(axis=0)
-    spread = np.sqrt(np.maximum((own * own).mean(axis=0) - mean * mean, 0))
-    repeated = (words[1:] == words[:-1]).mean() if len(words) > 1 else 0.0
-    return np.concatenate((mean, spread, [mean @ mean, repeated]))
+def pool(texts: list[str | None], vocabulary: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """A row for each text: mean and spread of its word vectors, how alike words are, and the shares of repeated words and of symbols.
+
+    A word outside the vocabulary has its own index vector.
+    """
+    sums = np.zeros((len(texts), 2 * SIZE + 3))
+    for words in read_words(texts):
+        if not len(words.numbers):
+            continue
+        different, which = np.unique(words.numbers, return_inverse=True)
+        places, known = find(different, vocabulary)
+        table = unit(index_vectors(different))
+        table[known] = vectors[places[known]]
+        own = table[which]
+        repeated = np.append(False, words.neighbours() & (words.numbers[1:] == words.numbers[:-1]))
+        starts = np.flatnonzero(np.diff(words.texts, prepend=-1))
+        parts = (own, own * own, np.column_stack((repeated, words.symbols, np.ones(len(which)))))
+        sums[words.texts[starts]] += np.hstack([np.add.reduceat(p, starts, axis=0) for p in parts])
+    means = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+    mean, square, shares = np.split(means, [SIZE, 2 * SIZE], axis=1)
+    spread = np.sqrt(np.maximum(square - mean * mean, 0))
+    return np.column_stack((mean, spread, (mean * mean).sum(axis=1), shares))
 
 
 @dataclass(frozen=True)
@@ -166,30 +246,29 @@ def train_network(inputs: np.ndarray, labels: np.ndarray, apart: np.ndarray, uni
 def score_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, threshold: float = 0.3) -> DataFrame:
     """Add ``score`` (0 to 1; high: good) and ``predicted`` (1 from ``threshold`` on) to documents.
 
-    ``labels`` has ``doc_id`` and ``quality``.  The network learns from up to
-    ``rows`` labelled documents; word vectors come from the text of all.
-    Texts are scored whole.  Columns with the new names are replaced, others stay.
+    ``labels`` has ``doc_id`` and ``quality``.  The classifier learns from up
+    to ``rows`` labelled documents: they give the network its examples and the
+    word vectors their vocabulary, whose contexts come from the text of all
+    documents.  Texts are scored whole.  Columns with the new names are
+    replaced, others stay.
 
     Null and empty texts score like each other; repeated rows are each
     scored; an empty table gives an empty result.  Without labels of both
     kinds, all scores are near the one kind there is.
     """
     spark = docs.sparkSession
-    vectors = spark.sparkContext.broadcast(word_vectors(docs))
-
-    def pooled(texts: list[str | None]) -> np.ndarray:
-        buckets = WordBuckets()
-        rows = [pool(word_buckets(t, buckets), vectors.value) for t in texts]
-        return np.array(rows, dtype=np.float64).reshape(len(texts), 2 * SIZE + 2)
-
+    ship_package(spark)
     sample = F.broadcast(sample_labels(labels, "quality", rows))  # bounded by ``rows``
-    known = docs.select("doc_id", "text").join(sample, "doc_id")
-    known = map_texts(known, ["label", "part"], "text", lambda t: {"inputs": list(pooled(t))}, "inputs ARRAY<DOUBLE>").toArrow()
-    inputs = np.array(known["inputs"].to_pylist(), dtype=np.float64).reshape(known.num_rows, 2 * SIZE + 2)
+    labelled = docs.select("doc_id", "text").join(sample, "doc_id")
+    vocabulary = choose_vocabulary(labelled)
+    model = spark.sparkContext.broadcast((vocabulary, learn_contexts(docs, vocabulary)))
+
+    known = map_texts(labelled, ["label", "part"], "text", lambda t: {"inputs": list(pool(t, *model.value))}, "inputs ARRAY<DOUBLE>").toArrow()
+    inputs = np.array(known["inputs"].to_pylist(), dtype=np.float64).reshape(known.num_rows, INPUTS)
     network = train_network(inputs, known["label"].to_numpy(), known["part"].to_numpy() >= 8)
 
     docs = docs.drop("score", "predicted")
-    scored = map_texts(docs, docs.columns, "text", lambda t: {"score": network.score(pooled(t))}, "score DOUBLE")
+    scored = map_texts(docs, docs.columns, "text", lambda t: {"score": network.score(pool(t, *model.value))}, "score DOUBLE")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
