@@ -19,6 +19,7 @@ TO_LOWER = bytes.maketrans(ASCII_UPPER.encode(), ASCII_LOWER.encode())
 BITMAP_BITS = 1 << 26
 SIGNATURES_AT_ONCE = 100_000  # in a batch handed to Spark
 MANY_PARTS = 16
+SMALL_GROUP = 8  # so many sets that share a signature are all compared with each other
 PROFILE_BITS = 1024  # at least; long sets have about as many bits as elements
 ROW = "_near_duplicate_row"
 SKETCH = ("sketch0", "sketch1", "sketch2", "sketch3")
@@ -194,6 +195,22 @@ def shingles_of(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     return picked.join(chosen, "row_id").dropDuplicates(["digest"]).select("digest", "shingles")
 
 
+def rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set (``digest``, ``shingle``), so many that similar sets have one of them in common.
+
+    A set shares at least ``percent`` % of its own shingles with a similar one.
+    So if all sets order their shingles alike, the first that two have in
+    common comes before the last ``percent`` % of each.  Rare ones come first,
+    and those that no other set has needn't be returned: sets that only have
+    common phrases in common don't meet.
+    """
+    each = sets.select("digest", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = each.join(counts, "shingle").groupBy("digest", "size").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("shared"))
+    spare = F.size("shared") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
+    return shared.where(spare > 0).select("digest", F.explode(F.slice("shared", F.lit(1), spare)["shingle"]).alias("shingle"))
+
+
 def may_be_similar(a: str, b: str, percent: int) -> Column:
     """False only for pairs whose sizes or sketches rule out the similarity."""
     both = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
@@ -251,8 +268,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
     Equal sets are one node however many documents have them.  Similar sets
     meet in signature groups.  Each group first compares its members with one
     of them only; what that leaves in different components is then compared
-    as far as sketches allow a link.  So a large group of near copies needs
-    few comparisons and is never expanded into all pairs.
+    as far as sketches allow a link, in larger groups only where two sets also
+    share a rare shingle, as all similar ones do.  So neither near copies nor
+    unlike documents with a phrase in common are expanded into all pairs.
 
     ``pieces`` changes the cost, not the result.  A signature covers about
     (1 - 1 / pieces) * (100 + percent) / (100 - percent) shingles.  Below six,
@@ -276,14 +294,15 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
     nodes = nodes.join(met.groupBy("digest").agg(F.count("*").alias("shared")), "digest")
     # The hub of a group is the member that shares most signatures: the least changed of its near copies.
     hub = F.max(F.struct("shared", "digest")).over(group)["digest"]
-    members = materialize(met.join(nodes, "digest").withColumn("hub", hub), "signature_members")
+    members = met.join(nodes, "digest").withColumns({"hub": hub, "group_size": F.count("*").over(group)})
+    members = materialize(members, "signature_members")
 
     def links(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs, those that are similar indeed.
 
         A longer sketch rules most others out before any set is fetched.
         """
-        ends = pairs.select(F.least("x.digest", "y.digest").alias("a"), F.greatest("x.digest", "y.digest").alias("b"))
+        ends = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
         ends = materialize(ends.distinct(), "candidate_pairs")
         nodes = ends.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
         profiles = described.select("digest", "row_id", "n_shingles", "profile").join(nodes, "digest").dropDuplicates(["digest"])
@@ -316,7 +335,7 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
     similar = may_be_similar("x", "y", percent)
     hubs = members.where("digest = hub")
     stars = hubs.alias("x").join(members.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.digest") != F.col("y.digest")) & similar)
-    first = materialize(links(stars), "links")
+    first = materialize(links(stars.select("x.digest", "y.digest").toDF("x", "y")), "links")
     labels = connected(first)
 
     def labelled(column: str, name: str) -> DataFrame:
@@ -329,8 +348,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80, pieces: i
         "placed_members",
     )
     apart = placed.where("root != hub_root")
-    rest = apart.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.root") != F.col("y.root")) & similar)
-    second = materialize(links(rest), "links")
+    unlinked = (F.col("x.root") != F.col("y.root")) & similar
+    small = apart.where(F.col("group_size") <= SMALL_GROUP)
+    rest = small.alias("x").join(placed.alias("y"), (F.col("x.signature") == F.col("y.signature")) & unlinked)
+    large = apart.where(F.col("group_size") > SMALL_GROUP).select("signature").distinct()
+    crowd = materialize(placed.join(large, "signature").select("digest", "root", "n_shingles", *SKETCH).distinct(), "crowded_sets")
+    rows = described.select("row_id", "digest").join(crowd.select("digest"), "digest").dropDuplicates(["digest"])
+    rare = rare_shingles(materialize(shingles_of(keyed, materialize(rows, "crowded_rows"), width), "crowded_shingles"), percent)
+    rare = materialize(crowd.join(rare, "digest"), "rare_shingles")
+    close = rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & unlinked)
+    second = materialize(links(rest.select("x.digest", "y.digest").union(close.select("x.digest", "y.digest")).toDF("x", "y")), "links")
     labels = connected(first.union(second))
 
     lowest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("lowest")

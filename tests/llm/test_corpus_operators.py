@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from custlens.llm import decontamination as dc
-from custlens.llm import html_text, quality, toxicity
+from custlens.llm import html_text, quality, similarity_join, toxicity
+from custlens.llm.common import materialize
 from custlens.llm.fingerprints import compare_edits
 from custlens.llm.mixing import mix_sources
 from custlens.llm.recurring_lines import drop_recurring_lines
@@ -92,6 +93,27 @@ def test_links_equal_all_pairs(docs, width, percent):
     assert {i: r.n_shingles for i, r in rows.items()} == {i: len(s) for i, s in sets.items()}
 
 
+def test_unlike_documents_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    """Random texts of which two thirds are the same passage, and one near copy; all are made up for the test."""
+    rng = random.Random(5)
+    words = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    passage = words(400)
+    texts = [f"{passage} {words(200)}" for _ in range(200)]
+    texts.append(texts[7] + " and more")
+    compared = []
+
+    def counting(df, name):
+        stored = materialize(df, name)
+        compared.append(stored.count() if name == "candidate_pairs" else 0)
+        return stored
+
+    monkeypatch.setattr(similarity_join, "materialize", counting)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {r.doc_id: r.component_id for r in link_documents(docs, exact=False).collect()}
+    assert found == {i: i for i in range(200)} | {200: 7}
+    assert sum(compared) < len(texts) ** 2 / 8
+
+
 def test_near_duplicates_leave_one_and_keep_columns(docs):
     kept = drop_near_duplicates(docs.union(docs.where("doc_id = 5")))
     assert kept.columns == docs.columns
