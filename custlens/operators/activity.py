event_path_transitions: find the next event of a visit in one shuffle

Symptom: The report wrote 288 MB of shuffle data for 2.77 million events (0.05 GB of Parquet) and read 380 MB.
Evidence: Every event was shuffled by user and day with its name and time in it twice. A summary row per user and day was then shuffled three more times and joined back, although an event over 30 minutes later never counts.
Fix: with_nearest takes a limit, `within`. Rows near the border of a day are also shown to the day beyond it, so one pass over user and day finds every neighbour. Users are still spread over their days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 617 -> 492 s, shuffle 3.11 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 470 -> 570 MB; at 6 GB of input CPU 2223 -> 1909 s, shuffle 19.83 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 581 -> 479 s, shuffle 2.86 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 570 MB.

@@ -50,10 +50,8 @@ def active_users(events: DataFrame, rolling: Mapping[str, int] = ROLLING_DAYS) -
 
 def next_events(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Add ``next_name``: the user's next event by (time, id), or NULL when it comes more than ``gap`` later or never."""
-    following = with_nearest(events, "_next", F.struct("event_time", "name"), ("event_time", "event_id"), after=True)
-    wait = F.unix_micros("_next.event_time") - F.unix_micros("event_time")
-    soon = wait <= F.lit(gap // timedelta(microseconds=1))
-    return following.withColumn("next_name", F.when(soon, F.col("_next.name"))).drop("_next")
+    following = with_nearest(events, "_next", F.struct("name"), ("event_time", "event_id"), after=True, within=gap)
+    return following.withColumn("next_name", F.col("_next.name")).drop("_next")
 
 
 def path_transitions(events: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:

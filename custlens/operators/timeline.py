@@ -2,7 +2,9 @@
 
 Time lines are cut into slices.  Most rows find their neighbour inside their
 own slice, in a window over (user, slice).  For the rest, one summary row per
-active slice carries the neighbour over from the slices before or after.
+active slice carries the neighbour over from the slices before or after.  When
+only near neighbours count, rows close to the border of a slice are shown to
+the slice beyond it instead, and one pass over the slices is enough.
 """
 
 from __future__ import annotations
@@ -24,18 +26,33 @@ def with_nearest(
     after: bool = False,
     key: str = "user_id",
     slice_width: timedelta = DAY,
+    within: timedelta | None = None,
 ) -> DataFrame:
     """Add ``name``: ``value`` of the nearest earlier (or, with ``after``, later) row of the same ``key`` that has one.
 
     Rows are ordered by ``order``, whose first column is a time and never NULL.
     Rows where ``value`` is NULL are passed over; without any other the result
-    is NULL.  ``slice_width`` only changes how work is spread, never the result.
+    is NULL, and with ``within`` also when the nearest is further away than that.
+    ``slice_width`` only changes how work is spread, never the result.
     """
-    width = slice_width // timedelta(microseconds=1)
-    rows = rows.withColumns({"_slice": F.floor(F.unix_micros(order[0]) / F.lit(width)), "_value": value})
+    width = F.lit(slice_width // timedelta(microseconds=1))
+    at = F.unix_micros(order[0])
+    own_slice = F.floor(at / width)
     direction = F.desc if after else F.asc
     earlier = (Window.unboundedPreceding, -1)
     own = Window.partitionBy(key, "_slice").orderBy(*[direction(c) for c in order]).rowsBetween(*earlier)
+    if within is not None:
+        reach = F.lit(within // timedelta(microseconds=1))
+        first, last = (at - reach, at) if after else (at, at + reach)
+        # A row with a value is shown to every slice from which it can be found.
+        shown_to = F.when(value.isNotNull(), F.sequence(F.floor(first / width), F.floor(last / width))).otherwise(F.array(own_slice))
+        # Shuffled before the value is computed, so that no column is moved twice.
+        columns = [key, *[c for c in rows.columns if c != key]]
+        shown = rows.where(F.col(key).isNotNull()).select(*columns, F.explode(shown_to).alias("_slice")).repartition(key, "_slice")
+        found = F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value")))
+        near = shown.withColumn("_near", F.last(found, ignorenulls=True).over(own)).where(F.col("_slice") == own_slice)
+        return near.withColumn(name, F.when(F.abs(F.col("_near.at") - at) <= reach, F.col("_near.value"))).drop("_slice", "_near")
+    rows = rows.withColumns({"_slice": own_slice, "_value": value})
     last = (F.min_by if after else F.max_by)(F.col("_value"), F.when(F.col("_value").isNotNull(), F.struct(*order)))
     slices = rows.groupBy(key, "_slice").agg(last.alias("_last"))
     others = Window.partitionBy(key).orderBy(direction("_slice")).rowsBetween(*earlier)

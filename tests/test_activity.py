@@ -45,6 +45,38 @@ def test_nearest_equals_a_search(spark, after, hours):
         assert r.near == nearest[3]
 
 
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("hours,reach", [(1, 5), (24, 5), (24, 24), (24, 0), (100_000, 5)])
+def test_nearest_within_a_limit_equals_a_search(spark, after, hours, reach):
+    """Made-up rows over ten days, some at the same moment, exactly at the limit or beyond it, a third without a value."""
+    rng = random.Random(hours + reach)
+    rows = [(rng.choice([1, 1, 2, 3]), datetime(2024, 1, 1) + timedelta(hours=rng.randint(0, 240)), i, rng.choice([None, "a", "b"])) for i in range(200)]
+    df = spark.createDataFrame([*rows, (None, datetime(2024, 1, 1), -1, "a")], "user_id BIGINT, at TIMESTAMP, id INT, word STRING")
+    limit = timedelta(hours=reach)
+    out = with_nearest(df, "near", F.col("word"), ("at", "id"), after=after, slice_width=timedelta(hours=hours), within=limit).collect()
+    assert sorted(r.id for r in out) == list(range(len(rows)))
+    for r in out:
+        others = [x for x in rows if x[0] == r.user_id and x[3] and ((x[1:3] > (r.at, r.id)) if after else (x[1:3] < (r.at, r.id)))]
+        nearest = (min if after else max)(others, key=lambda x: x[1:3], default=None)
+        assert r.near == (nearest[3] if nearest and abs(nearest[1] - r.at) <= limit else None)
+
+
+def test_next_event_over_midnight_and_without_a_name(spark):
+    """A nameless event is still the next one; events without a user lead nowhere and are left out."""
+    day = datetime(2024, 1, 2)
+    rows = [(1, 1, "view", day - timedelta(minutes=20)), (2, 1, "pay", day + timedelta(minutes=10)), (3, 1, None, day + timedelta(minutes=12)),
+            (4, 1, "view", day + timedelta(minutes=42)), (5, 1, "view", day + timedelta(minutes=72, microseconds=1)), (6, None, "view", day)]
+    out = activity.next_events(spark.createDataFrame(rows, "event_id BIGINT, user_id BIGINT, name STRING, event_time TIMESTAMP"))
+    assert {r.event_id: r.next_name for r in out.collect()} == {1: "pay", 2: None, 3: "view", 4: None, 5: None}
+    assert out.columns == ["user_id", "event_id", "name", "event_time", "next_name"]
+
+
+def test_next_events_take_one_shuffle(spark):
+    events = spark.range(1000).selectExpr("id AS event_id", "id % 7 AS user_id", "'view' AS name", "timestamp_seconds(id * 600) AS event_time")
+    plan = activity.next_events(events)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange \w+", plan)) == 1 and "Join" not in plan
+
+
 def test_rolling_users_equal_a_count(spark):
     rng = random.Random(7)
     rows = [(rng.randint(1, 12), datetime(2024, 1, 1) + timedelta(days=rng.choice([0, 1, 2, 9, 16, 17, 40, 75]), hours=rng.randint(0, 23))) for _ in range(60)]
