@@ -34,6 +34,9 @@ def with_nearest(
     Rows where ``value`` is NULL are passed over; without any other the result
     is NULL, and with ``within`` also when the nearest is further away than that.
     ``slice_width`` only changes how work is spread, never the result.
+
+    Without ``within``, leave out columns that are not used later: Spark would
+    drop them from one of two passes only, and shuffle the rows for each.
     """
     width = F.lit(slice_width // timedelta(microseconds=1))
     at = F.unix_micros(order[0])
@@ -52,10 +55,12 @@ def with_nearest(
         found = F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value")))
         near = shown.withColumn("_near", F.last(found, ignorenulls=True).over(own)).where(F.col("_slice") == own_slice)
         return near.withColumn(name, F.when(F.abs(F.col("_near.at") - at) <= reach, F.col("_near.value"))).drop("_slice", "_near")
-    rows = rows.withColumns({"_slice": own_slice, "_value": value})
-    last = (F.min_by if after else F.max_by)(F.col("_value"), F.when(F.col("_value").isNotNull(), F.struct(*order)))
+    # Windows and summaries need the same rows and columns here, so they read one shuffle.
+    known = F.col(key).isNotNull() & F.col("_slice").isNotNull()
+    rows = rows.withColumn("_slice", own_slice).where(known).repartition(key, "_slice").withColumn("_value", value)
+    last = (F.min_by if after else F.max_by)(F.struct(*rows.columns), F.when(F.col("_value").isNotNull(), F.struct(*order)))
     slices = rows.groupBy(key, "_slice").agg(last.alias("_last"))
     others = Window.partitionBy(key).orderBy(direction("_slice")).rowsBetween(*earlier)
-    carried = slices.select(key, "_slice", F.last("_last", ignorenulls=True).over(others).alias("_carried"))
+    carried = slices.select(key, "_slice", F.last("_last._value", ignorenulls=True).over(others).alias("_carried"))
     near = rows.withColumn("_near", F.last("_value", ignorenulls=True).over(own)).join(carried, [key, "_slice"])
     return near.withColumn(name, F.coalesce("_near", "_carried")).drop("_slice", "_value", "_near", "_carried")

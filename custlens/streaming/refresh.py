@@ -266,7 +266,7 @@ def read_unpaid_checkouts(
         return spark.createDataFrame([], "event_id BIGINT, user_id BIGINT, checkout_time TIMESTAMP")
     events = dedupe.first_arrival(changes.drop("batch_id")).where("user_id IS NOT NULL AND event_time IS NOT NULL AND name IS NOT NULL")
     payment = F.when(F.col("name") == names[1], F.col("event_time"))
-    followed = with_nearest(events, "paid_at", payment, ("event_time", "event_id"), after=True)
+    followed = with_nearest(events, "paid_at", payment, ("event_time", "event_id"), after=True, within=within)
     limit = F.col("event_time") + F.lit(within)
     unpaid = followed.where((F.col("name") == names[0]) & ~F.coalesce(F.col("paid_at") <= limit, F.lit(False)))
     if over_by:

@@ -96,6 +96,29 @@ def test_one_very_active_user_is_spread(spark):
     assert sorted(("_slice" in keys, below) for keys, below in over) == [(False, "Aggregate"), (True, "Project")]
 
 
+def test_payments_and_events_are_shuffled_by_day_once(spark):
+    events = spark.range(1000).selectExpr("id AS event_id", "id % 7 AS user_id", "'app' AS channel", "timestamp_seconds(id * 6000) AS event_time")
+    trades = spark.range(100).selectExpr("id AS trade_id", "id % 7 AS user_id", "timestamp_seconds(id * 60000) AS pay_time", "double(id) AS amount")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = activity.channel_revenue(trades, events)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(re.findall(r"- Exchange hashpartitioning\(user_id#\d+L?, _slice", plan)) == 1, plan
+
+
+def test_payments_without_a_user_event_or_amount(spark):
+    """Payments without a user are left out; a later event, or one without a channel, gets no credit."""
+    day = datetime(2024, 1, 1)
+    events = [(1, 1, "app", day), (2, 1, None, day + timedelta(days=2)), (3, 1, "web", day + timedelta(days=9)), (4, None, "web", day), (5, 1, "ad", day)]
+    trades = [(1, 1, day, 5.0), (2, 1, day + timedelta(days=3), None), (3, 2, day, 7.0), (4, None, day, 9.0), (5, 1, day - timedelta(1), 1.0), (6, 1, day + timedelta(days=9), 2.0)]
+    out = activity.channel_revenue(
+        spark.createDataFrame(trades, "trade_id BIGINT, user_id BIGINT, pay_time TIMESTAMP, amount DOUBLE"),
+        spark.createDataFrame(events, "event_id BIGINT, user_id BIGINT, channel STRING, event_time TIMESTAMP"),
+    )
+    assert {tuple(r) for r in out.collect()} == {("ad", 2, 1, 5.0), (None, 2, 2, 8.0), ("web", 1, 1, 2.0)}
+
+
 def test_no_events(spark):
     none = spark.createDataFrame([], "event_id BIGINT, user_id BIGINT, name STRING, event_time TIMESTAMP, channel STRING")
     trades = spark.createDataFrame([(1, 5, datetime(2024, 1, 1), None)], "trade_id BIGINT, user_id BIGINT, pay_time TIMESTAMP, amount DOUBLE")
