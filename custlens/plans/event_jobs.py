@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,15 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "user_events")
 
 
-def conformed_events(raw: DataFrame, keep_fraction: bool = False) -> DataFrame:
-    """Typed events: known user, parsed time, one row per event_id (its earliest arrival)."""
-    return dedupe.first_arrival(ev.clean_events(raw, keep_fraction))
+def conformed_events(
+    raw: DataFrame, keep_fraction: bool = False, columns: Sequence[str] = ("name", "user_id", "event_time", "props")
+) -> DataFrame:
+    """Typed events: known user, parsed time, one row per event_id (its earliest arrival).
+
+    Whole rows are shuffled to find the earliest, so name only the ``columns``
+    you need; the id and the arrival time are always there.
+    """
+    return dedupe.first_arrival(ev.clean_events(raw, keep_fraction).select("event_id", *columns, "ingest_time"))
 
 
 def write_event_table(events: DataFrame, path: str) -> None:
@@ -85,10 +93,8 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 def export_events_json_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Save cleaned events (times to the microsecond) as JSON Lines and read them back with a declared schema."""
     path = out or job_dir(spark, "events_json")
-    events = conformed_events(raw_events(spark, root), keep_fraction=True).select(
-        "event_id", "name", "user_id", "event_time"
-    )
-    write_json_lines(events, path)
+    events = conformed_events(raw_events(spark, root), keep_fraction=True, columns=("name", "user_id", "event_time"))
+    write_json_lines(events.drop("ingest_time"), path)
     return read_json_lines(spark, path, EXPORT_SCHEMA)
 
 
