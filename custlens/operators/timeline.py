event_path_transitions, unpaid_checkout_stream: keep long limits from copying events

Symptom: with_nearest takes a limit, `within`. With a limit much longer than a day, it copied each row with a value to every day in reach: 366 copies for a limit of a year.
Evidence: The one-pass search shows a row to all slices from which it can be found, so the copies grow with the limit. The two reports use 30 minutes and one day, where a row is shown to two days at most.
Fix: Limits longer than a slice use the search that carries one row per day over, and then drop what is too far away.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 617 -> 492 s, shuffle 3.11 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 470 -> 570 MB; at 6 GB of input CPU 2223 -> 1909 s, shuffle 19.83 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.69 GB, longest task 20 -> 27 s, peak JVM execution memory of a task 470 -> 604 MB; with hot keys, at 1 GB of input CPU 581 -> 479 s, shuffle 2.86 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 570 MB.

@@ -3,8 +3,8 @@
 Time lines are cut into slices.  Most rows find their neighbour inside their
 own slice, in a window over (user, slice).  For the rest, one summary row per
 active slice carries the neighbour over from the slices before or after.  When
-only near neighbours count, rows close to the border of a slice are shown to
-the slice beyond it instead, and one pass over the slices is enough.
+only neighbours within a slice's width count, rows close to the border of a
+slice are shown to the slice beyond it instead, and one pass is enough.
 """
 
 from __future__ import annotations
@@ -46,15 +46,18 @@ def with_nearest(
     own = Window.partitionBy(key, "_slice").orderBy(*[direction(c) for c in order]).rowsBetween(*earlier)
     if within is not None:
         reach = F.lit(within // timedelta(microseconds=1))
-        first, last = (at - reach, at) if after else (at, at + reach)
-        # A row with a value is shown to every slice from which it can be found.
-        shown_to = F.when(value.isNotNull(), F.sequence(F.floor(first / width), F.floor(last / width))).otherwise(F.array(own_slice))
-        # Shuffled before the value is computed, so that no column is moved twice.
-        columns = [key, *[c for c in rows.columns if c != key]]
-        shown = rows.where(F.col(key).isNotNull()).select(*columns, F.explode(shown_to).alias("_slice")).repartition(key, "_slice")
         found = F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value")))
-        near = shown.withColumn("_near", F.last(found, ignorenulls=True).over(own)).where(F.col("_slice") == own_slice)
-        return near.withColumn(name, F.when(F.abs(F.col("_near.at") - at) <= reach, F.col("_near.value"))).drop("_slice", "_near")
+        if within > slice_width:
+            near = with_nearest(rows, "_found", found, order, after, key, slice_width)
+        else:
+            first, last = (at - reach, at) if after else (at, at + reach)
+            # A row with a value is shown to every slice from which it can be found.
+            shown_to = F.when(value.isNotNull(), F.sequence(F.floor(first / width), F.floor(last / width))).otherwise(F.array(own_slice))
+            columns = [key, *[c for c in rows.columns if c != key]]
+            # Shuffled before the value is computed, so that no column is moved twice.
+            shown = rows.where(F.col(key).isNotNull()).select(*columns, F.explode(shown_to).alias("_slice")).repartition(key, "_slice")
+            near = shown.withColumn("_found", F.last(found, ignorenulls=True).over(own)).where(F.col("_slice") == own_slice).drop("_slice")
+        return near.withColumn(name, F.when(F.abs(F.col("_found.at") - at) <= reach, F.col("_found.value"))).drop("_found")
     # Windows and summaries need the same rows and columns here, so they read one shuffle.
     known = F.col(key).isNotNull() & F.col("_slice").isNotNull()
     rows = rows.withColumn("_slice", own_slice).where(known).repartition(key, "_slice").withColumn("_value", value)

@@ -71,6 +71,13 @@ def test_next_event_over_midnight_and_without_a_name(spark):
     assert out.columns == ["user_id", "event_id", "name", "event_time", "next_name"]
 
 
+def test_a_long_limit_copies_no_rows(spark):
+    rows = spark.range(1000).selectExpr("id % 7 AS user_id", "timestamp_seconds(id * 600) AS at", "id")
+    for days, copied in ((1, True), (365, False)):
+        near = with_nearest(rows, "near", F.col("id"), ("at", "id"), within=timedelta(days=days))
+        assert ("explode" in near._jdf.queryExecution().optimizedPlan().toString()) == copied
+
+
 def test_next_events_take_one_shuffle(spark):
     events = spark.range(1000).selectExpr("id AS event_id", "id % 7 AS user_id", "'view' AS name", "timestamp_seconds(id * 600) AS event_time")
     plan = activity.next_events(events)._jdf.queryExecution().executedPlan().toString()
